@@ -314,3 +314,99 @@ copies AS (
 SELECT file_path, timezone('UTC', file_mtime) AS file_mtime, value
 FROM reading_files WHERE file_path NOT IN (SELECT file_path FROM copies)
 """
+
+HOURLY_SENSOR_ROLLUP_SQL = f"""
+SELECT sensor_id, date_trunc('hour', event_time) AS hour, count(*) AS readings,
+       min(temperature) AS t_min, max(temperature) AS t_max, avg(temperature)::DOUBLE AS t_avg,
+       min(humidity) AS h_min, max(humidity) AS h_max, avg(humidity)::DOUBLE AS h_avg
+FROM ({READINGS_FLATTEN_SQL}) WHERE sensor_id IS NOT NULL AND event_time IS NOT NULL GROUP BY 1, 2
+"""
+
+SENSOR_SESSIONS_SQL = f"""
+WITH r AS (SELECT sensor_id, event_time FROM ({_PLAUSIBLE_READINGS})),
+f AS (
+    SELECT *, CASE WHEN lag(event_time) OVER w IS NULL
+                     OR event_time - lag(event_time) OVER w >= INTERVAL 300 SECOND THEN 1 ELSE 0 END AS new_session
+    FROM r WINDOW w AS (PARTITION BY sensor_id ORDER BY event_time)
+), s AS (
+    SELECT *, sum(new_session) OVER (PARTITION BY sensor_id ORDER BY event_time ROWS UNBOUNDED PRECEDING) AS sid FROM f
+)
+SELECT sensor_id, min(event_time) AS session_start, max(event_time) + INTERVAL 300 SECOND AS session_end, count(*) AS readings
+FROM s GROUP BY sensor_id, sid
+"""
+
+SILENT_SENSOR_GAPS_SQL = f"""
+WITH t AS (SELECT DISTINCT sensor_id, event_time FROM ({_PLAUSIBLE_READINGS})),
+p AS (SELECT sensor_id, lag(event_time) OVER (PARTITION BY sensor_id ORDER BY event_time) AS gap_start, event_time AS gap_end FROM t)
+SELECT sensor_id, gap_start, gap_end, (epoch_us(gap_end) - epoch_us(gap_start)) / 1e6 AS gap_seconds
+FROM p WHERE gap_start IS NOT NULL AND gap_end - gap_start > INTERVAL 600 SECOND
+"""
+
+SENSOR_INVENTORY_SQL = f"""
+SELECT sensor_id, min(event_time) AS first_seen, max(event_time) AS last_seen, count(*) AS readings,
+       count(DISTINCT CAST(event_time AS DATE)) AS active_days,
+       count(*) FILTER (WHERE temperature IS NULL) AS null_temperature,
+       count(*) FILTER (WHERE humidity IS NULL) AS null_humidity
+FROM ({_PLAUSIBLE_READINGS}) GROUP BY sensor_id
+"""
+
+TOP_HOT_SENSORS_DAILY_SQL = f"""
+WITH d AS (
+    SELECT CAST(event_time AS DATE) AS day, sensor_id, avg(temperature)::DOUBLE AS t_avg, count(*) AS readings
+    FROM ({READINGS_FLATTEN_SQL})
+    WHERE sensor_id IS NOT NULL AND event_time IS NOT NULL AND temperature IS NOT NULL GROUP BY 1, 2
+), r AS (
+    SELECT *, row_number() OVER (PARTITION BY day ORDER BY t_avg DESC, sensor_id::BLOB) AS rank FROM d
+)
+SELECT day, rank::INTEGER AS rank, sensor_id, t_avg, readings FROM r WHERE rank <= 10
+"""
+
+SENSOR_TEMPERATURE_OUTLIERS_SQL = f"""
+WITH r AS (
+    SELECT * FROM ({READINGS_FLATTEN_SQL})
+    WHERE sensor_id IS NOT NULL AND event_time IS NOT NULL AND temperature IS NOT NULL
+), s AS (
+    SELECT *, avg(temperature) OVER (PARTITION BY sensor_id) AS mu,
+              stddev_pop(temperature) OVER (PARTITION BY sensor_id) AS sigma FROM r
+)
+SELECT "partition", "offset", sensor_id, event_time, temperature, mu, sigma, (temperature - mu) / sigma AS z
+FROM s WHERE sigma > 0 AND abs(temperature - mu) > 3 * sigma
+"""
+
+MOVING_AVERAGE_PER_SENSOR_SQL = f"""
+SELECT "partition", "offset", sensor_id, event_time, temperature,
+       avg(temperature) OVER w AS t_ma10, (count(*) OVER w)::INTEGER AS n10
+FROM ({READINGS_FLATTEN_SQL})
+WHERE sensor_id IS NOT NULL AND event_time IS NOT NULL
+WINDOW w AS (PARTITION BY sensor_id ORDER BY event_time, "partition", "offset" ROWS BETWEEN 9 PRECEDING AND CURRENT ROW)
+"""
+
+RAPID_CHANGE_READINGS_SQL = f"""
+WITH r AS (
+    SELECT "partition", "offset", sensor_id, event_time, temperature,
+           lag(temperature) OVER w AS prev_temperature, lag(event_time) OVER w AS prev_time
+    FROM ({READINGS_FLATTEN_SQL})
+    WHERE sensor_id IS NOT NULL AND event_time IS NOT NULL AND temperature IS NOT NULL
+    WINDOW w AS (PARTITION BY sensor_id ORDER BY event_time, "partition", "offset")
+)
+SELECT "partition", "offset", sensor_id, event_time, temperature, prev_temperature,
+       (epoch_us(event_time) - epoch_us(prev_time)) / 1e6 AS seconds_since
+FROM r WHERE prev_time IS NOT NULL AND event_time - prev_time <= INTERVAL 120 SECOND
+  AND abs(temperature - prev_temperature) >= 8
+"""
+
+HEAVY_HITTER_SENSORS_SQL = f"""
+WITH c AS (SELECT sensor_id, count(*) AS est_readings FROM ({READINGS_FLATTEN_SQL}) WHERE sensor_id IS NOT NULL GROUP BY 1)
+SELECT * FROM c WHERE est_readings >= 0.01 * (SELECT sum(est_readings) FROM c)
+"""
+
+ALERT_EPISODES_SQL = f"""
+WITH a AS (
+    SELECT DISTINCT "start", "end", t_avg, h_avg, code, message FROM ({THRESHOLD_ALERTS_SQL})
+), g AS (
+    SELECT *, epoch_us("start") // 30000000 - row_number() OVER (PARTITION BY code, message ORDER BY "start") AS grp FROM a
+)
+SELECT code, message, min("start") AS first_start, max("end") AS last_end, count(*) AS windows,
+       max(CASE WHEN code IN ('103', '104') THEN t_avg ELSE h_avg END) AS peak
+FROM g GROUP BY code, message, grp
+"""
