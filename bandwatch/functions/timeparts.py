@@ -19,10 +19,20 @@ def _c(col: Column | str) -> Column:
     return F.col(col) if isinstance(col, str) else col
 
 
+def floor_div(us: Column, unit: int) -> Column:
+    """``floor(us / unit)`` for whole numbers, exact at any magnitude.
+
+    Dividing as doubles loses the last digits of far-future microsecond counts
+    (a year-57000 time has 19 of them); subtracting the remainder first leaves an
+    exact multiple, whose quotient rounds back to the true whole number.
+    """
+    return F.round((us - F.pmod(us, F.lit(unit))) / F.lit(unit)).cast("long")
+
+
 def truncate_micros(ts: Column | str, unit_micros: int) -> Column:
     """Cut a timestamp down to a whole multiple of ``unit_micros`` since the epoch."""
     us = F.unix_micros(_c(ts))
-    return F.timestamp_micros(F.floor(us / F.lit(unit_micros)).cast("long") * F.lit(unit_micros))
+    return F.timestamp_micros(us - F.pmod(us, F.lit(unit_micros)))
 
 
 def utc_minute(ts: Column | str) -> Column:
@@ -35,7 +45,7 @@ def utc_hour(ts: Column | str) -> Column:
 
 def utc_date(ts: Column | str) -> Column:
     """The UTC calendar date of a timestamp."""
-    days = F.floor(F.unix_micros(_c(ts)) / F.lit(MICROS_PER_DAY)).cast("int")
+    days = floor_div(F.unix_micros(_c(ts)), MICROS_PER_DAY).cast("int")
     return F.date_from_unix_date(days)
 
 

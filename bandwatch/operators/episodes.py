@@ -12,6 +12,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from bandwatch.functions.timeparts import floor_div
 from bandwatch.settings import CODE_METRICS, DEFAULT_WINDOWS, METRIC_MEANS, WindowSpec
 
 
@@ -34,7 +35,7 @@ def alert_episodes(alerts: DataFrame, spec: WindowSpec = DEFAULT_WINDOWS, code_m
     one = alerts.groupBy("start", "code", "message").agg(
         F.max("end").alias("end"), F.max("t_avg").alias("t_avg"), F.max("h_avg").alias("h_avg")
     )
-    slot = F.floor(F.unix_micros("start") / F.lit(slide_us))
+    slot = floor_div(F.unix_micros("start"), slide_us)
     rn = F.row_number().over(Window.partitionBy("code", "message").orderBy("start"))
     runs = one.select("*", (slot - rn).alias("_run"), _peak_value(code_metrics).alias("_peak"))
     return runs.groupBy("code", "message", "_run").agg(

@@ -13,13 +13,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from bandwatch.functions.timeparts import MICROS_PER_HOUR, MICROS_PER_SECOND, utc_date, utc_hour
+from bandwatch.functions.timeparts import MICROS_PER_HOUR, MICROS_PER_SECOND, floor_div, utc_date, utc_hour
 
 ORDER = ["event_time", "partition", "offset"]
 
 
 def _chunk(time_col: str, chunk_micros: int) -> Column:
-    return F.floor(F.unix_micros(time_col) / F.lit(chunk_micros)).cast("long")
+    return floor_div(F.unix_micros(time_col), chunk_micros)
 
 
 def carry_preceding(df: DataFrame, key: str, order: list[str], k: int, chunk_col: str = "_chunk") -> DataFrame:

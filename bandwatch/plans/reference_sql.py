@@ -356,7 +356,7 @@ WITH d AS (
     FROM ({READINGS_FLATTEN_SQL})
     WHERE sensor_id IS NOT NULL AND event_time IS NOT NULL AND temperature IS NOT NULL GROUP BY 1, 2
 ), r AS (
-    SELECT *, row_number() OVER (PARTITION BY day ORDER BY t_avg DESC, sensor_id::BLOB) AS rank FROM d
+    SELECT *, row_number() OVER (PARTITION BY day ORDER BY t_avg DESC, sensor_id) AS rank FROM d
 )
 SELECT day, rank::INTEGER AS rank, sensor_id, t_avg, readings FROM r WHERE rank <= 10
 """
