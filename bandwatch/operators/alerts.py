@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from bandwatch.functions.alert_json import alert_value
 from bandwatch.operators.bands import match_bands, rule_bands
+from bandwatch.operators.readings import flatten_readings
 from bandwatch.operators.windows import sensor_window_means, window_means
 from bandwatch.settings import DEFAULT_SETTINGS, AlertSettings
 
@@ -55,3 +56,17 @@ def with_alert_json(stamped: DataFrame) -> DataFrame:
 def alert_records(stamped: DataFrame) -> DataFrame:
     """Unkeyed topic records: a single ``value`` column of alert JSON."""
     return stamped.select(alert_value().alias("value"))
+
+
+def alert_pipeline(
+    records: DataFrame, rules: DataFrame, settings: AlertSettings = DEFAULT_SETTINGS, clock: dt.datetime | None = None
+) -> DataFrame:
+    """The whole job: topic records in, published alerts out.
+
+    Records are decoded and parsed into readings, averaged over sliding event-time
+    windows (under a watermark when ``records`` is a stream), matched against the
+    rule bands, stamped with the emission time and encoded as JSON. Columns:
+    start, end, t_avg, h_avg, code, message, timestamp, value.
+    """
+    alerts = threshold_alerts(flatten_readings(records), rules, settings)
+    return with_alert_json(stamp_emission(alerts, clock)).select(*PUBLISHED_COLUMNS)

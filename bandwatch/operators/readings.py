@@ -76,7 +76,16 @@ def metric_readings(readings: DataFrame) -> DataFrame:
     return readings.select("sensor_id", "event_time", "temperature", "humidity")
 
 
+def _time_is_plausible(max_ahead_seconds: int):
+    ahead = F.unix_micros("event_time") - F.unix_micros("record_time")
+    return F.col("event_time").isNotNull() & (ahead <= F.lit(max_ahead_seconds * MICROS_PER_SECOND))
+
+
 def plausible_time(readings: DataFrame, max_ahead_seconds: int = 3600) -> DataFrame:
     """Readings whose event time is known and at most ``max_ahead_seconds`` after the record time."""
-    ahead = F.unix_micros("event_time") - F.unix_micros("record_time")
-    return readings.where(F.col("event_time").isNotNull() & (ahead <= F.lit(max_ahead_seconds * MICROS_PER_SECOND)))
+    return readings.where(_time_is_plausible(max_ahead_seconds))
+
+
+def implausible_time(readings: DataFrame, max_ahead_seconds: int = 3600) -> DataFrame:
+    """The complement of ``plausible_time``: no event time, or one too far after the record time."""
+    return readings.where(~_time_is_plausible(max_ahead_seconds))

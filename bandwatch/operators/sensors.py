@@ -141,15 +141,15 @@ def silent_gaps(readings: DataFrame, min_gap_seconds: int = 600) -> DataFrame:
     )
 
 
-def hourly_rollup(readings: DataFrame) -> DataFrame:
-    """Per sensor and UTC hour: readings and min, max, mean of temperature and humidity."""
+def hourly_rollup(readings: DataFrame, delay: str = "10 seconds") -> DataFrame:
+    """Per sensor and UTC hour: readings and min, max, mean of temperature and humidity.
+
+    On a stream the hour is a one-hour event-time window under a watermark
+    ``delay`` behind the latest event time, so each (sensor, hour) is emitted
+    once, when the hour is final.
+    """
     src = readings.where(F.col("sensor_id").isNotNull() & F.col("event_time").isNotNull())
-    if src.isStreaming:
-        src = src.withWatermark("event_time", "10 seconds")
-        hour = F.window("event_time", "1 hour").start
-    else:
-        hour = utc_hour("event_time")
-    return src.groupBy("sensor_id", hour.alias("hour")).agg(
+    aggs = [
         F.count(F.lit(1)).alias("readings"),
         F.min("temperature").alias("t_min"),
         F.max("temperature").alias("t_max"),
@@ -157,7 +157,12 @@ def hourly_rollup(readings: DataFrame) -> DataFrame:
         F.min("humidity").alias("h_min"),
         F.max("humidity").alias("h_max"),
         F.avg("humidity").alias("h_avg"),
-    )
+    ]
+    names = ["readings", "t_min", "t_max", "t_avg", "h_min", "h_max", "h_avg"]
+    if src.isStreaming:
+        grouped = src.withWatermark("event_time", delay).groupBy("sensor_id", F.window("event_time", "1 hour").alias("w"))
+        return grouped.agg(*aggs).select("sensor_id", F.col("w.start").alias("hour"), *names)
+    return src.groupBy("sensor_id", utc_hour("event_time").alias("hour")).agg(*aggs)
 
 
 def inventory(readings: DataFrame) -> DataFrame:

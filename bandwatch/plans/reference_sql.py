@@ -410,3 +410,91 @@ SELECT code, message, min("start") AS first_start, max("end") AS last_end, count
        max(CASE WHEN code IN ('103', '104') THEN t_avg ELSE h_avg END) AS peak
 FROM g GROUP BY code, message, grp
 """
+
+# The stream's final watermark: the greatest event time among all readings, minus the 10 s delay.
+_FINAL_WATERMARK = f"(SELECT max(event_time) - INTERVAL 10 SECOND FROM ({READINGS_FLATTEN_SQL}))"
+
+CLOSED_WINDOW_MEANS_SQL = f"""
+SELECT * FROM ({WINDOW_MEANS_SQL}) WHERE "end" <= {_FINAL_WATERMARK}
+"""
+
+SENSOR_ALERTS_DRAIN_SQL = f"""
+SELECT * FROM ({THRESHOLD_ALERTS_SQL}) WHERE "end" <= {_FINAL_WATERMARK}
+"""
+
+PER_SENSOR_ALERTS_STREAM_SQL = f"""
+SELECT * FROM ({PER_SENSOR_ALERTS_SQL}) WHERE "end" <= {_FINAL_WATERMARK}
+"""
+
+HOURLY_ROLLUP_STREAM_SQL = f"""
+SELECT * FROM ({HOURLY_SENSOR_ROLLUP_SQL}) WHERE hour + INTERVAL 1 HOUR <= {_FINAL_WATERMARK}
+"""
+
+_GUARDED_READINGS = f"""
+SELECT * FROM ({READINGS_FLATTEN_SQL})
+WHERE event_time IS NOT NULL AND event_time <= record_time + INTERVAL 1 HOUR
+"""
+
+TIME_GUARDED_ALERTS_STREAM_SQL = f"""
+SELECT * FROM ({_alerts(_means(_GUARDED_READINGS))})
+WHERE "end" <= (SELECT max(event_time) - INTERVAL 10 SECOND FROM ({_GUARDED_READINGS}))
+"""
+
+RECORDS_LAND_SQL = """
+SELECT key, value, topic, "partition", "offset", timezone('UTC', "timestamp") AS "timestamp", timestampType,
+       CAST(timezone('UTC', "timestamp") AS DATE) AS event_date
+FROM sensor_records
+"""
+
+SENSOR_LATEST_UPSERT_SQL = f"""
+SELECT sensor_id, event_time, temperature, humidity, "partition", "offset"
+FROM (
+    SELECT *, row_number() OVER (PARTITION BY sensor_id ORDER BY event_time DESC, "partition" DESC, "offset" DESC) AS rn
+    FROM ({_PLAUSIBLE_READINGS})
+) WHERE rn = 1
+"""
+
+READINGS_TABLE_MERGE_SQL = f"""
+SELECT sensor_id, event_time, temperature, humidity, "partition", "offset"
+FROM (
+    SELECT *, row_number() OVER (PARTITION BY sensor_id, event_time ORDER BY "partition" DESC, "offset" DESC) AS rn
+    FROM ({READINGS_FLATTEN_SQL}) WHERE sensor_id IS NOT NULL AND event_time IS NOT NULL
+) WHERE rn = 1
+"""
+
+ALERT_HISTORY_UPSERT_SQL = f"""
+SELECT DISTINCT "start", "end", t_avg, h_avg, code, message FROM ({THRESHOLD_ALERTS_SQL})
+"""
+
+EVENT_TIME_CONVERT_SQL = f"""
+SELECT DISTINCT ts_seconds, {_EVENT_TIME} AS event_time
+FROM ({READINGS_FLATTEN_SQL}) WHERE ts_seconds IS NOT NULL
+"""
+
+RULE_VALIDATION_REPORT_SQL = f"""
+WITH r AS (
+    SELECT *, CASE code WHEN '101' THEN 'humidity' WHEN '102' THEN 'humidity'
+                        WHEN '103' THEN 'temperature' WHEN '104' THEN 'temperature' END AS metric,
+           row_number() OVER (PARTITION BY id, humidity_min, humidity_max, temperature_min, temperature_max, code, message) AS copy_no
+    FROM alert_rules
+), b AS (
+    SELECT *,
+           CASE WHEN metric = 'humidity' THEN humidity_min ELSE temperature_min END AS lo_text,
+           CASE WHEN metric = 'humidity' THEN humidity_max ELSE temperature_max END AS hi_text
+    FROM r
+), n AS (
+    SELECT *,
+           CASE WHEN regexp_full_match(lo_text, {_DECIMAL}) THEN trim(lo_text)::DOUBLE END AS lo,
+           CASE WHEN regexp_full_match(hi_text, {_DECIMAL}) THEN trim(hi_text)::DOUBLE END AS hi
+    FROM b
+)
+SELECT id, humidity_min, humidity_max, temperature_min, temperature_max, code, message,
+       CASE WHEN id IS NULL OR humidity_min IS NULL OR humidity_max IS NULL OR temperature_min IS NULL
+                 OR temperature_max IS NULL OR code IS NULL OR message IS NULL THEN 'blank_cell'
+            WHEN metric IS NULL THEN 'unknown_code'
+            WHEN lo IS NULL OR hi IS NULL THEN 'bad_bound'
+            WHEN lo > hi THEN 'empty_band'
+            WHEN copy_no > 1 THEN 'duplicate'
+            ELSE 'ok' END AS status
+FROM n
+"""
