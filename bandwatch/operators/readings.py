@@ -89,3 +89,23 @@ def plausible_time(readings: DataFrame, max_ahead_seconds: int = 3600) -> DataFr
 def implausible_time(readings: DataFrame, max_ahead_seconds: int = 3600) -> DataFrame:
     """The complement of ``plausible_time``: no event time, or one too far after the record time."""
     return readings.where(~_time_is_plausible(max_ahead_seconds))
+
+
+def encode_readings(readings: DataFrame) -> DataFrame:
+    """Readings as topic records in the device wire format.
+
+    value: UTF-8 JSON with exactly sensor_id, timestamp, temperature, humidity in
+    that order, nulls written out; key: a fresh random UUID inside JSON double
+    quotes (38 bytes), as the devices' producers send.
+    """
+    body = F.struct(
+        F.col("sensor_id").alias("sensor_id"),
+        F.col("ts_seconds").alias("timestamp"),
+        F.col("temperature").alias("temperature"),
+        F.col("humidity").alias("humidity"),
+    )
+    key = F.concat(F.lit('"'), F.uuid(), F.lit('"'))
+    return readings.select(
+        F.encode(key, "UTF-8").alias("key"),
+        F.encode(F.to_json(body, {"ignoreNullFields": "false"}), "UTF-8").alias("value"),
+    )

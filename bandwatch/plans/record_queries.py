@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from bandwatch.functions.payload import bytes_to_text, event_time, parse_payload
 from bandwatch.functions.timeparts import utc_date
 from bandwatch.operators import alerts as A
 from bandwatch.operators import duplicates as D
@@ -48,8 +49,6 @@ def readings_flatten(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def event_time_convert(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each distinct payload timestamp with the event time it denotes."""
-    from bandwatch.functions.payload import event_time
-
     ts = R.parse_records(T.read_records(spark, tables_dir)).select(F.col("timestamp").alias("ts_seconds"))
     return ts.where(F.col("ts_seconds").isNotNull()).distinct().select("ts_seconds", event_time("ts_seconds").alias("event_time"))
 
@@ -122,3 +121,19 @@ def file_landing_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
 def landed_file_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Landed lines without the second landing of files whose original is present."""
     return Qy.drop_landed_copies(T.read_landed_lines(spark, tables_dir))
+
+
+def readings_publish(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Landed readings published in the device wire format to a folder of records standing in for the topic.
+
+    Lines whose parse gives neither a sensor nor a time are not published. The
+    records are read back and their values parsed again, as a consumer would.
+    """
+    readings = R.lines_to_readings(T.read_landed_lines(spark, tables_dir))
+    publishable = readings.where(F.col("sensor_id").isNotNull() | F.col("ts_seconds").isNotNull())
+    out = new_run_dir(spark, "readings_topic")
+    R.encode_readings(publishable).write.parquet(out)
+    records = spark.read.parquet(out)
+    return records.select(parse_payload(bytes_to_text("value")).alias("p"), "key", "value").select(
+        "p.sensor_id", "p.timestamp", "p.temperature", "p.humidity", "key", "value"
+    )
