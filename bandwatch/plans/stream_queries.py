@@ -159,3 +159,49 @@ def sensor_latest_stream_upsert(spark: SparkSession, tables_dir: str) -> DataFra
     readings = R.flatten_readings(_stream(spark, tables_dir))
     runs.drain(readings.writeStream.foreachBatch(merge).option("checkpointLocation", f"{run}/checkpoint"))
     return table.read(spark)
+
+
+def drain_alerts(records: DataFrame, rules: DataFrame, out: str, checkpoint: str, run: int = 1):
+    """One run of the alert job over what ``records`` holds now, resuming from ``checkpoint``.
+
+    Each micro-batch's final alerts land in ``out/batch=<id>`` with a ``run``
+    column; a batch replayed after a failure overwrites its own folder, so no
+    alert is stored twice. Offsets, the watermark and open windows carry over to
+    the next run on the same checkpoint.
+    """
+    alerts = A.threshold_alerts(R.flatten_readings(records), rules).withColumn("run", F.lit(run))
+    writer = alerts.writeStream.outputMode("append").foreachBatch(sinks.each_batch_to(out)).option(
+        "checkpointLocation", checkpoint
+    )
+    return runs.drain(writer)
+
+
+def read_alert_batches(spark: SparkSession, out: str) -> DataFrame:
+    schema = "start TIMESTAMP, `end` TIMESTAMP, t_avg DOUBLE, h_avg DOUBLE, code STRING, message STRING, run INT"
+    return spark.read.schema(schema).parquet(out).select("start", "end", "t_avg", "h_avg", "code", "message", "run")
+
+
+def drain_window_means(records: DataFrame, out: str, checkpoint: str):
+    """One run of the window means with admitted-reading counts; windows are emitted once, when final.
+
+    Input for a window the watermark has already closed is dropped from that
+    window (it may still count in its other one) and the state of closed
+    windows is freed.
+    """
+    means = W.window_means_counted(R.flatten_readings(records))
+    return runs.drain(sinks.to_folder(means, out, checkpoint))
+
+
+def replay_alerts(records: DataFrame, rules: DataFrame, out: str, checkpoint: str):
+    """The alert job over a replayed stream; each micro-batch's alerts land with their ``batch`` id."""
+    alerts = A.alert_pipeline(records, rules)
+    writer = alerts.writeStream.outputMode("append").foreachBatch(sinks.each_batch_to(out)).option(
+        "checkpointLocation", checkpoint
+    )
+    return runs.drain(writer)
+
+
+def landed_alerts_stream(lines: DataFrame, rules: DataFrame, out: str, checkpoint: str):
+    """The alert job over landed JSON lines read as a stream (see ``sources.landing.read_landing_stream``)."""
+    alerts = A.threshold_alerts(R.lines_to_readings(lines), rules)
+    return runs.drain(sinks.to_folder(alerts, out, checkpoint))

@@ -43,3 +43,15 @@ def read_records_stream(spark: SparkSession, tables_dir: str, **options: str) ->
     for k, v in options.items():
         reader = reader.option(k, v)
     return reader.parquet(tables_dir)
+
+
+def read_records_folder_stream(spark: SparkSession, folder: str, schema, **options: str) -> DataFrame:
+    """Records delivered as Parquet files into ``folder``, as a stream; files are taken oldest first.
+
+    ``maxFilesPerTrigger`` caps each micro-batch at that many files, the file
+    counterpart of a topic's ``maxOffsetsPerTrigger``.
+    """
+    reader = spark.readStream.schema(schema)
+    for k, v in options.items():
+        reader = reader.option(k, v)
+    return reader.parquet(folder)
