@@ -67,12 +67,13 @@ def parse_payload(text: Column | str) -> Column:
 def event_time(seconds: Column | str) -> Column:
     """Epoch seconds (double) to a timestamp, cut to whole microseconds toward zero.
 
-    NaN, infinities and values beyond the timestamp range give null; far but
-    representable values, such as milliseconds sent as seconds, keep their
-    far-future time.
+    The seconds are scaled as a decimal, not a double, so far-future values such
+    as milliseconds sent as seconds land on their exact microsecond. NaN,
+    infinities and values beyond the timestamp range give null, never an error.
     """
     s = F.col(seconds) if isinstance(seconds, str) else seconds
-    return s.try_cast("timestamp")
+    micros = (s.try_cast("decimal(38,9)") * F.lit(1_000_000)).try_cast("long")
+    return F.timestamp_micros(micros)
 
 
 def object_keys(text: Column | str) -> Column:

@@ -26,7 +26,7 @@ _PARSED_FIELDS = """
 """
 
 # Epoch seconds to a timestamp, cut toward zero to whole microseconds.
-_EVENT_TIME = "CASE WHEN isfinite(ts_seconds) THEN make_timestamp(trunc(ts_seconds * 1000000)::BIGINT) END"
+_EVENT_TIME = "CASE WHEN isfinite(ts_seconds) THEN make_timestamp(trunc(ts_seconds::DECIMAL(38, 9) * 1000000)::BIGINT) END"
 
 READINGS_FLATTEN_SQL = f"""
 WITH src AS (
