@@ -25,8 +25,12 @@ _PARSED_FIELDS = """
         THEN try_cast(json_extract(j, '$.humidity')::VARCHAR AS INTEGER) END AS humidity
 """
 
-# Epoch seconds to a timestamp, cut toward zero to whole microseconds.
-_EVENT_TIME = "CASE WHEN isfinite(ts_seconds) THEN make_timestamp(trunc(ts_seconds::DECIMAL(38, 9) * 1000000)::BIGINT) END"
+# Epoch seconds to a timestamp, cut toward zero to whole microseconds, scaling the number as the
+# shortest decimal text of the double (what the device wrote), so far-future values stay exact.
+_EVENT_TIME = (
+    "CASE WHEN isfinite(ts_seconds) THEN "
+    "make_timestamp(trunc(TRY_CAST(ts_seconds::VARCHAR AS DECIMAL(38, 9)) * 1000000)::BIGINT) END"
+)
 
 READINGS_FLATTEN_SQL = f"""
 WITH src AS (
@@ -498,3 +502,11 @@ SELECT id, humidity_min, humidity_max, temperature_min, temperature_max, code, m
             ELSE 'ok' END AS status
 FROM n
 """
+
+RECORDS_DEDUP_STREAM_SQL = """
+SELECT key, value, topic, "partition", "offset", timezone('UTC', "timestamp") AS "timestamp", timestampType
+FROM sensor_records r
+WHERE key IS NULL OR value IS NULL OR NOT EXISTS (
+    SELECT 1 FROM sensor_records x
+    WHERE x.key = r.key AND x.value = r.value AND (x."partition", x."offset") < (r."partition", r."offset"))
+"""

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, StructField, StructType
+from pyspark.sql.types import DateType, IntegerType, StructField, StructType, TimestampType
 
 from bandwatch.functions.alert_json import parse_alert_value
 from bandwatch.functions.timeparts import utc_date
@@ -24,7 +24,9 @@ from bandwatch.plans import upsert_queries as UQ
 from bandwatch.session import new_run_dir
 from bandwatch.sources import tables as T
 from bandwatch.sources.rules_csv import preview_rules
+from bandwatch.operators.bands import rule_bands
 from bandwatch.streaming import runs, sinks
+from bandwatch.streaming.stateful import OPEN_EPISODE_SCHEMA, drop_retries, episode_state, episodes, quarantine_late
 
 
 def _stream(spark: SparkSession, tables_dir: str, **options: str) -> DataFrame:
@@ -205,3 +207,52 @@ def landed_alerts_stream(lines: DataFrame, rules: DataFrame, out: str, checkpoin
     """The alert job over landed JSON lines read as a stream (see ``sources.landing.read_landing_stream``)."""
     alerts = A.threshold_alerts(R.lines_to_readings(lines), rules)
     return runs.drain(sinks.to_folder(alerts, out, checkpoint))
+
+
+def _each_batch(df: DataFrame, fn, checkpoint: str):
+    return runs.drain(df.writeStream.outputMode("append").foreachBatch(fn).option("checkpointLocation", checkpoint))
+
+
+def records_dedup_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The record stream without producer retries: of records repeating a key and value, the first is kept.
+
+    Resends (the same value under a new key) and records without a key pass
+    through. The seen (key, digest, record time) entries are the state; a batch
+    consults only entries from its own record-time span.
+    """
+    run = new_run_dir(spark, "records_dedup_stream")
+    records = _stream(spark, tables_dir)
+    _each_batch(records, drop_retries(f"{run}/records", f"{run}/seen"), f"{run}/checkpoint")
+    return spark.read.schema(records.schema).parquet(f"{run}/records").select(*records.columns)
+
+
+def drain_late_quarantine(records: DataFrame, out: str, progress: str, checkpoint: str) -> DataFrame:
+    """One run of the capture of late readings over what ``records`` holds now; returns the capture so far.
+
+    Runs beside the alert stream over the same source and trigger; its own
+    state is the newest event time seen, from which each batch derives the
+    watermark it meets. Each captured reading carries ``late_windows`` (1: it
+    still counts in its later window, 2: it counts nowhere) and that watermark.
+    """
+    readings = R.flatten_readings(records)
+    _each_batch(readings, quarantine_late(out, progress), checkpoint)
+    schema = StructType(
+        readings.schema.fields + [StructField("late_windows", IntegerType()), StructField("watermark", TimestampType())]
+    )
+    return readings.sparkSession.read.schema(schema).parquet(out).select(*schema.fieldNames())
+
+
+def alert_episodes_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Alert episodes as the stream runs: each written once, when it ends; those still open are listed last.
+
+    Columns: code, message, first_start, last_end, windows, peak, and status
+    ('closed' or 'open').
+    """
+    run = new_run_dir(spark, "alert_episodes_stream")
+    means = W.window_means(R.flatten_readings(_stream(spark, tables_dir)))
+    bands = F.broadcast(rule_bands(T.read_rules(spark, tables_dir)))
+    _each_batch(means, episodes(f"{run}/closed", f"{run}/open", bands), f"{run}/checkpoint")
+    cols = ["code", "message", "first_start", "last_end", "windows", "peak"]
+    closed = spark.read.schema(OPEN_EPISODE_SCHEMA).parquet(f"{run}/closed").select(*cols, F.lit("closed").alias("status"))
+    still_open = episode_state(spark, f"{run}/open").where(F.col("code").isNotNull()).select(*cols, F.lit("open").alias("status"))
+    return closed.unionByName(still_open)
