@@ -191,15 +191,24 @@ def inventory(readings: DataFrame) -> DataFrame:
     )
 
 
-def top_hot_daily(readings: DataFrame, top: int = 10) -> DataFrame:
-    """Per UTC day, the ``top`` sensors by mean temperature (ties by sensor id)."""
+def top_hot_daily(readings: DataFrame, top: int = 10, buckets: int = 256) -> DataFrame:
+    """Per UTC day, the ``top`` sensors by mean temperature (ties by sensor id, code-point order).
+
+    A day may have very many sensors, so the ranking runs in two steps: the top
+    rows of each (day, sensor-hash bucket), then the top of those per day. Both
+    steps rank by the same total order, so the result is the exact top.
+    """
     per = (
         readings.where(F.col("sensor_id").isNotNull() & F.col("event_time").isNotNull() & F.col("temperature").isNotNull())
         .groupBy(utc_date("event_time").alias("day"), "sensor_id")
         .agg(F.avg("temperature").alias("t_avg"), F.count(F.lit(1)).alias("readings"))
     )
-    rank = F.row_number().over(Window.partitionBy("day").orderBy(F.col("t_avg").desc(), F.col("sensor_id").asc()))
-    return per.select("day", rank.cast("int").alias("rank"), "sensor_id", "t_avg", "readings").where(F.col("rank") <= top)
+    order = [F.col("t_avg").desc(), F.col("sensor_id").asc()]
+    bucket = F.pmod(F.xxhash64("sensor_id"), F.lit(buckets))
+    local = F.row_number().over(Window.partitionBy("day", "_bucket").orderBy(*order))
+    candidates = per.withColumn("_bucket", bucket).withColumn("_r", local).where(F.col("_r") <= top)
+    rank = F.row_number().over(Window.partitionBy("day").orderBy(*order))
+    return candidates.select("day", rank.cast("int").alias("rank"), "sensor_id", "t_avg", "readings").where(F.col("rank") <= top)
 
 
 def temperature_outliers(readings: DataFrame, sigmas: float = 3.0) -> DataFrame:

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, IntegerType, LongType, StringType, StructField, StructType, TimestampType, DateType
+from pyspark.sql.types import DateType, DoubleType, IntegerType, LongType, StringType, StructField, StructType, TimestampType
 
 from bandwatch.functions.timeparts import utc_date
 from bandwatch.operators import alerts as A
@@ -67,24 +67,30 @@ def sensor_latest_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     return table.read(spark)
 
 
-def readings_table(path: str) -> VersionedTable:
-    """The readings table keyed by (sensor_id, event_time), laid out by event date."""
-    return VersionedTable(path, READINGS_TABLE_SCHEMA, partition_by=["event_date"])
-
-
-def merge_readings(table: VersionedTable, readings: DataFrame, version: int | None = None) -> int:
-    """Upsert readings by (sensor_id, event_time); the row with the greatest (partition, offset) wins."""
-    rows = readings.where(F.col("sensor_id").isNotNull() & F.col("event_time").isNotNull()).select(
+def readings_rows(readings: DataFrame) -> DataFrame:
+    """Readings of the readings table: known sensor and event time, with the event date they are laid out by."""
+    return readings.where(F.col("sensor_id").isNotNull() & F.col("event_time").isNotNull()).select(
         *SENSOR_LATEST_SCHEMA.fieldNames(), utc_date("event_time").alias("event_date")
     )
-    return U.merge_latest(table, rows, ["sensor_id", "event_time"], ["partition", "offset"], version)
+
+
+def merge_readings(path: str, readings: DataFrame) -> None:
+    """Upsert readings by (sensor_id, event_time) into the table at ``path``; the greatest (partition, offset) wins.
+
+    Only the event dates present in ``readings`` are rewritten.
+    """
+    U.merge_into_partitions(path, readings_rows(readings), ["sensor_id", "event_time"], ["partition", "offset"], "event_date")
+
+
+def read_readings_table(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.schema(READINGS_TABLE_SCHEMA).parquet(path).select(*READINGS_TABLE_SCHEMA.fieldNames())
 
 
 def readings_table_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Parsed readings upserted into the readings table keyed by sensor and event time."""
-    table = readings_table(new_run_dir(spark, "readings_table"))
-    merge_readings(table, R.flatten_readings(T.read_records(spark, tables_dir)))
-    return table.read(spark).drop("event_date")
+    """Parsed readings upserted into the readings table keyed by sensor and event time, laid out by event date."""
+    path = f"{new_run_dir(spark, 'readings_table')}/readings"
+    merge_readings(path, R.flatten_readings(T.read_records(spark, tables_dir)))
+    return read_readings_table(spark, path).drop("event_date")
 
 
 def alert_history_table(path: str) -> VersionedTable:

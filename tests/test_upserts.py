@@ -34,13 +34,13 @@ def test_sensor_latest_any_split_any_order(spark, sf001, scratch):
 
 def test_readings_table_rerun_of_overlapping_slices(spark, sf001, scratch):
     readings = R.flatten_readings(T.read_records(spark, sf001))
-    once = uq.readings_table(os.path.join(scratch, "once"))
+    once = os.path.join(scratch, "once")
     uq.merge_readings(once, readings)
-    slices = uq.readings_table(os.path.join(scratch, "slices"))
+    slices = os.path.join(scratch, "slices")
     uq.merge_readings(slices, readings.where(F.col("offset") % 2 == 0))
     uq.merge_readings(slices, readings.where(F.col("partition") <= 1))
     uq.merge_readings(slices, readings)
-    assert _rows(once.read(spark)) == _rows(slices.read(spark))
+    assert _rows(uq.read_readings_table(spark, once)) == _rows(uq.read_readings_table(spark, slices))
 
 
 def test_alert_history_merging_again_changes_nothing(spark, sf001, scratch):
