@@ -137,3 +137,9 @@ def readings_publish(spark: SparkSession, tables_dir: str) -> DataFrame:
     return records.select(parse_payload(bytes_to_text("value")).alias("p"), "key", "value").select(
         "p.sensor_id", "p.timestamp", "p.temperature", "p.humidity", "key", "value"
     )
+
+
+def device_fault_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per day and sensor, readings with device error temperatures or impossible humidity, and their share."""
+    readings = R.plausible_time(R.flatten_readings(T.read_records(spark, tables_dir)))
+    return Qy.device_faults_daily(readings)

@@ -510,3 +510,12 @@ WHERE key IS NULL OR value IS NULL OR NOT EXISTS (
     SELECT 1 FROM sensor_records x
     WHERE x.key = r.key AND x.value = r.value AND (x."partition", x."offset") < (r."partition", r."offset"))
 """
+
+DEVICE_FAULT_DAILY_SQL = f"""
+SELECT CAST(event_time AS DATE) AS day, sensor_id, count(*) AS readings,
+       count(*) FILTER (WHERE temperature IN (-127, 85)) AS error_temperature,
+       count(*) FILTER (WHERE humidity < 0 OR humidity > 100) AS impossible_humidity,
+       count(*) FILTER (WHERE temperature IN (-127, 85) OR humidity < 0 OR humidity > 100) AS faulty,
+       faulty / count(*) AS faulty_share
+FROM ({_PLAUSIBLE_READINGS}) GROUP BY 1, 2
+"""
