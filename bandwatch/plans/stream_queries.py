@@ -57,7 +57,7 @@ def sensor_alerts_drain(spark: SparkSession, tables_dir: str) -> DataFrame:
         .foreachBatch(sinks.each_batch_to(f"{run}/alerts", also=printer))
         .option("checkpointLocation", f"{run}/checkpoint")
     )
-    runs.drain(writer)
+    runs.drain(writer, spark=spark, partitions=runs.WINDOW_STATE_PARTITIONS)
     return _read_back(spark, f"{run}/alerts", alerts)
 
 
@@ -78,7 +78,7 @@ def sensor_alerts_topic_stream(spark: SparkSession, tables_dir: str, interval: s
     alerts = A.alert_pipeline(_stream(spark, tables_dir), rules)
     run = new_run_dir(spark, "sensor_alerts_topic_stream")
     writer = sinks.to_folder(alerts.select("value"), f"{run}/topic", f"{run}/checkpoint")
-    runs.run_until_idle(runs.start_periodic(writer, interval))
+    runs.run_until_idle(runs.start_periodic(writer, interval, spark=spark, partitions=runs.WINDOW_STATE_PARTITIONS))
     return published_alerts(spark, f"{run}/topic")
 
 
@@ -86,7 +86,7 @@ def closed_window_means(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Window means emitted by the stream once final; open windows stay in checkpointed state."""
     means = W.window_means(R.flatten_readings(_stream(spark, tables_dir)))
     run = new_run_dir(spark, "closed_window_means")
-    runs.drain(sinks.to_folder(means, f"{run}/means", f"{run}/checkpoint"))
+    runs.drain(sinks.to_folder(means, f"{run}/means", f"{run}/checkpoint"), spark=spark, partitions=runs.WINDOW_STATE_PARTITIONS)
     return _read_back(spark, f"{run}/means", means)
 
 
@@ -142,7 +142,7 @@ def time_guarded_alerts_stream(spark: SparkSession, tables_dir: str, max_ahead_s
     aside = R.implausible_time(readings, max_ahead_seconds)
     runs.drain(sinks.to_folder(aside, f"{run}/impossible_times", f"{run}/checkpoint_aside"))
     alerts = A.threshold_alerts(R.plausible_time(readings, max_ahead_seconds), rules)
-    runs.drain(sinks.to_folder(alerts, f"{run}/alerts", f"{run}/checkpoint"))
+    runs.drain(sinks.to_folder(alerts, f"{run}/alerts", f"{run}/checkpoint"), spark=spark, partitions=runs.WINDOW_STATE_PARTITIONS)
     return _read_back(spark, f"{run}/alerts", alerts)
 
 
@@ -175,7 +175,7 @@ def drain_alerts(records: DataFrame, rules: DataFrame, out: str, checkpoint: str
     writer = alerts.writeStream.outputMode("append").foreachBatch(sinks.each_batch_to(out)).option(
         "checkpointLocation", checkpoint
     )
-    return runs.drain(writer)
+    return runs.drain(writer, spark=records.sparkSession, partitions=runs.WINDOW_STATE_PARTITIONS)
 
 
 def read_alert_batches(spark: SparkSession, out: str) -> DataFrame:
@@ -191,7 +191,7 @@ def drain_window_means(records: DataFrame, out: str, checkpoint: str):
     windows is freed.
     """
     means = W.window_means_counted(R.flatten_readings(records))
-    return runs.drain(sinks.to_folder(means, out, checkpoint))
+    return runs.drain(sinks.to_folder(means, out, checkpoint), spark=records.sparkSession, partitions=runs.WINDOW_STATE_PARTITIONS)
 
 
 def replay_alerts(records: DataFrame, rules: DataFrame, out: str, checkpoint: str):
@@ -200,17 +200,18 @@ def replay_alerts(records: DataFrame, rules: DataFrame, out: str, checkpoint: st
     writer = alerts.writeStream.outputMode("append").foreachBatch(sinks.each_batch_to(out)).option(
         "checkpointLocation", checkpoint
     )
-    return runs.drain(writer)
+    return runs.drain(writer, spark=records.sparkSession, partitions=runs.WINDOW_STATE_PARTITIONS)
 
 
 def landed_alerts_stream(lines: DataFrame, rules: DataFrame, out: str, checkpoint: str):
     """The alert job over landed JSON lines read as a stream (see ``sources.landing.read_landing_stream``)."""
     alerts = A.threshold_alerts(R.lines_to_readings(lines), rules)
-    return runs.drain(sinks.to_folder(alerts, out, checkpoint))
+    return runs.drain(sinks.to_folder(alerts, out, checkpoint), spark=lines.sparkSession, partitions=runs.WINDOW_STATE_PARTITIONS)
 
 
-def _each_batch(df: DataFrame, fn, checkpoint: str):
-    return runs.drain(df.writeStream.outputMode("append").foreachBatch(fn).option("checkpointLocation", checkpoint))
+def _each_batch(df: DataFrame, fn, checkpoint: str, partitions: int | None = None):
+    writer = df.writeStream.outputMode("append").foreachBatch(fn).option("checkpointLocation", checkpoint)
+    return runs.drain(writer, spark=df.sparkSession, partitions=partitions)
 
 
 def records_dedup_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -251,7 +252,7 @@ def alert_episodes_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     run = new_run_dir(spark, "alert_episodes_stream")
     means = W.window_means(R.flatten_readings(_stream(spark, tables_dir)))
     bands = F.broadcast(rule_bands(T.read_rules(spark, tables_dir)))
-    _each_batch(means, episodes(f"{run}/closed", f"{run}/open", bands), f"{run}/checkpoint")
+    _each_batch(means, episodes(f"{run}/closed", f"{run}/open", bands), f"{run}/checkpoint", runs.WINDOW_STATE_PARTITIONS)
     cols = ["code", "message", "first_start", "last_end", "windows", "peak"]
     closed = spark.read.schema(OPEN_EPISODE_SCHEMA).parquet(f"{run}/closed").select(*cols, F.lit("closed").alias("status"))
     still_open = episode_state(spark, f"{run}/open").where(F.col("code").isNotNull()).select(*cols, F.lit("open").alias("status"))

@@ -9,25 +9,57 @@ until stopped. Failures are never swallowed: a failed query raises here.
 from __future__ import annotations
 
 import time
+from contextlib import contextmanager
 
+from pyspark.sql import SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+# State partitions for building-wide window aggregates. Readings are combined per
+# window before the shuffle, and only the two or three windows the watermark has
+# not closed are open at a time, so the state is tiny at any data volume; every
+# state partition, though, costs a task and a state-store commit per micro-batch.
+WINDOW_STATE_PARTITIONS = 4
 
-def drain(writer: DataStreamWriter) -> StreamingQuery:
+
+@contextmanager
+def state_partitions(spark: SparkSession | None, n: int | None):
+    """Start queries inside this block with ``n`` shuffle (state) partitions.
+
+    A stateful query keeps the partition count of its first run in its
+    checkpoint; the session setting is restored once the query has started.
+    """
+    if spark is None or n is None:
+        yield
+        return
+    key = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(key)
+    spark.conf.set(key, str(n))
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
+
+
+def drain(writer: DataStreamWriter, spark: SparkSession | None = None, partitions: int | None = None) -> StreamingQuery:
     """Process everything available at start, then stop.
 
     Spark runs one more batch without data after the last one with data, so
     windows closed by the final watermark are emitted; windows it leaves open
-    stay in the checkpointed state for the next run.
+    stay in the checkpointed state for the next run. ``partitions`` sets the
+    state partitions of a new checkpoint (see ``state_partitions``).
     """
-    query = writer.trigger(availableNow=True).start()
+    with state_partitions(spark, partitions):
+        query = writer.trigger(availableNow=True).start()
     query.awaitTermination()
     return query
 
 
-def start_periodic(writer: DataStreamWriter, interval: str = "10 seconds") -> StreamingQuery:
+def start_periodic(
+    writer: DataStreamWriter, interval: str = "10 seconds", spark: SparkSession | None = None, partitions: int | None = None
+) -> StreamingQuery:
     """Start a query that looks for new input every ``interval`` until stopped."""
-    return writer.trigger(processingTime=interval).start()
+    with state_partitions(spark, partitions):
+        return writer.trigger(processingTime=interval).start()
 
 
 def _flushed(query: StreamingQuery) -> bool:

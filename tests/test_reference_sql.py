@@ -69,6 +69,7 @@ CASES = [
     (uq.readings_table_merge, ref.READINGS_TABLE_MERGE_SQL, None),
     (uq.alert_history_upsert, ref.ALERT_HISTORY_UPSERT_SQL, None),
     (stq.sensor_alerts_drain, ref.SENSOR_ALERTS_DRAIN_SQL, ALERT_COLUMNS),
+    (stq.sensor_alerts_topic_stream, ref.SENSOR_ALERTS_DRAIN_SQL, ALERT_COLUMNS),
     (stq.closed_window_means, ref.CLOSED_WINDOW_MEANS_SQL, None),
     (stq.records_land, ref.RECORDS_LAND_SQL, None),
     (stq.per_sensor_alerts_stream, ref.PER_SENSOR_ALERTS_STREAM_SQL, None),
