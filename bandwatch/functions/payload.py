@@ -31,6 +31,12 @@ SCHEMA_FIELD_NAMES = ("sensor_id", "timestamp", "temperature", "humidity")
 # the timestamp field was not written as a JSON string.
 _QUOTED_TIMESTAMP = r'"timestamp"\s*:\s*"'
 
+# The raw token after "sensor_id": a number as written, or the start of a literal, object or array.
+_SENSOR_ID_TOKEN = r'"sensor_id"\s*:\s*(-?[0-9][0-9.eE+-]*|true|false|\{|\[)'
+
+# Text the JSON reader produces for a non-string sensor_id token (it writes such tokens back out as JSON).
+_MAYBE_NOT_STRING = r"^(-?[0-9]|true$|false$|\{|\[)"
+
 # Bare non-finite numbers that strict JSON readers reject; replaced by a plain
 # number only where the object's keys, not its values, are wanted.
 _NON_FINITE_VALUE = r"(:\s*)[-+]?(NaN|Infinity)"
@@ -56,8 +62,16 @@ def parse_payload(text: Column | str) -> Column:
     non_finite = F.isnan(ts) | (F.abs(ts) == F.lit(float("inf")))
     # Only the rare non-finite values pay for the regular expression.
     ts_checked = F.when(non_finite & t.rlike(_QUOTED_TIMESTAMP), F.lit(None).cast("double")).otherwise(ts)
+    # A sensor id is a JSON string as is, or a JSON number's text as written; literals, objects and
+    # arrays give null. Only ids that may stem from a non-string token look at the raw text.
+    sid = parsed.getField("sensor_id")
+    token = F.regexp_extract(t, _SENSOR_ID_TOKEN, 1)
+    sid_checked = F.when(
+        sid.rlike(_MAYBE_NOT_STRING) & (token != F.lit("")),
+        F.when(token.rlike(r"^-?[0-9]"), token),
+    ).otherwise(sid)
     return F.struct(
-        parsed.getField("sensor_id").alias("sensor_id"),
+        sid_checked.alias("sensor_id"),
         ts_checked.alias("timestamp"),
         parsed.getField("temperature").alias("temperature"),
         parsed.getField("humidity").alias("humidity"),

@@ -129,14 +129,13 @@ def pair_with_rules(means: DataFrame, rules: DataFrame, max_broadcast_rules: int
     """Every window with every rule row, untested, rule cells unchanged.
 
     This product is the operator's meaning (windows x rule rows), so its output
-    grows with the rule file by design. The rule table is checked to be small and
-    broadcast, so the window side is never shuffled.
+    grows with the rule file by design. A rule table of checked small size is
+    broadcast, so the window side is never shuffled; a larger one is paired
+    without broadcasting, which is slower but gives the same rows.
     """
     r = rules.select(*RULE_COLUMNS)
-    n = r.count()
-    if n > max_broadcast_rules:
-        raise ValueError(f"{n} rule rows: pairing every window with every rule needs a rule file of at most {max_broadcast_rules} rows")
-    return means.select("start", "end", "t_avg", "h_avg").crossJoin(F.broadcast(r))
+    side = F.broadcast(r) if r.count() <= max_broadcast_rules else r
+    return means.select("start", "end", "t_avg", "h_avg").crossJoin(side)
 
 
 def complete_pairs(pairs: DataFrame) -> DataFrame:

@@ -100,7 +100,8 @@ def forecast_examples(means: DataFrame, bands: DataFrame, slide_seconds: int = 3
 
     Neighbouring windows are found by equi-joins on the shifted window start, and
     each window's metrics are unpivoted and joined to the bands on the metric, so
-    no step pairs everything with everything.
+    no step pairs everything with everything. Pass bands through
+    ``bands.bands_for_join`` to broadcast them once their size is checked.
     """
     step = slide_seconds * MICROS_PER_SECOND
     m = means.where(F.col("t_avg").isNotNull() & F.col("h_avg").isNotNull()).select(
@@ -117,7 +118,7 @@ def forecast_examples(means: DataFrame, bands: DataFrame, slide_seconds: int = 3
         F.struct(F.lit("humidity").alias("metric"), F.col("h_avg").alias("now"), F.col("h1").alias("p1"), F.col("h2").alias("p2"), F.col("h_next").alias("next")),
     )
     long = series.select("s", "start", F.explode(per_metric).alias("x")).select("s", "start", "x.*")
-    rows = long.join(F.broadcast(bands.select("code", "message", "metric", "lo", "hi")), "metric")
+    rows = long.join(bands.select("code", "message", "metric", "lo", "hi"), "metric")
     now = F.col("now")
     p1 = F.coalesce(F.col("p1"), now)
     p2 = F.coalesce(F.col("p2"), F.col("p1"), now)

@@ -2,10 +2,11 @@
 
 One sensor may send a large share of all readings, so nothing here sorts or
 windows a whole sensor's history in one task. Order-dependent steps work on
-time chunks of one sensor (an hour by default): a chunk borrows the few rows that
-precede it from earlier chunks (``carry_preceding``), or chunk-level summaries are
-stitched together afterwards (``activity_spans``). Either way a task holds at most
-one sensor-hour of readings plus small summaries.
+time chunks of one sensor (``time_chunks``: an hour, cut finer where a
+sensor-hour is hot): a chunk borrows the few rows that precede it from earlier
+chunks (``carry_preceding``), or runs found inside chunks are stitched at chunk
+edges afterwards (``activity_spans``). Either way a task holds one chunk of
+readings plus small summaries.
 """
 
 from __future__ import annotations
@@ -18,8 +19,38 @@ from bandwatch.functions.timeparts import MICROS_PER_HOUR, MICROS_PER_SECOND, fl
 ORDER = ["event_time", "partition", "offset"]
 
 
-def _chunk(time_col: str, chunk_micros: int) -> Column:
-    return floor_div(F.unix_micros(time_col), chunk_micros)
+# A (sensor, hour) with more readings than this is cut into finer time slices.
+MAX_CHUNK_ROWS = 2_000_000
+# At most 2^20 slices per hour (about 3.4 ms each).
+MAX_SLICE_BITS = 20
+
+
+def time_chunks(
+    df: DataFrame, key: str = "sensor_id", time_col: str = "event_time", base_micros: int = MICROS_PER_HOUR, max_rows: int = MAX_CHUNK_ROWS
+) -> DataFrame:
+    """Add ``_chunk``, an id that grows with time within each key.
+
+    One chunk per key and base period (an hour) as a rule. A (key, period) with
+    more than ``max_rows`` rows is cut into 2^b equal time slices, b chosen from
+    its row count, so a sensor sending a large share of all readings is spread
+    over many tasks. Hot pairs are found by an aggregate combined map-side; there
+    can be at most (rows / max_rows) of them, a bound that holds at any data size,
+    so their list is broadcast.
+    """
+    us = F.unix_micros(time_col)
+    with_base = df.withColumn("_base", floor_div(us, base_micros))
+    bits = F.least(F.ceil(F.log2(F.col("_n") / F.lit(max_rows))), F.lit(MAX_SLICE_BITS)).cast("int")
+    hot = (
+        with_base.groupBy(key, "_base")
+        .agg(F.count(F.lit(1)).alias("_n"))
+        .where(F.col("_n") > max_rows)
+        .select(key, "_base", bits.alias("_bits"))
+    )
+    j = with_base.join(F.broadcast(hot), [key, "_base"], "left")
+    within = us - F.col("_base") * F.lit(base_micros)
+    piece = floor_div(within * F.pow(F.lit(2), F.col("_bits")).cast("long"), base_micros)
+    chunk = F.col("_base") * F.lit(1 << MAX_SLICE_BITS) + F.coalesce(piece, F.lit(0).cast("long"))
+    return j.withColumn("_chunk", chunk).drop("_base", "_bits")
 
 
 def carry_preceding(df: DataFrame, key: str, order: list[str], k: int, chunk_col: str = "_chunk") -> DataFrame:
@@ -41,13 +72,13 @@ def carry_preceding(df: DataFrame, key: str, order: list[str], k: int, chunk_col
     return df.withColumn("_carried", F.lit(False)).unionByName(carried.withColumn("_carried", F.lit(True)))
 
 
-def moving_average(readings: DataFrame, n: int = 10, chunk_micros: int = MICROS_PER_HOUR) -> DataFrame:
+def moving_average(readings: DataFrame, n: int = 10, chunk_micros: int = MICROS_PER_HOUR, max_chunk_rows: int = MAX_CHUNK_ROWS) -> DataFrame:
     """Each reading with the mean of the non-null temperatures among it and the n-1 readings
     before it of the same sensor (t_ma10), and the number of readings in that frame (n10)."""
     src = readings.where(F.col("sensor_id").isNotNull() & F.col("event_time").isNotNull()).select(
-        "partition", "offset", "sensor_id", "event_time", "temperature", _chunk("event_time", chunk_micros).alias("_chunk")
+        "partition", "offset", "sensor_id", "event_time", "temperature"
     )
-    rows = carry_preceding(src, "sensor_id", ORDER, n - 1)
+    rows = carry_preceding(time_chunks(src, base_micros=chunk_micros, max_rows=max_chunk_rows), "sensor_id", ORDER, n - 1)
     frame = Window.partitionBy("sensor_id", "_chunk").orderBy(*ORDER).rowsBetween(-(n - 1), 0)
     return rows.select(
         "partition",
@@ -62,14 +93,18 @@ def moving_average(readings: DataFrame, n: int = 10, chunk_micros: int = MICROS_
 
 
 def rapid_changes(
-    readings: DataFrame, min_jump: int = 8, within_seconds: int = 120, chunk_micros: int = MICROS_PER_HOUR
+    readings: DataFrame,
+    min_jump: int = 8,
+    within_seconds: int = 120,
+    chunk_micros: int = MICROS_PER_HOUR,
+    max_chunk_rows: int = MAX_CHUNK_ROWS,
 ) -> DataFrame:
     """Readings whose temperature moved by ``min_jump`` or more since the sensor's previous
     reading, when that reading came at most ``within_seconds`` earlier."""
     src = readings.where(
         F.col("sensor_id").isNotNull() & F.col("event_time").isNotNull() & F.col("temperature").isNotNull()
-    ).select("partition", "offset", "sensor_id", "event_time", "temperature", _chunk("event_time", chunk_micros).alias("_chunk"))
-    rows = carry_preceding(src, "sensor_id", ORDER, 1)
+    ).select("partition", "offset", "sensor_id", "event_time", "temperature")
+    rows = carry_preceding(time_chunks(src, base_micros=chunk_micros, max_rows=max_chunk_rows), "sensor_id", ORDER, 1)
     w = Window.partitionBy("sensor_id", "_chunk").orderBy(*ORDER)
     prev = rows.select(
         "*",
@@ -90,16 +125,21 @@ def rapid_changes(
     )
 
 
-def activity_spans(readings: DataFrame, max_join_micros: int, chunk_micros: int = MICROS_PER_HOUR) -> DataFrame:
+def activity_spans(
+    readings: DataFrame, max_join_micros: int, chunk_micros: int = MICROS_PER_HOUR, max_chunk_rows: int = MAX_CHUNK_ROWS
+) -> DataFrame:
     """Maximal runs of a sensor's readings in which each next reading comes at most
     ``max_join_micros`` after the previous one: sensor_id, first_us, last_us, readings.
 
-    Runs are found inside each chunk first, then adjacent chunk runs closer than
-    the limit are stitched, so only one row per run crosses the second shuffle.
+    Runs are found inside each chunk first. Only the first and the last run of a
+    chunk can continue into a neighbouring chunk, so only those (at most two per
+    chunk) are ordered per sensor and stitched; runs inside a chunk are final.
     """
-    src = readings.where(F.col("sensor_id").isNotNull() & F.col("event_time").isNotNull()).select(
-        "sensor_id", F.unix_micros("event_time").alias("us"), _chunk("event_time", chunk_micros).alias("_chunk")
-    )
+    src = time_chunks(
+        readings.where(F.col("sensor_id").isNotNull() & F.col("event_time").isNotNull()).select("sensor_id", "event_time"),
+        base_micros=chunk_micros,
+        max_rows=max_chunk_rows,
+    ).select("sensor_id", F.unix_micros("event_time").alias("us"), "_chunk")
     w = Window.partitionBy("sensor_id", "_chunk").orderBy("us")
     local = src.select(
         "*", F.when(F.col("us") - F.lag("us").over(w) <= max_join_micros, 0).otherwise(1).alias("_new")
@@ -107,19 +147,26 @@ def activity_spans(readings: DataFrame, max_join_micros: int, chunk_micros: int
     runs = local.groupBy("sensor_id", "_chunk", "_run").agg(
         F.min("us").alias("first_us"), F.max("us").alias("last_us"), F.count(F.lit(1)).alias("readings")
     )
+    in_chunk = Window.partitionBy("sensor_id", "_chunk")
+    runs = runs.select("*", ((F.col("_run") == F.min("_run").over(in_chunk)) | (F.col("_run") == F.max("_run").over(in_chunk))).alias("_edge"))
+    cols = ["sensor_id", "first_us", "last_us", "readings"]
+    inner = runs.where(~F.col("_edge")).select(*cols)
     w2 = Window.partitionBy("sensor_id").orderBy("first_us")
-    stitched = runs.select(
-        "*", F.when(F.col("first_us") - F.lag("last_us").over(w2) <= max_join_micros, 0).otherwise(1).alias("_new")
-    ).select("*", F.sum("_new").over(w2.rowsBetween(Window.unboundedPreceding, 0)).alias("_span"))
-    return stitched.groupBy("sensor_id", "_span").agg(
-        F.min("first_us").alias("first_us"), F.max("last_us").alias("last_us"), F.sum("readings").alias("readings")
-    ).drop("_span")
+    stitched = (
+        runs.where(F.col("_edge"))
+        .select("*", F.when(F.col("first_us") - F.lag("last_us").over(w2) <= max_join_micros, 0).otherwise(1).alias("_new"))
+        .select("*", F.sum("_new").over(w2.rowsBetween(Window.unboundedPreceding, 0)).alias("_span"))
+        .groupBy("sensor_id", "_span")
+        .agg(F.min("first_us").alias("first_us"), F.max("last_us").alias("last_us"), F.sum("readings").alias("readings"))
+        .select(*cols)
+    )
+    return inner.unionByName(stitched)
 
 
-def sessions(readings: DataFrame, gap_seconds: int = 300) -> DataFrame:
+def sessions(readings: DataFrame, gap_seconds: int = 300, max_chunk_rows: int = MAX_CHUNK_ROWS) -> DataFrame:
     """Activity sessions ending after ``gap_seconds`` of silence: a gap of that length or more
     starts a new session. session_end is the last reading plus the gap."""
-    spans = activity_spans(readings, gap_seconds * MICROS_PER_SECOND - 1)
+    spans = activity_spans(readings, gap_seconds * MICROS_PER_SECOND - 1, max_chunk_rows=max_chunk_rows)
     return spans.select(
         "sensor_id",
         F.timestamp_micros("first_us").alias("session_start"),
@@ -128,16 +175,24 @@ def sessions(readings: DataFrame, gap_seconds: int = 300) -> DataFrame:
     )
 
 
-def silent_gaps(readings: DataFrame, min_gap_seconds: int = 600) -> DataFrame:
-    """Pairs of consecutive distinct reading times of a sensor more than ``min_gap_seconds`` apart."""
-    spans = activity_spans(readings, min_gap_seconds * MICROS_PER_SECOND)
-    w = Window.partitionBy("sensor_id").orderBy("first_us")
-    gaps = spans.select("sensor_id", F.lag("last_us").over(w).alias("prev_last"), "first_us").where(F.col("prev_last").isNotNull())
-    return gaps.select(
+def silent_gaps(
+    readings: DataFrame, min_gap_seconds: int = 600, chunk_micros: int = MICROS_PER_HOUR, max_chunk_rows: int = MAX_CHUNK_ROWS
+) -> DataFrame:
+    """Pairs of consecutive distinct reading times of a sensor more than ``min_gap_seconds`` apart.
+
+    Each distinct time is compared with the one before it; a chunk borrows the
+    last time of the chunk before, so no task orders a whole sensor's history.
+    """
+    times = readings.where(F.col("sensor_id").isNotNull() & F.col("event_time").isNotNull()).select("sensor_id", "event_time").distinct()
+    rows = carry_preceding(time_chunks(times, base_micros=chunk_micros, max_rows=max_chunk_rows), "sensor_id", ["event_time"], 1)
+    w = Window.partitionBy("sensor_id", "_chunk").orderBy("event_time")
+    pairs = rows.select("*", F.lag("event_time").over(w).alias("gap_start")).where(~F.col("_carried") & F.col("gap_start").isNotNull())
+    gap_us = F.unix_micros("event_time") - F.unix_micros("gap_start")
+    return pairs.where(gap_us > F.lit(min_gap_seconds * MICROS_PER_SECOND)).select(
         "sensor_id",
-        F.timestamp_micros("prev_last").alias("gap_start"),
-        F.timestamp_micros("first_us").alias("gap_end"),
-        ((F.col("first_us") - F.col("prev_last")).cast("double") / F.lit(float(MICROS_PER_SECOND))).alias("gap_seconds"),
+        "gap_start",
+        F.col("event_time").alias("gap_end"),
+        (gap_us.cast("double") / F.lit(float(MICROS_PER_SECOND))).alias("gap_seconds"),
     )
 
 

@@ -134,8 +134,8 @@ def readings_publish(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = new_run_dir(spark, "readings_topic")
     R.encode_readings(publishable).write.parquet(out)
     records = spark.read.parquet(out)
-    return records.select(parse_payload(bytes_to_text("value")).alias("p"), "key", "value").select(
-        "p.sensor_id", "p.timestamp", "p.temperature", "p.humidity", "key", "value"
+    return records.select("key", "value", parse_payload(bytes_to_text("value")).alias("p")).select(
+        "key", "value", "p.sensor_id", "p.timestamp", "p.temperature", "p.humidity"
     )
 
 

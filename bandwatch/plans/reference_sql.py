@@ -16,6 +16,7 @@ _PARSED_FIELDS = """
         WHEN 'VARCHAR' THEN json_extract_string(j, '$.sensor_id')
         WHEN 'BIGINT' THEN json_extract(j, '$.sensor_id')::VARCHAR
         WHEN 'UBIGINT' THEN json_extract(j, '$.sensor_id')::VARCHAR
+        WHEN 'DOUBLE' THEN json_extract(j, '$.sensor_id')::VARCHAR
     END AS sensor_id,
     CASE WHEN json_type(j, '$.timestamp') IN ('BIGINT', 'UBIGINT', 'DOUBLE')
         THEN json_extract(j, '$.timestamp')::DOUBLE END AS ts_seconds,

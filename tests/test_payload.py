@@ -22,6 +22,11 @@ CASES = [
     ('{"sensor_id": null, "timestamp": null, "temperature": null, "humidity": null}', (None, None, None, None)),
     ('{"humidity": 50, "temperature": 20, "timestamp": 2.0, "sensor_id": " Küche "}', (" Küche ", 2.0, 20, 50)),
     ('  {"sensor_id": "a", "timestamp": 3.0, "temperature": -127, "humidity": 255}\r', ("a", 3.0, -127, 255)),
+    ('{"sensor_id": 7.50, "timestamp": 1, "temperature": 20, "humidity": 50}', ("7.50", 1.0, 20, 50)),
+    ('{"sensor_id": true, "timestamp": 1, "temperature": 20, "humidity": 50}', (None, 1.0, 20, 50)),
+    ('{"sensor_id": {"room": "a"}, "timestamp": 1, "temperature": 20, "humidity": 50}', (None, 1.0, 20, 50)),
+    ('{"sensor_id": "true", "timestamp": 1, "temperature": 20, "humidity": 50}', ("true", 1.0, 20, 50)),
+    ('{"sensor_id": "123", "timestamp": 1, "temperature": 20, "humidity": 50}', ("123", 1.0, 20, 50)),
     ("{}", (None, None, None, None)),
     ("not json", (None, None, None, None)),
     ('{"sensor_id": "a", "timest', (None, None, None, None)),
