@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from bandwatch.functions.timeparts import MICROS_PER_HOUR, MICROS_PER_SECOND, floor_div, utc_date, utc_hour
+from bandwatch.session import materialize
 
 ORDER = ["event_time", "partition", "offset"]
 
@@ -53,6 +54,17 @@ def time_chunks(
     return j.withColumn("_chunk", chunk).drop("_base", "_bits")
 
 
+def chunked_once(df: DataFrame, chunk_micros: int, max_rows: int) -> DataFrame:
+    """``time_chunks`` of a narrow projection whose rows are computed once.
+
+    The ordered jobs pass over their rows several times (hot-hour counts, edge
+    tables, carries, windows). Writing the few parsed columns once as a table in
+    the shared checkpoint folder lets every pass read them back instead of
+    parsing kilobytes of payload JSON again.
+    """
+    return time_chunks(materialize(df, "ordered_readings"), base_micros=chunk_micros, max_rows=max_rows)
+
+
 def carry_preceding(df: DataFrame, key: str, order: list[str], k: int, chunk_col: str = "_chunk") -> DataFrame:
     """Add to every (key, chunk) the ``k`` rows that precede it in ``order``, flagged ``_carried``.
 
@@ -78,7 +90,7 @@ def moving_average(readings: DataFrame, n: int = 10, chunk_micros: int = MICROS_
     src = readings.where(F.col("sensor_id").isNotNull() & F.col("event_time").isNotNull()).select(
         "partition", "offset", "sensor_id", "event_time", "temperature"
     )
-    rows = carry_preceding(time_chunks(src, base_micros=chunk_micros, max_rows=max_chunk_rows), "sensor_id", ORDER, n - 1)
+    rows = carry_preceding(chunked_once(src, chunk_micros, max_chunk_rows), "sensor_id", ORDER, n - 1)
     frame = Window.partitionBy("sensor_id", "_chunk").orderBy(*ORDER).rowsBetween(-(n - 1), 0)
     return rows.select(
         "partition",
@@ -104,7 +116,7 @@ def rapid_changes(
     src = readings.where(
         F.col("sensor_id").isNotNull() & F.col("event_time").isNotNull() & F.col("temperature").isNotNull()
     ).select("partition", "offset", "sensor_id", "event_time", "temperature")
-    rows = carry_preceding(time_chunks(src, base_micros=chunk_micros, max_rows=max_chunk_rows), "sensor_id", ORDER, 1)
+    rows = carry_preceding(chunked_once(src, chunk_micros, max_chunk_rows), "sensor_id", ORDER, 1)
     w = Window.partitionBy("sensor_id", "_chunk").orderBy(*ORDER)
     prev = rows.select(
         "*",
@@ -135,10 +147,10 @@ def activity_spans(
     chunk can continue into a neighbouring chunk, so only those (at most two per
     chunk) are ordered per sensor and stitched; runs inside a chunk are final.
     """
-    src = time_chunks(
+    src = chunked_once(
         readings.where(F.col("sensor_id").isNotNull() & F.col("event_time").isNotNull()).select("sensor_id", "event_time"),
-        base_micros=chunk_micros,
-        max_rows=max_chunk_rows,
+        chunk_micros,
+        max_chunk_rows,
     ).select("sensor_id", F.unix_micros("event_time").alias("us"), "_chunk")
     w = Window.partitionBy("sensor_id", "_chunk").orderBy("us")
     local = src.select(
@@ -184,7 +196,7 @@ def silent_gaps(
     last time of the chunk before, so no task orders a whole sensor's history.
     """
     times = readings.where(F.col("sensor_id").isNotNull() & F.col("event_time").isNotNull()).select("sensor_id", "event_time").distinct()
-    rows = carry_preceding(time_chunks(times, base_micros=chunk_micros, max_rows=max_chunk_rows), "sensor_id", ["event_time"], 1)
+    rows = carry_preceding(chunked_once(times, chunk_micros, max_chunk_rows), "sensor_id", ["event_time"], 1)
     w = Window.partitionBy("sensor_id", "_chunk").orderBy("event_time")
     pairs = rows.select("*", F.lag("event_time").over(w).alias("gap_start")).where(~F.col("_carried") & F.col("gap_start").isNotNull())
     gap_us = F.unix_micros("event_time") - F.unix_micros("gap_start")

@@ -11,7 +11,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -37,3 +37,14 @@ def new_run_dir(spark: SparkSession, name: str) -> str:
 def ensure_utc(spark: SparkSession) -> None:
     """Streams of event time are judged in UTC; displays and JSON use the session zone."""
     spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
+def materialize(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` once as Parquet under the checkpoint folder and read it back.
+
+    Jobs that pass over the same derived rows several times use this to compute
+    them once; it also cuts the lineage a lost executor would otherwise recompute.
+    """
+    path = new_run_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
