@@ -87,3 +87,24 @@ def test_alert_json_round_trip(spark):
     assert doc["code"] == "104" and doc["message"] == 'Too "hot" – 35 °C' and doc["timestamp"] == "2025-07-01T00:00:00.000Z"
     back = spark.createDataFrame([(value,)], "value STRING").select(parse_alert_value("value").alias("a")).select("a.*").first()
     assert tuple(back) == row[0]
+
+
+def test_retries_dropped_across_batches(spark, scratch):
+    from conftest import data_dir
+
+    from bandwatch.streaming.stateful import drop_retries
+
+    records = T.read_records(spark, data_dir("sf0.01"))
+    for k in range(4):
+        records.where(F.pmod(F.col("offset"), F.lit(4)) == k).write.parquet(os.path.join(scratch, "in", str(k)))
+    stream = T.read_records_folder_stream(
+        spark, os.path.join(scratch, "in"), records.schema, recursiveFileLookup="true", maxFilesPerTrigger="1"
+    )
+    stq._each_batch(stream, drop_retries(os.path.join(scratch, "out"), os.path.join(scratch, "seen")), os.path.join(scratch, "cp"))
+    kept = spark.read.schema(records.schema).parquet(os.path.join(scratch, "out")).select(*records.columns)
+    keyed = kept.where(F.col("key").isNotNull() & F.col("value").isNotNull())
+    assert keyed.groupBy("key", "value").count().where("count > 1").count() == 0
+    groups = records.where(F.col("key").isNotNull() & F.col("value").isNotNull()).select("key", "value").distinct().count()
+    assert keyed.count() == groups
+    assert kept.count() - keyed.count() == records.where(F.col("key").isNull() | F.col("value").isNull()).count()
+    assert kept.exceptAll(records).count() == 0
