@@ -53,11 +53,6 @@ def with_alert_json(stamped: DataFrame) -> DataFrame:
     return stamped.withColumn("value", alert_value())
 
 
-def alert_records(stamped: DataFrame) -> DataFrame:
-    """Unkeyed topic records: a single ``value`` column of alert JSON."""
-    return stamped.select(alert_value().alias("value"))
-
-
 def alert_pipeline(
     records: DataFrame, rules: DataFrame, settings: AlertSettings = DEFAULT_SETTINGS, clock: dt.datetime | None = None
 ) -> DataFrame:

@@ -15,7 +15,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bandwatch.functions.timeparts import utc_date
-from bandwatch.settings import RECORD_COLUMNS
 
 
 def _position():
@@ -100,36 +99,3 @@ def readings_without_repeats(readings: DataFrame) -> DataFrame:
     cols = ["sensor_id", "event_time", "temperature", "humidity"]
     unknown = readings.where(F.col("sensor_id").isNull() & F.col("event_time").isNotNull()).select(*cols)
     return dedup_readings(readings).select(*cols).unionByName(unknown)
-
-
-def drop_record_retries(records: DataFrame, state_delay: str = "10 minutes") -> DataFrame:
-    """Keep one record per (non-null key, value): the one at the smallest position.
-
-    Retries repeat the key, the value and the record time, so grouping by those
-    three (and by position for null keys, which are all kept) finds them. On a
-    stream the record time carries a watermark, which bounds the state of seen
-    records; a group is emitted once the watermark passes its record time.
-    """
-    null_key = F.col("key").isNull()
-    keys = [
-        "key",
-        "value",
-        F.when(null_key, F.col("partition")).alias("nk_partition"),
-        F.when(null_key, F.col("offset")).alias("nk_offset"),
-    ]
-    if records.isStreaming:
-        # Streaming aggregates emit in append mode only when the event-time column is a key.
-        src = records.withWatermark("timestamp", state_delay)
-        keys.append("timestamp")
-    else:
-        src = records
-    grouped = src.groupBy(*keys).agg(F.min(F.struct("partition", "offset", "topic", "timestamp", "timestampType")).alias("first"))
-    return grouped.select(
-        "key",
-        "value",
-        F.col("first.topic").alias("topic"),
-        F.col("first.partition").alias("partition"),
-        F.col("first.offset").alias("offset"),
-        F.col("first.timestamp").alias("timestamp"),
-        F.col("first.timestampType").alias("timestampType"),
-    ).select(*RECORD_COLUMNS)

@@ -34,11 +34,6 @@ def new_run_dir(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/bandwatch/{name}-{uuid.uuid4().hex}"
 
 
-def ensure_utc(spark: SparkSession) -> None:
-    """Streams of event time are judged in UTC; displays and JSON use the session zone."""
-    spark.conf.set("spark.sql.session.timeZone", "UTC")
-
-
 def materialize(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` once as Parquet under the checkpoint folder and read it back.
 

@@ -89,8 +89,3 @@ def run_until_idle(query: StreamingQuery, timeout_seconds: float = 120.0, poll_s
     if query.exception() is not None:
         raise query.exception()
     return query
-
-
-def batch_sizes(query: StreamingQuery) -> list[int]:
-    """Input rows of each micro-batch the query ran, in order."""
-    return [p["numInputRows"] for p in sorted(query.recentProgress, key=lambda p: p["batchId"])]
