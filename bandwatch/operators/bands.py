@@ -206,6 +206,6 @@ def band_sweep(means: DataFrame, ranges: Mapping[str, tuple[int, int]] | None =
         F.col("b").cast("int").alias("b"),
         F.col("at_most").cast("long").alias("at_most"),
         F.col("at_least").cast("long").alias("at_least"),
-        (F.col("at_most") / F.col("n")).alias("share_at_most"),
-        (F.col("at_least") / F.col("n")).alias("share_at_least"),
+        F.try_divide(F.col("at_most"), F.col("n")).alias("share_at_most"),
+        F.try_divide(F.col("at_least"), F.col("n")).alias("share_at_least"),
     )

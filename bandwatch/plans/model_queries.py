@@ -29,9 +29,20 @@ def sensor_anomaly_model(spark: SparkSession, tables_dir: str, train_fraction: f
     return M.score_readings(later, M.hourly_baseline(earlier))
 
 
+CLUSTER_SCHEMA = "sensor_id STRING, cluster INT, readings BIGINT, t_mean DOUBLE, h_mean DOUBLE"
+FORECAST_SCHEMA = "start TIMESTAMP, code STRING, message STRING, probability DOUBLE, predicted BOOLEAN, actual BOOLEAN"
+
+
 def sensor_profile_clusters(spark: SparkSession, tables_dir: str, k: int = 4) -> DataFrame:
-    """Sensors grouped by their daily temperature and humidity profile (k-means on 48 hourly means)."""
-    return M.cluster_profiles(M.sensor_profiles(_timed_readings(spark, tables_dir)), k=k)
+    """Sensors grouped by their daily temperature and humidity profile (k-means on 48 hourly means).
+
+    With fewer sensors than ``k`` each sensor is its own group; with none the result is empty.
+    """
+    profiles = M.sensor_profiles(_timed_readings(spark, tables_dir)).persist()
+    n = profiles.count()
+    if n == 0:
+        return spark.createDataFrame([], CLUSTER_SCHEMA)
+    return M.cluster_profiles(profiles, k=min(k, n))
 
 
 def alert_forecast(spark: SparkSession, tables_dir: str, train_fraction: float = 0.7) -> DataFrame:
@@ -46,7 +57,11 @@ def alert_forecast(spark: SparkSession, tables_dir: str, train_fraction: float =
     bands = bands_for_join(rule_bands(T.read_rules(spark, tables_dir)))
     examples = M.forecast_examples(means, bands).persist()
     cut = examples.agg(F.percentile_approx("s", train_fraction, 10_000)).first()[0]
-    model = M.fit_forecast(examples.where(F.col("s") < F.lit(cut)))
+    train = examples.where(F.col("s") < F.lit(cut))
+    if cut is None or train.select("label").distinct().count() < 2:
+        # Nothing to learn from: no earlier windows, or rules that always or never fired.
+        return spark.createDataFrame([], FORECAST_SCHEMA)
+    model = M.fit_forecast(train)
     scored = model.transform(examples.where(F.col("s") >= F.lit(cut)))
     return scored.select(
         "start",

@@ -21,7 +21,7 @@ from bandwatch.operators import readings as R
 from bandwatch.operators import sensors as S
 from bandwatch.operators import windows as W
 from bandwatch.plans import upsert_queries as UQ
-from bandwatch.session import new_run_dir
+from bandwatch.session import new_run_dir, read_written
 from bandwatch.sources import tables as T
 from bandwatch.sources.rules_csv import preview_rules
 from bandwatch.operators.bands import bands_for_join, rule_bands
@@ -35,7 +35,7 @@ def _stream(spark: SparkSession, tables_dir: str, **options: str) -> DataFrame:
 
 def _read_back(spark: SparkSession, path: str, like: DataFrame) -> DataFrame:
     """A sink folder read as a table with the schema of the stream that filled it."""
-    return spark.read.schema(like.schema).parquet(path).select(*like.columns)
+    return read_written(spark, path, like.schema).select(*like.columns)
 
 
 def sensor_alerts_drain(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -63,7 +63,7 @@ def sensor_alerts_drain(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def published_alerts(spark: SparkSession, topic_folder: str) -> DataFrame:
     """Alert records read back from a topic folder and parsed: the alert columns plus value."""
-    records = spark.read.schema("value STRING").parquet(topic_folder)
+    records = read_written(spark, topic_folder, "value STRING")
     return records.select(parse_alert_value("value").alias("a"), "value").select("a.*", "value")
 
 
@@ -98,7 +98,7 @@ def land_records(records: DataFrame, path: str, checkpoint: str) -> None:
 
 def read_landed(spark: SparkSession, path: str, records_schema: StructType) -> DataFrame:
     schema = StructType(records_schema.fields + [StructField("event_date", DateType())])
-    return spark.read.schema(schema).parquet(path)
+    return read_written(spark, path, schema)
 
 
 def records_land(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -180,7 +180,7 @@ def drain_alerts(records: DataFrame, rules: DataFrame, out: str, checkpoint: str
 
 def read_alert_batches(spark: SparkSession, out: str) -> DataFrame:
     schema = "start TIMESTAMP, `end` TIMESTAMP, t_avg DOUBLE, h_avg DOUBLE, code STRING, message STRING, run INT"
-    return spark.read.schema(schema).parquet(out).select("start", "end", "t_avg", "h_avg", "code", "message", "run")
+    return read_written(spark, out, schema).select("start", "end", "t_avg", "h_avg", "code", "message", "run")
 
 
 def drain_window_means(records: DataFrame, out: str, checkpoint: str):
@@ -224,7 +224,7 @@ def records_dedup_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     run = new_run_dir(spark, "records_dedup_stream")
     records = _stream(spark, tables_dir)
     _each_batch(records, drop_retries(f"{run}/records", f"{run}/seen"), f"{run}/checkpoint")
-    return spark.read.schema(records.schema).parquet(f"{run}/records").select(*records.columns)
+    return read_written(spark, f"{run}/records", records.schema).select(*records.columns)
 
 
 def drain_late_quarantine(records: DataFrame, out: str, progress: str, checkpoint: str) -> DataFrame:
@@ -240,7 +240,7 @@ def drain_late_quarantine(records: DataFrame, out: str, progress: str, checkpoin
     schema = StructType(
         readings.schema.fields + [StructField("late_windows", IntegerType()), StructField("watermark", TimestampType())]
     )
-    return readings.sparkSession.read.schema(schema).parquet(out).select(*schema.fieldNames())
+    return read_written(readings.sparkSession, out, schema).select(*schema.fieldNames())
 
 
 def alert_episodes_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -254,6 +254,6 @@ def alert_episodes_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     bands = bands_for_join(rule_bands(T.read_rules(spark, tables_dir)))
     _each_batch(means, episodes(f"{run}/closed", f"{run}/open", bands), f"{run}/checkpoint", runs.WINDOW_STATE_PARTITIONS)
     cols = ["code", "message", "first_start", "last_end", "windows", "peak"]
-    closed = spark.read.schema(OPEN_EPISODE_SCHEMA).parquet(f"{run}/closed").select(*cols, F.lit("closed").alias("status"))
+    closed = read_written(spark, f"{run}/closed", OPEN_EPISODE_SCHEMA).select(*cols, F.lit("closed").alias("status"))
     still_open = episode_state(spark, f"{run}/open").where(F.col("code").isNotNull()).select(*cols, F.lit("open").alias("status"))
     return closed.unionByName(still_open)

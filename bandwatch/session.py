@@ -43,3 +43,16 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
     path = new_run_dir(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def read_written(spark: SparkSession, path: str, schema) -> DataFrame:
+    """A job's output folder as a table; empty, with ``schema``, when nothing was ever written there.
+
+    A stream writes its per-batch output only for batches that ran, so an empty
+    source leaves no folder behind.
+    """
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    if not p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(path)
