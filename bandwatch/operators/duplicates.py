@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bandwatch.functions.timeparts import utc_date
+from bandwatch.session import materialize
 
 
 def _position():
@@ -28,8 +29,12 @@ def classify_repeats(records: DataFrame) -> DataFrame:
     position. resend: not a retry, and another record with a different or null key
     has the same value and a smaller position.
     """
-    r = records.where(F.col("value").isNotNull()).select(
-        "partition", "offset", "key", "timestamp", F.sha2(F.col("value"), 256).alias("vh"), _position().alias("pos")
+    # Payloads are read and hashed once; the several passes below read this narrow table.
+    r = materialize(
+        records.where(F.col("value").isNotNull()).select(
+            "partition", "offset", "key", "timestamp", F.sha2(F.col("value"), 256).alias("vh"), _position().alias("pos")
+        ),
+        "record_digests",
     )
     # Earliest position of each (value, key); null keys form one group here and are handled apart below.
     per_key = r.groupBy("vh", "key").agg(F.min("pos").alias("first_pos"))
@@ -94,8 +99,20 @@ def readings_without_repeats(readings: DataFrame) -> DataFrame:
     """Readings for the alert job with repeated readings counted once.
 
     Distinct readings of known sensors, plus every timed reading whose sensor is
-    unknown (those cannot be told apart, so each is kept).
+    unknown (those cannot be told apart, so each is kept). One aggregate does
+    both: a reading without a sensor is grouped by its own position.
     """
-    cols = ["sensor_id", "event_time", "temperature", "humidity"]
-    unknown = readings.where(F.col("sensor_id").isNull() & F.col("event_time").isNotNull()).select(*cols)
-    return dedup_readings(readings).select(*cols).unionByName(unknown)
+    unknown = F.col("sensor_id").isNull()
+    return (
+        readings.where(F.col("event_time").isNotNull())
+        .groupBy(
+            "sensor_id",
+            "event_time",
+            "temperature",
+            "humidity",
+            F.when(unknown, F.col("partition")).alias("_p"),
+            F.when(unknown, F.col("offset")).alias("_o"),
+        )
+        .agg(F.count(F.lit(1)).alias("_copies"))
+        .select("sensor_id", "event_time", "temperature", "humidity")
+    )

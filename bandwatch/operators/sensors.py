@@ -280,7 +280,12 @@ def top_hot_daily(readings: DataFrame, top: int = 10, buckets: int = 256) -> Dat
 
 def temperature_outliers(readings: DataFrame, sigmas: float = 3.0) -> DataFrame:
     """Readings more than ``sigmas`` population standard deviations from their sensor's mean."""
-    src = readings.where(F.col("sensor_id").isNotNull() & F.col("event_time").isNotNull() & F.col("temperature").isNotNull())
+    src = materialize(
+        readings.where(F.col("sensor_id").isNotNull() & F.col("event_time").isNotNull() & F.col("temperature").isNotNull()).select(
+            "partition", "offset", "sensor_id", "event_time", "temperature"
+        ),
+        "outlier_readings",
+    )
     stats = src.groupBy("sensor_id").agg(F.avg("temperature").alias("mu"), F.stddev_pop("temperature").alias("sigma"))
     j = src.select("partition", "offset", "sensor_id", "event_time", "temperature").join(stats, "sensor_id")
     return j.where((F.col("sigma") > 0) & (F.abs(F.col("temperature") - F.col("mu")) > sigmas * F.col("sigma"))).select(

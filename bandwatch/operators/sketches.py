@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from bandwatch.functions.timeparts import utc_hour
+from bandwatch.session import materialize
 
 
 def distinct_sensors_hourly(readings: DataFrame, relative_sd: float = 0.01) -> DataFrame:
@@ -39,7 +40,10 @@ def heavy_hitters(readings: DataFrame, min_share: float = 0.01) -> DataFrame:
     row per sensor it saw; the counts are exact, which is within any error a
     sketch would be allowed. The total is a scalar subquery over the small per-sensor table.
     """
-    per = readings.where(F.col("sensor_id").isNotNull()).groupBy("sensor_id").agg(F.count(F.lit(1)).alias("est_readings"))
+    per = materialize(
+        readings.where(F.col("sensor_id").isNotNull()).groupBy("sensor_id").agg(F.count(F.lit(1)).alias("est_readings")),
+        "sensor_counts",
+    )
     total = per.agg(F.sum("est_readings")).scalar()
     return per.where(F.col("est_readings") >= total * F.lit(min_share))
 
@@ -54,8 +58,11 @@ def stratified_sample(readings: DataFrame, fraction_per_mille: int = 10, seed: i
     counts of the lower buckets (a small table) are added.
     """
     cols = ["partition", "offset", "sensor_id", "event_time", "temperature", "humidity"]
-    src = readings.where(F.col("sensor_id").isNotNull() & F.col("event_time").isNotNull()).select(
-        *cols, F.xxhash64(F.lit(seed), "partition", "offset").alias("_h")
+    src = materialize(
+        readings.where(F.col("sensor_id").isNotNull() & F.col("event_time").isNotNull()).select(
+            *cols, F.xxhash64(F.lit(seed), "partition", "offset").alias("_h")
+        ),
+        "sample_candidates",
     )
     src = src.withColumn("_b", F.shiftright("_h", 64 - buckets_bits))
     counts = src.groupBy("sensor_id", "_b").agg(F.count(F.lit(1)).alias("_c"))

@@ -10,6 +10,7 @@ from bandwatch.operators import models as M
 from bandwatch.operators import readings as R
 from bandwatch.operators import windows as W
 from bandwatch.operators.bands import bands_for_join, rule_bands
+from bandwatch.session import materialize
 from bandwatch.sources import tables as T
 
 
@@ -22,7 +23,10 @@ def _timed_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
 def sensor_anomaly_model(spark: SparkSession, tables_dir: str, train_fraction: float = 0.7) -> DataFrame:
     """Learn each sensor's usual temperature and humidity per UTC hour of day from the earlier readings,
     and score the later ones by how far they stray (standard scores; is_anomaly above 4)."""
-    readings = _timed_readings(spark, tables_dir)
+    readings = materialize(
+        _timed_readings(spark, tables_dir).select("partition", "offset", "sensor_id", "event_time", "temperature", "humidity"),
+        "anomaly_readings",
+    )
     cut = M.time_cut(readings, train_fraction)
     earlier = readings.where(F.unix_micros("event_time") < F.lit(cut))
     later = readings.where(F.unix_micros("event_time") >= F.lit(cut))
