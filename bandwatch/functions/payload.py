@@ -105,3 +105,18 @@ def object_keys(text: Column | str) -> Column:
 def is_json_object(text: Column | str) -> Column:
     """True when the text holds one JSON object (possibly empty)."""
     return object_keys(text).isNotNull()
+
+
+# Optional device fields some payloads carry besides the reading: battery voltage and firmware version.
+DEVICE_SCHEMA = StructType(
+    [
+        StructField("battery", DoubleType(), True),
+        StructField("fw", StringType(), True),
+    ]
+)
+
+
+def parse_device_fields(text: Column | str) -> Column:
+    """The optional battery (a JSON number, as a double) and fw (text) of a payload; null when absent or mistyped."""
+    t = F.col(text) if isinstance(text, str) else text
+    return F.from_json(t, DEVICE_SCHEMA, {"mode": "PERMISSIVE"})

@@ -291,3 +291,36 @@ def temperature_outliers(readings: DataFrame, sigmas: float = 3.0) -> DataFrame:
     return j.where((F.col("sigma") > 0) & (F.abs(F.col("temperature") - F.col("mu")) > sigmas * F.col("sigma"))).select(
         "partition", "offset", "sensor_id", "event_time", "temperature", "mu", "sigma", ((F.col("temperature") - F.col("mu")) / F.col("sigma")).alias("z")
     )
+
+
+def battery_report(readings: DataFrame, low_volts: float = 2.8) -> DataFrame:
+    """Per sensor: readings, how many carried a battery voltage, the latest and lowest voltage, the latest
+    firmware and how many firmware versions were seen; low_battery flags a latest voltage under ``low_volts``.
+
+    Latest means greatest (event_time, partition, offset) among the readings carrying that field; each is a
+    ``max`` over an ordering struct, combined map-side.
+    """
+    order = [F.col("event_time"), F.col("partition"), F.col("offset")]
+    last_battery = F.max(F.when(F.col("battery").isNotNull(), F.struct(*order, F.col("battery").alias("v"))))
+    last_fw = F.max(F.when(F.col("fw").isNotNull(), F.struct(*order, F.col("fw").alias("v"))))
+    return (
+        readings.groupBy("sensor_id")
+        .agg(
+            F.count(F.lit(1)).alias("readings"),
+            F.count("battery").alias("battery_readings"),
+            last_battery.alias("_lb"),
+            F.min("battery").alias("min_battery"),
+            last_fw.alias("_lf"),
+            F.countDistinct("fw").alias("firmware_versions"),
+        )
+        .select(
+            "sensor_id",
+            "readings",
+            "battery_readings",
+            F.col("_lb.v").alias("last_battery"),
+            "min_battery",
+            F.col("_lf.v").alias("last_fw"),
+            "firmware_versions",
+            (F.col("_lb.v") < F.lit(low_volts)).alias("low_battery"),
+        )
+    )

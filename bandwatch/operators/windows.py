@@ -105,3 +105,27 @@ def window_coverage(readings: DataFrame, spec: WindowSpec = DEFAULT_WINDOWS, tim
         )
         .select(F.col("window.start").alias("start"), "readings", "sensors", "temperature_values", "humidity_values")
     )
+
+
+# Sensor names that carry their location: site-NNN/<room>/th-NNN (topic) or gw-NNN/<room>/th-NNN (landed files).
+ROOM_PATTERN = r"^(?:site|gw)-([0-9]+)/([^/]+)/th-[0-9]+$"
+
+
+def with_room(readings: DataFrame) -> DataFrame:
+    """Add site and room parsed from location-style sensor names; null for other names."""
+    sid = F.col("sensor_id")
+    located = sid.rlike(ROOM_PATTERN)
+    return readings.withColumn("site", F.when(located, F.regexp_extract(sid, ROOM_PATTERN, 1))).withColumn(
+        "room", F.when(located, F.regexp_extract(sid, ROOM_PATTERN, 2))
+    )
+
+
+def room_window_means(readings: DataFrame, spec: WindowSpec = DEFAULT_WINDOWS, time_col: str = "event_time") -> DataFrame:
+    """Means per site, room and sliding window over the sensors of that room: site, room, start, end, t_avg, h_avg, readings."""
+    src = with_room(readings).where(F.col("room").isNotNull()).select("site", "room", time_col, "temperature", "humidity")
+    src = with_watermark(src, spec, time_col)
+    return (
+        src.groupBy("site", "room", sliding_window(spec, time_col).alias("window"))
+        .agg(*_mean_aggs(), F.count(F.lit(1)).alias("readings"))
+        .select("site", "room", F.col("window.start").alias("start"), F.col("window.end").alias("end"), "t_avg", "h_avg", "readings")
+    )

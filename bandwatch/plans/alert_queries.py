@@ -147,3 +147,14 @@ def per_sensor_window_means(spark: SparkSession, tables_dir: str) -> DataFrame:
 def per_sensor_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The rules applied to each sensor's own window means."""
     return A.sensor_alerts(readings_from_records(spark, tables_dir), T.read_rules(spark, tables_dir))
+
+
+def room_window_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The rules applied to each room's own sliding-window means, for sensors whose names give site and room.
+
+    A building-wide mean blends rooms kept at very different conditions (a cold
+    room and an office); per-room means show which room crossed a band.
+    """
+    means = W.room_window_means(readings_from_records(spark, tables_dir))
+    bands = B.rule_bands(T.read_rules(spark, tables_dir))
+    return B.match_bands(means, bands, keep=["site", "room", "start", "end", "t_avg", "h_avg"])

@@ -520,3 +520,44 @@ SELECT CAST(event_time AS DATE) AS day, sensor_id, count(*) AS readings,
        faulty / count(*) AS faulty_share
 FROM ({_PLAUSIBLE_READINGS}) GROUP BY 1, 2
 """
+
+SENSOR_BATTERY_REPORT_SQL = f"""
+WITH src AS (
+    SELECT "partition", "offset", timezone('UTC', "timestamp") AS record_time, try(decode(value)) AS txt
+    FROM sensor_records
+), obj AS (
+    SELECT *, CASE WHEN try(json_type(txt)) = 'OBJECT' THEN txt::JSON END AS j FROM src
+), parsed AS (
+    SELECT "partition", "offset", record_time, {_PARSED_FIELDS},
+           CASE WHEN json_type(j, '$.battery') IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN json_extract(j, '$.battery')::DOUBLE END AS battery,
+           CASE WHEN json_type(j, '$.fw') = 'VARCHAR' THEN json_extract_string(j, '$.fw') END AS fw
+    FROM obj
+), r AS (
+    SELECT *, {_EVENT_TIME} AS event_time FROM parsed
+)
+SELECT sensor_id, count(*) AS readings, count(battery) AS battery_readings,
+       arg_max(battery, (event_time, "partition", "offset")) FILTER (WHERE battery IS NOT NULL) AS last_battery,
+       min(battery) AS min_battery,
+       arg_max(fw, (event_time, "partition", "offset")) FILTER (WHERE fw IS NOT NULL) AS last_fw,
+       count(DISTINCT fw) AS firmware_versions,
+       last_battery < 2.8 AS low_battery
+FROM r
+WHERE sensor_id IS NOT NULL AND event_time IS NOT NULL AND event_time <= record_time + INTERVAL 1 HOUR
+GROUP BY sensor_id
+"""
+
+_ROOM = "'^(?:site|gw)-([0-9]+)/([^/]+)/th-[0-9]+$'"
+
+ROOM_WINDOW_ALERTS_SQL = f"""
+WITH r AS (
+    SELECT *, regexp_extract(sensor_id, {_ROOM}, 1) AS site, regexp_extract(sensor_id, {_ROOM}, 2) AS room
+    FROM ({READINGS_FLATTEN_SQL}) WHERE regexp_full_match(sensor_id, {_ROOM})
+), m AS (
+    SELECT site, room, "start", "end", avg(temperature)::DOUBLE AS t_avg, avg(humidity)::DOUBLE AS h_avg
+    FROM ({_assigned("SELECT * FROM r")}) GROUP BY site, room, "start", "end"
+)
+SELECT m.site, m.room, m."start", m."end", m.t_avg, m.h_avg, b.code, b.message
+FROM m JOIN ({RULE_BANDS_SQL}) b
+  ON (CASE b.metric WHEN 'temperature' THEN m.t_avg ELSE m.h_avg END) BETWEEN b.lo AND b.hi
+WHERE m.t_avg IS NOT NULL AND m.h_avg IS NOT NULL
+"""

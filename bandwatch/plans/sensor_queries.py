@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from bandwatch.functions.payload import bytes_to_text, event_time, parse_device_fields, parse_payload
 from bandwatch.operators import episodes as E
 from bandwatch.operators import readings as R
 from bandwatch.operators import sensors as S
@@ -87,3 +89,18 @@ def reading_stratified_sample(spark: SparkSession, tables_dir: str) -> DataFrame
 def alert_episodes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Runs of consecutive alerting windows of the same rule, merged into episodes."""
     return E.alert_episodes(threshold_alerts(spark, tables_dir))
+
+
+def sensor_battery_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per sensor, battery voltage and firmware from the optional payload fields, flagging low batteries."""
+    records = T.read_records(spark, tables_dir)
+    text = bytes_to_text("value")
+    rows = records.select(
+        "partition", "offset", F.col("timestamp").alias("record_time"),
+        parse_payload(text).alias("p"), parse_device_fields(text).alias("d"),
+    ).select(
+        "partition", "offset", "record_time", F.col("p.sensor_id").alias("sensor_id"),
+        event_time(F.col("p.timestamp")).alias("event_time"), F.col("d.battery").alias("battery"), F.col("d.fw").alias("fw"),
+    )
+    plausible = R.plausible_time(rows).where(F.col("sensor_id").isNotNull())
+    return S.battery_report(plausible)

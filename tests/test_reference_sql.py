@@ -56,6 +56,8 @@ CASES = [
     (rq.payload_quality_daily, ref.PAYLOAD_QUALITY_DAILY_SQL, None),
     (rq.payload_field_census, ref.PAYLOAD_FIELD_CENSUS_SQL, None),
     (rq.device_fault_daily, ref.DEVICE_FAULT_DAILY_SQL, None),
+    (sq.sensor_battery_report, ref.SENSOR_BATTERY_REPORT_SQL, None),
+    (aq.room_window_alerts, ref.ROOM_WINDOW_ALERTS_SQL, None),
     (stq.records_dedup_stream, ref.RECORDS_DEDUP_STREAM_SQL, None),
     (rq.sensor_id_conflicts, ref.SENSOR_ID_CONFLICTS_SQL, None),
     (rq.readings_dedup, ref.READINGS_DEDUP_SQL, None),
