@@ -34,8 +34,9 @@ _QUOTED_TIMESTAMP = r'"timestamp"\s*:\s*"'
 # The raw token after "sensor_id": a number as written, or the start of a literal, object or array.
 _SENSOR_ID_TOKEN = r'"sensor_id"\s*:\s*(-?[0-9][0-9.eE+-]*|true|false|\{|\[)'
 
-# Text the JSON reader produces for a non-string sensor_id token (it writes such tokens back out as JSON).
-_MAYBE_NOT_STRING = r"^(-?[0-9]|true$|false$|\{|\[)"
+# First characters of the text the JSON reader produces for a non-string sensor_id token (it writes such
+# tokens back out as JSON): a number, true, false, an object or an array.
+_NON_STRING_STARTS = ["-", "0", "1", "2", "3", "4", "5", "6", "7", "8", "9", "t", "f", "{", "["]
 
 # Bare non-finite numbers that strict JSON readers reject; replaced by a plain
 # number only where the object's keys, not its values, are wanted.
@@ -67,7 +68,7 @@ def parse_payload(text: Column | str) -> Column:
     sid = parsed.getField("sensor_id")
     token = F.regexp_extract(t, _SENSOR_ID_TOKEN, 1)
     sid_checked = F.when(
-        sid.rlike(_MAYBE_NOT_STRING) & (token != F.lit("")),
+        F.substring(sid, 1, 1).isin(*_NON_STRING_STARTS) & (token != F.lit("")),
         F.when(token.rlike(r"^-?[0-9]"), token),
     ).otherwise(sid)
     return F.struct(
@@ -78,16 +79,22 @@ def parse_payload(text: Column | str) -> Column:
     )
 
 
+# Below this many seconds (2^53 microseconds, about the year 2255) seconds times 10^6 as a double is off by less
+# than a microsecond; beyond it the double loses whole microseconds and decimal scaling is needed.
+_EXACT_DOUBLE_SECONDS = float(2**53) / 1_000_000
+
+
 def event_time(seconds: Column | str) -> Column:
     """Epoch seconds (double) to a timestamp, cut to whole microseconds toward zero.
 
-    The seconds are scaled as a decimal, not a double, so far-future values such
-    as milliseconds sent as seconds land on their exact microsecond. NaN,
-    infinities and values beyond the timestamp range give null, never an error.
+    Ordinary times take Spark's own double conversion (within a microsecond of
+    the exact cut). Far-future values, such as milliseconds sent as seconds, are
+    scaled as a decimal so they land on their exact microsecond. NaN, infinities
+    and values beyond the timestamp range give null, never an error.
     """
     s = F.col(seconds) if isinstance(seconds, str) else seconds
-    micros = (s.try_cast("decimal(38,9)") * F.lit(1_000_000)).try_cast("long")
-    return F.timestamp_micros(micros)
+    exact = F.timestamp_micros((s.try_cast("decimal(38,9)") * F.lit(1_000_000)).try_cast("long"))
+    return F.when(F.abs(s) < F.lit(_EXACT_DOUBLE_SECONDS), s.try_cast("timestamp")).otherwise(exact)
 
 
 def object_keys(text: Column | str) -> Column:

@@ -26,11 +26,12 @@ _PARSED_FIELDS = """
         THEN try_cast(json_extract(j, '$.humidity')::VARCHAR AS INTEGER) END AS humidity
 """
 
-# Epoch seconds to a timestamp, cut toward zero to whole microseconds, scaling the number as the
-# shortest decimal text of the double (what the device wrote), so far-future values stay exact.
+# Epoch seconds to a timestamp, cut toward zero to whole microseconds: the double product for ordinary times, the
+# shortest decimal text of the double (what the device wrote) for far-future ones, so those stay exact too.
 _EVENT_TIME = (
-    "CASE WHEN isfinite(ts_seconds) THEN "
-    "make_timestamp(trunc(TRY_CAST(ts_seconds::VARCHAR AS DECIMAL(38, 9)) * 1000000)::BIGINT) END"
+    "CASE WHEN NOT isfinite(ts_seconds) THEN NULL "
+    "WHEN abs(ts_seconds) < 9007199254.740992 THEN make_timestamp(trunc(ts_seconds * 1000000)::BIGINT) "
+    "ELSE make_timestamp(trunc(TRY_CAST(ts_seconds::VARCHAR AS DECIMAL(38, 9)) * 1000000)::BIGINT) END"
 )
 
 READINGS_FLATTEN_SQL = f"""
