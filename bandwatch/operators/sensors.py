@@ -212,10 +212,11 @@ def hourly_rollup(readings: DataFrame, delay: str = "10 seconds") -> DataFrame:
     """Per sensor and UTC hour: readings and min, max, mean of temperature and humidity.
 
     On a stream the hour is a one-hour event-time window under a watermark
-    ``delay`` behind the latest event time, so each (sensor, hour) is emitted
-    once, when the hour is final.
+    ``delay`` behind the latest event time of all readings, so each (sensor, hour)
+    is emitted once, when the hour is final. Readings without a sensor still move
+    the watermark; their group is dropped after the aggregate, by an aggregate
+    value that cannot be pushed below it (see ``windows.sensor_window_means``).
     """
-    src = readings.where(F.col("sensor_id").isNotNull() & F.col("event_time").isNotNull())
     aggs = [
         F.count(F.lit(1)).alias("readings"),
         F.min("temperature").alias("t_min"),
@@ -226,9 +227,15 @@ def hourly_rollup(readings: DataFrame, delay: str = "10 seconds") -> DataFrame:
         F.avg("humidity").alias("h_avg"),
     ]
     names = ["readings", "t_min", "t_max", "t_avg", "h_min", "h_max", "h_avg"]
-    if src.isStreaming:
-        grouped = src.withWatermark("event_time", delay).groupBy("sensor_id", F.window("event_time", "1 hour").alias("w"))
-        return grouped.agg(*aggs).select("sensor_id", F.col("w.start").alias("hour"), *names)
+    if readings.isStreaming:
+        src = readings.select("sensor_id", "event_time", "temperature", "humidity").withWatermark("event_time", delay)
+        grouped = src.groupBy("sensor_id", F.window("event_time", "1 hour").alias("w"))
+        return (
+            grouped.agg(*aggs, F.count("sensor_id").alias("_known"))
+            .where(F.col("_known") > 0)
+            .select("sensor_id", F.col("w.start").alias("hour"), *names)
+        )
+    src = readings.where(F.col("sensor_id").isNotNull() & F.col("event_time").isNotNull())
     return src.groupBy("sensor_id", utc_hour("event_time").alias("hour")).agg(*aggs)
 
 

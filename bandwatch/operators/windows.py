@@ -66,13 +66,18 @@ def window_means_counted(readings: DataFrame, spec: WindowSpec = DEFAULT_WINDOWS
 def sensor_window_means(readings: DataFrame, spec: WindowSpec = DEFAULT_WINDOWS, time_col: str = "event_time") -> DataFrame:
     """Each sensor's own means per sliding window, with the reading count.
 
-    Sensor ids are exact text, so case or white space variants stay apart.
+    Sensor ids are exact text, so case or white space variants stay apart. On a
+    stream one watermark follows all readings, with or without a sensor, so
+    readings without one are aggregated too and their group is dropped only
+    after the aggregate. The drop tests an aggregate value (the group's count of
+    sensor ids, zero only for the group without one), because a test of the key
+    itself would be pushed below the aggregate and the watermark again.
     """
-    src = readings.where(F.col("sensor_id").isNotNull()).select("sensor_id", time_col, "temperature", "humidity")
-    src = with_watermark(src, spec, time_col)
+    src = with_watermark(readings.select("sensor_id", time_col, "temperature", "humidity"), spec, time_col)
     return (
         src.groupBy("sensor_id", sliding_window(spec, time_col).alias("window"))
-        .agg(*_mean_aggs(), F.count(F.lit(1)).alias("readings"))
+        .agg(*_mean_aggs(), F.count(F.lit(1)).alias("readings"), F.count("sensor_id").alias("_known"))
+        .where(F.col("_known") > 0)
         .select(
             "sensor_id",
             F.col("window.start").alias("start"),

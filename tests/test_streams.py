@@ -108,3 +108,22 @@ def test_retries_dropped_across_batches(spark, scratch):
     assert keyed.count() == groups
     assert kept.count() - keyed.count() == records.where(F.col("key").isNull() | F.col("value").isNull()).count()
     assert kept.exceptAll(records).count() == 0
+
+
+def test_per_sensor_watermark_follows_readings_without_a_sensor(spark, scratch):
+    from bandwatch.operators import readings as R
+    from bandwatch.operators.windows import sensor_window_means
+    from bandwatch.streaming import runs, sinks
+
+    # Made-up records: the newest reading has no sensor id; it alone moves the watermark past s1's windows.
+    sent = dt.datetime(2030, 1, 1, tzinfo=dt.timezone.utc)
+    rows = [
+        (b'"k"', json.dumps({"sensor_id": "s1", "timestamp": T0 + 5, "temperature": 20, "humidity": 50}).encode(), "t", 0, 1, sent, 0),
+        (b'"k"', json.dumps({"timestamp": T0 + 500, "temperature": 20, "humidity": 50}).encode(), "t", 0, 2, sent, 0),
+    ]
+    _deliver(spark, spark.createDataFrame(rows, RECORD_SCHEMA), scratch, "d1")
+    means = sensor_window_means(R.flatten_readings(_stream(spark, scratch)))
+    out, cp = os.path.join(scratch, "means"), os.path.join(scratch, "cp")
+    runs.drain(sinks.to_folder(means, out, cp))
+    got = spark.read.parquet(out).collect()
+    assert sorted((r.sensor_id, r.start.timestamp() - T0) for r in got) == [("s1", -30), ("s1", 0)]
