@@ -14,11 +14,13 @@ from contextlib import contextmanager
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-# State partitions for building-wide window aggregates. Readings are combined per
-# window before the shuffle, and only the two or three windows the watermark has
-# not closed are open at a time, so the state is tiny at any data volume; every
-# state partition, though, costs a task and a state-store commit per micro-batch.
-WINDOW_STATE_PARTITIONS = 4
+# State partitions for building-wide window aggregates. Every input task combines
+# its readings per window before the shuffle, so the single reducer receives a
+# few rows per window from each task, and only the two or three windows the
+# watermark has not closed are open at a time: the state is tiny at any data
+# volume, while every state partition costs a task and a state-store commit in
+# every micro-batch.
+WINDOW_STATE_PARTITIONS = 1
 
 
 @contextmanager
