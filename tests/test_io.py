@@ -14,7 +14,7 @@ from bandwatch.sources import tables as T
 
 
 def test_topic_source_and_sink_options():
-    # Made-up broker names and login, for the option contract only.
+    # Made-up broker names and login, only to check the option maps.
     security = {"security.protocol": "SASL_SSL", "sasl.mechanism": "PLAIN", "sasl.jaas.config": "made-up"}
     src = kafka.source_options("readings", ["b1:9092", "b2:9092"], security, max_offsets_per_trigger=500, min_partitions=64)
     assert src["kafka.bootstrap.servers"] == "b1:9092,b2:9092"
