@@ -18,6 +18,8 @@ from bandwatch.operators import readings as R
 from bandwatch.operators import windows as W
 from bandwatch.session import new_run_dir
 from bandwatch.sources import tables as T
+from bandwatch.sources.landing import read_landing_folder
+from bandwatch.sources.rules_csv import load_rules_csv
 
 # The fixed clock used when alert JSON must be reproducible.
 FIXED_ALERT_CLOCK = dt.datetime(2025, 7, 1, 0, 0, 0, tzinfo=dt.timezone.utc)
@@ -158,3 +160,25 @@ def room_window_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
     means = W.room_window_means(readings_from_records(spark, tables_dir))
     bands = B.rule_bands(T.read_rules(spark, tables_dir))
     return B.match_bands(means, bands, keep=["site", "room", "start", "end", "t_avg", "h_avg"])
+
+
+def publish_alerts(records: DataFrame, rules_csv: str, alerts_folder: str) -> DataFrame:
+    """The whole job as one batch over topic records: rules loaded from the CSV file by header, all text;
+    each alert's JSON published, with its columns, to ``alerts_folder``; returns what was published."""
+    spark = records.sparkSession
+    rules = load_rules_csv(spark, rules_csv)
+    A.alert_pipeline(records, rules).write.parquet(alerts_folder)
+    return spark.read.parquet(alerts_folder).select(*A.PUBLISHED_COLUMNS)
+
+
+def publish_landed_alerts(spark: SparkSession, landing_folder: str, rules_csv: str, alerts_folder: str) -> DataFrame:
+    """The alert job fed by the landing folder read as JSON lines with the fixed schema, rules from the CSV file.
+
+    Every line counts once per occurrence, whatever file it sits in, so repeated
+    lines and files landed twice all count. Returns the alert columns published.
+    """
+    readings = R.lines_to_readings(read_landing_folder(spark, landing_folder))
+    rules = load_rules_csv(spark, rules_csv)
+    alerts = A.threshold_alerts(readings, rules)
+    A.with_alert_json(A.stamp_emission(alerts)).select(*A.PUBLISHED_COLUMNS).write.parquet(alerts_folder)
+    return spark.read.parquet(alerts_folder).select(*A.ALERT_COLUMNS)
