@@ -31,6 +31,10 @@ def load_rules_csv(spark: SparkSession, path: str) -> DataFrame:
     return df.select(*RULE_COLUMNS)
 
 
-def preview_rules(rules: DataFrame, rows: int = 1000) -> None:
-    """Print the loaded rule table once, untruncated, as an operator would check it."""
-    rules.show(rows, truncate=False)
+def preview_rules(rules: DataFrame) -> None:
+    """Print the whole loaded rule table once, untruncated, as an operator would check it.
+
+    Rule files are short hand-written configuration, so printing every row on
+    the driver is the point of the preview.
+    """
+    rules.show(max(rules.count(), 1), truncate=False)
