@@ -21,8 +21,6 @@ READING_SCHEMA = StructType(
     ]
 )
 
-READING_FIELDS = [f.name for f in READING_SCHEMA.fields]
-
 # The payload's own field names, the ones the schema reads.
 SCHEMA_FIELD_NAMES = ("sensor_id", "timestamp", "temperature", "humidity")
 
