@@ -204,7 +204,13 @@ def replay_alerts(records: DataFrame, rules: DataFrame, out: str, checkpoint: st
 
 
 def landed_alerts_stream(lines: DataFrame, rules: DataFrame, out: str, checkpoint: str):
-    """The alert job over landed JSON lines read as a stream (see ``sources.landing.read_landing_stream``)."""
+    """The alert job over landed JSON lines read as a stream (see ``sources.landing.read_landing_stream``).
+
+    Read one file per micro-batch in landing order, a late file meets the
+    watermark the files before it have moved. As always in Spark, a micro-batch
+    drops input for the windows closed by the watermark of the micro-batch
+    before it, so with back-to-back batches the dropping trails by one file.
+    """
     alerts = A.threshold_alerts(R.lines_to_readings(lines), rules)
     return runs.drain(sinks.to_folder(alerts, out, checkpoint), spark=lines.sparkSession, partitions=runs.WINDOW_STATE_PARTITIONS)
 
