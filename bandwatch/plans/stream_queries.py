@@ -10,6 +10,8 @@ in the checkpointed state.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, IntegerType, StructField, StructType, TimestampType
@@ -238,11 +240,11 @@ def drain_late_quarantine(records: DataFrame, out: str, progress: str, checkpoin
 
     Runs beside the alert stream over the same source and trigger; its own
     state is the newest event time seen, from which each batch derives the
-    watermark it meets. Each captured reading carries ``late_windows`` (1: it
+    watermark the alert stream drops its input by (see ``quarantine_late``). Each captured reading carries ``late_windows`` (1: it
     still counts in its later window, 2: it counts nowhere) and that watermark.
     """
     readings = R.flatten_readings(records)
-    _each_batch(readings, quarantine_late(out, progress), checkpoint)
+    _each_batch(readings, quarantine_late(out, progress, uuid.uuid4().hex), checkpoint)
     schema = StructType(
         readings.schema.fields + [StructField("late_windows", IntegerType()), StructField("watermark", TimestampType())]
     )

@@ -127,3 +127,23 @@ def test_per_sensor_watermark_follows_readings_without_a_sensor(spark, scratch):
     runs.drain(sinks.to_folder(means, out, cp))
     got = spark.read.parquet(out).collect()
     assert sorted((r.sensor_id, r.start.timestamp() - T0) for r in got) == [("s1", -30), ("s1", 0)]
+
+
+def test_late_capture_matches_what_back_to_back_batches_drop(spark, scratch):
+    # Made-up readings in four files read one per micro-batch: event seconds 100, 200, 150, 30.
+    for k, s in enumerate([100, 200, 150, 30]):
+        _deliver(spark, _records(spark, [(s, 20, 50)], first_offset=k), scratch, f"d{k}")
+    schema = spark.createDataFrame([], RECORD_SCHEMA).schema
+
+    def stream():
+        return T.read_records_folder_stream(spark, os.path.join(scratch, "incoming"), schema, recursiveFileLookup="true", maxFilesPerTrigger="1")
+
+    stq.drain_window_means(stream(), os.path.join(scratch, "means"), os.path.join(scratch, "cp_means"))
+    means = {int(r.start.timestamp() - T0): r.n for r in spark.read.parquet(os.path.join(scratch, "means")).collect()}
+    # 150 arrived after 200 but still counts: the batch met the watermark of the batch before (100 - 10 s).
+    assert means.get(120) == 1
+    # 30 arrived two batches after 200: both its windows were closed and it counts nowhere.
+    assert 0 not in means and -30 not in means
+    late = stq.drain_late_quarantine(stream(), os.path.join(scratch, "late"), os.path.join(scratch, "progress"), os.path.join(scratch, "cp_late"))
+    got = {(int(r.event_time.timestamp() - T0), r.late_windows) for r in late.collect()}
+    assert got == {(30, 2)}
