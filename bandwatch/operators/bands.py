@@ -79,15 +79,19 @@ def rule_validation(rules: DataFrame, code_metrics: Mapping[str, str] = CODE_MET
     )
 
 
-def bands_for_join(bands: DataFrame, max_broadcast_bands: int = DEFAULT_SETTINGS.max_broadcast_bands) -> DataFrame:
+def bands_for_join(bands: DataFrame, max_broadcast_bands: int = DEFAULT_SETTINGS.max_broadcast_bands, cache: bool = False) -> DataFrame:
     """Broadcast the bands when the rule table is as small as rule files are.
 
     The count is checked first (a rule table is a short file, so the check costs
     one tiny scan). A table above the limit is not shipped to every task; the
-    match then shuffles both sides on the metric instead.
+    match then shuffles both sides on the metric instead. With ``cache`` the
+    small table is kept in memory: a stream joins it in every micro-batch and
+    would otherwise read and reshape the rule file each time.
     """
     if bands.isStreaming:
         return bands
+    if cache:
+        bands = bands.persist()
     return F.broadcast(bands) if bands.count() <= max_broadcast_bands else bands
 
 
@@ -119,7 +123,9 @@ def match_bands(
     complete = means.where(F.col("t_avg").isNotNull() & F.col("h_avg").isNotNull()).select(*needed)
     long = _metric_values(complete, needed)
     b = bands_for_join(
-        bands.select(F.col("metric").alias("band_metric"), "lo", "hi", "code", "message"), max_broadcast_bands
+        bands.select(F.col("metric").alias("band_metric"), "lo", "hi", "code", "message"),
+        max_broadcast_bands,
+        cache=means.isStreaming,
     )
     cond = (long["metric"] == b["band_metric"]) & (long["value"] >= b["lo"]) & (long["value"] <= b["hi"])
     return long.join(b, on=cond, how="inner").select(*keep, "code", "message")
