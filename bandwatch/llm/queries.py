@@ -7,6 +7,10 @@ from pyspark.sql import functions as F
 
 from bandwatch.llm import language as lid
 from bandwatch.llm import toxicity as tox
+from bandwatch.llm.mixing import mix_sources
+from bandwatch.llm.near_duplicates import near_duplicates
+from bandwatch.llm.packing import pack_documents, tokenizer_file
+from bandwatch.llm.url_filter import UrlRule, judge_urls
 from bandwatch.sources.tables import read_table
 
 
@@ -32,3 +36,27 @@ def language(spark: SparkSession, tables_dir: str) -> DataFrame:
     model = lid.fit_language(known)
     return lid.identify_language(documents, model).select(
         "doc_id", (fold("doc_id", 4) == 2).alias("held_out"), "lang_pred", "score", "ambiguous")
+
+
+def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's group of near copies: 85 % of the distinct five-word shingles in common."""
+    return near_duplicates(read_table(spark, tables_dir, "documents"))
+
+
+def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many words of every document a mix takes whose sources weigh 1, 2, 3, ... and repeat three times at most."""
+    return mix_sources(read_table(spark, tables_dir, "documents"))
+
+
+def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All documents as pieces of 2048-token training sequences."""
+    return pack_documents(read_table(spark, tables_dir, "documents"), tokenizer_file("word_bpe_49k.json"))
+
+
+#: Sites and sections that the web corpus always leaves out or always takes in.
+URL_RULES = (UrlRule("block", "net"), UrlRule("allow", "example.net", "/en/"), UrlRule("block", "example.com", "/de/"), UrlRule("allow", "org", "/fr/"))
+
+
+def url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every page's address judged by the rules, and by a model that learns from the pages they decide."""
+    return judge_urls(read_table(spark, tables_dir, "pages"), URL_RULES)

@@ -26,7 +26,7 @@ WIDTH, BITS = 5, 20
 #: Taken off every token's log-odds, so that clean text scores below zero on average and passages end.
 DRIFT = 0.2
 #: Evidence beyond these bounds counts as the bound.
-CLIP = (-10.0, 20.0)
+CLIP = (-10.0, 60.0)
 
 
 @dataclass(frozen=True)
@@ -106,8 +106,11 @@ def significant(tokens: int, segments: list, decay: float, search: float) -> lis
 
 
 def evidence(tokens: int, segments: list, decay: float, search: float) -> float:
-    """Rareness summed over the significant passages; without any, that of the best passage."""
-    found = [x for _, _, x in significant(tokens, segments, decay, search)]
+    """Rareness summed over the five strongest significant passages; without any, that of the best passage.
+
+    A very long text has many weak passages by chance, so only the strongest speak for it.
+    """
+    found = sorted(x for _, _, x in significant(tokens, segments, decay, search))[-5:]
     best = max((total for _, _, total in segments), default=0.0)
     return sum(found) or decay * best - math.log(max(search * max(tokens, 1), 1e-300))
 
@@ -197,7 +200,7 @@ def logistic_line(x: np.ndarray, labels: np.ndarray) -> tuple[float, float]:
     target = np.where(labels, (n1 + 1) / (n1 + 2), 1 / (n0 + 2))
     best = (np.inf, 1.0, 0.0)
     for slope in np.geomspace(0.1, 4, 16):
-        for cut in np.linspace(*CLIP, 121):
+        for cut in np.linspace(*CLIP, 211):
             z = slope * (x - cut)
             loss = float((np.logaddexp(0, z) - target * z).mean())
             best = min(best, (loss, float(slope), float(-slope * cut)))
