@@ -9,8 +9,10 @@ from bandwatch.llm import language as lid
 from bandwatch.llm import toxicity as tox
 from bandwatch.llm.mixing import mix_sources
 from bandwatch.llm.near_duplicates import near_duplicates
+from bandwatch.llm.neighbours import nearest_neighbours
 from bandwatch.llm.packing import pack_documents, tokenizer_file
 from bandwatch.llm.url_filter import UrlRule, judge_urls
+from bandwatch.llm.vector_duplicates import vector_duplicates as find_vector_duplicates
 from bandwatch.sources.tables import read_table
 
 
@@ -60,3 +62,14 @@ URL_RULES = (UrlRule("block", "net"), UrlRule("allow", "example.net", "/en/"), U
 def url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every page's address judged by the rules, and by a model that learns from the pages they decide."""
     return judge_urls(read_table(spark, tables_dir, "pages"), URL_RULES)
+
+
+def vector_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every embedding's group of near copies: cosine of 0.9 or more."""
+    return find_vector_duplicates(read_table(spark, tables_dir, "embeddings"))
+
+
+def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten nearest embeddings of every hundredth one."""
+    rows = read_table(spark, tables_dir, "embeddings")
+    return nearest_neighbours(rows, rows.filter("vec_id % 100 = 0"))
