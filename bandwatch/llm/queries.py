@@ -7,12 +7,15 @@ from pyspark.sql import functions as F
 
 from bandwatch.llm import language as lid
 from bandwatch.llm import toxicity as tox
+from bandwatch.llm.language_model import score_documents
 from bandwatch.llm.mixing import mix_sources
 from bandwatch.llm.near_duplicates import near_duplicates
 from bandwatch.llm.neighbours import nearest_neighbours
 from bandwatch.llm.packing import pack_documents, tokenizer_file
 from bandwatch.llm.url_filter import UrlRule, judge_urls
 from bandwatch.llm.vector_duplicates import vector_duplicates as find_vector_duplicates
+from bandwatch.llm.web_archive import read_archives, write_archives
+from bandwatch.session import new_run_dir
 from bandwatch.sources.tables import read_table
 
 
@@ -73,3 +76,18 @@ def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ten nearest embeddings of every hundredth one."""
     rows = read_table(spark, tables_dir, "embeddings")
     return nearest_neighbours(rows, rows.filter("vec_id % 100 = 0"))
+
+
+def document_likelihood(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How likely every document's words are, given their neighbours, under a model of all documents."""
+    return score_documents(read_table(spark, tables_dir, "documents"))
+
+
+def web_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All pages written to web archives and read back, with repeated payloads stored once."""
+    folder = new_run_dir(spark, "archives")
+    write_archives(read_table(spark, tables_dir, "pages"), folder)
+    page = lambda column: F.regexp_extract(column, r"^<urn:page:(-?\d+)>$", 1).cast("long")
+    return read_archives(spark, folder).select(
+        page("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type",
+        F.when(F.col("refers_to").isNotNull(), page("refers_to")).alias("refers_to"), "complete")
