@@ -156,8 +156,8 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
                 yield batch(rows, out_names, out_types)
 
     files = spark.read.format("binaryFile").load(folder).select("content")
+    # both branches below read the files: parsing twice costs less than another copy of all payloads
     records = files.mapInArrow(split, kinds)
-    records = materialize(records, "archive_records")
     part = F.struct(*names[1:]).alias("part")
     whole = records.filter("number is null").select("origin", F.array(part).alias("parts"))
     cut = records.filter("number is not null").select("origin", part).groupBy("origin").agg(F.collect_list("part").alias("parts"))
