@@ -47,6 +47,17 @@ def bytes_to_text(col: Column | str) -> Column:
     return F.make_valid_utf8(c.cast("string"))
 
 
+def one_object(text: Column) -> Column:
+    """The text if nothing follows its first JSON object, else null.
+
+    Only texts where one object may follow another pay for a full parse.
+    """
+    ends = F.rtrim(text, F.lit(" \t\r\n")).endswith("}")
+    listed = F.try_parse_json(F.concat(F.lit("["), F.regexp_replace(text, _NON_FINITE_VALUE, "$10"), F.lit("]")))
+    several = text.rlike(r"\}[\s,]*\{") & (listed.isNull() | F.try_variant_get(listed, "$[1]", "variant").isNotNull())
+    return F.when(ends & ~several, text)
+
+
 def parse_payload(text: Column | str) -> Column:
     """Parse JSON text into the four-field reading struct.
 
@@ -56,7 +67,7 @@ def parse_payload(text: Column | str) -> Column:
     Surrounding white space and a final carriage return are ignored.
     """
     t = F.col(text) if isinstance(text, str) else text
-    parsed = F.from_json(t, READING_SCHEMA, {"mode": "PERMISSIVE"})
+    parsed = F.from_json(one_object(t), READING_SCHEMA, {"mode": "PERMISSIVE", "allowSingleQuotes": "false"})
     ts = parsed.getField("timestamp")
     non_finite = F.isnan(ts) | (F.abs(ts) == F.lit(float("inf")))
     # Only the rare non-finite values pay for the regular expression.
@@ -65,8 +76,11 @@ def parse_payload(text: Column | str) -> Column:
     # arrays give null. Only ids that may stem from a non-string token look at the raw text.
     sid = parsed.getField("sensor_id")
     token = F.regexp_extract(t, _SENSOR_ID_TOKEN, 1)
+    # the token may belong to a nested object; then the id itself is a string
+    own = F.try_variant_get(F.try_parse_json(F.regexp_replace(t, _NON_FINITE_VALUE, "$10")), "$.sensor_id", "variant")
+    is_text = F.coalesce(F.schema_of_variant(own) == "STRING", F.lit(False))
     sid_checked = F.when(
-        F.substring(sid, 1, 1).isin(*_NON_STRING_STARTS) & (token != F.lit("")),
+        F.substring(sid, 1, 1).isin(*_NON_STRING_STARTS) & (token != F.lit("")) & ~is_text,
         F.when(token.rlike(r"^-?[0-9]"), token),
     ).otherwise(sid)
     return F.struct(
@@ -91,7 +105,7 @@ def event_time(seconds: Column | str) -> Column:
     and values beyond the timestamp range give null, never an error.
     """
     s = F.col(seconds) if isinstance(seconds, str) else seconds
-    exact = F.timestamp_micros((s.try_cast("decimal(38,9)") * F.lit(1_000_000)).try_cast("long"))
+    exact = F.timestamp_micros(F.try_multiply(s.try_cast("decimal(38,9)"), F.lit(1_000_000)).try_cast("long"))
     return F.when(F.abs(s) < F.lit(_EXACT_DOUBLE_SECONDS), s.try_cast("timestamp")).otherwise(exact)
 
 
@@ -102,6 +116,7 @@ def object_keys(text: Column | str) -> Column:
     tolerated here too, so both agree on what counts as an object.
     """
     t = F.col(text) if isinstance(text, str) else text
+    t = one_object(t)
     strict = F.json_object_keys(t)
     lenient = F.json_object_keys(F.regexp_replace(t, _NON_FINITE_VALUE, "$10"))
     return F.coalesce(strict, lenient)

@@ -45,4 +45,4 @@ def start_topic_alert_job(
         alerts.writeStream.outputMode("append").option("checkpointLocation", checkpoint),
         kafka.sink_options(alerts_topic, brokers, security),
     )
-    return runs.start_periodic(writer, interval, spark=spark, partitions=runs.WINDOW_STATE_PARTITIONS)
+    return runs.start_periodic(writer, interval, spark=spark, partitions=runs.window_state_partitions(spark))

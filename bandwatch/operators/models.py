@@ -96,7 +96,8 @@ def cluster_profiles(profiles: DataFrame, k: int = 4, seed: int = 42) -> DataFra
 
 def forecast_examples(means: DataFrame, bands: DataFrame, slide_seconds: int = 30) -> DataFrame:
     """One row per (complete window, band): the band's metric now and one and two slides back,
-    its distance to the band edges, and label, whether the next window's mean falls in the band.
+    its distance to the band edges, and label, whether the next window's mean falls in the band
+    (null for the newest windows, which are there to be predicted).
 
     Neighbouring windows are found by equi-joins on the shifted window start, and
     each window's metrics are unpivoted and joined to the bands on the metric, so
@@ -112,7 +113,7 @@ def forecast_examples(means: DataFrame, bands: DataFrame, slide_seconds: int = 3
         for k in (1, 2)
     }
     nxt = m.select((F.col("s") - F.lit(step)).alias("s"), F.col("t_avg").alias("t_next"), F.col("h_avg").alias("h_next"))
-    series = m.join(shifted[1], "s", "left").join(shifted[2], "s", "left").join(nxt, "s", "inner")
+    series = m.join(shifted[1], "s", "left").join(shifted[2], "s", "left").join(nxt, "s", "left")
     per_metric = F.array(
         F.struct(F.lit("temperature").alias("metric"), F.col("t_avg").alias("now"), F.col("t1").alias("p1"), F.col("t2").alias("p2"), F.col("t_next").alias("next")),
         F.struct(F.lit("humidity").alias("metric"), F.col("h_avg").alias("now"), F.col("h1").alias("p1"), F.col("h2").alias("p2"), F.col("h_next").alias("next")),
@@ -129,7 +130,7 @@ def forecast_examples(means: DataFrame, bands: DataFrame, slide_seconds: int = 3
         (now - p1).alias("d1"),
         (p1 - p2).alias("d2"),
         F.when(now.between(F.col("lo"), F.col("hi")), 1.0).otherwise(0.0).alias("in_band"),
-        F.when(F.col("next").between(F.col("lo"), F.col("hi")), 1.0).otherwise(0.0).alias("label"),
+        F.when(F.col("next").isNull(), F.lit(None)).when(F.col("next").between(F.col("lo"), F.col("hi")), 1.0).otherwise(0.0).alias("label"),
     )
 
 

@@ -105,7 +105,9 @@ def encode_readings(readings: DataFrame) -> DataFrame:
         F.col("humidity").alias("humidity"),
     )
     key = F.concat(F.lit('"'), F.uuid(), F.lit('"'))
+    # devices send a non-finite time as a bare token; Spark writes it as text, which would read back as null
+    value = F.regexp_replace(F.to_json(body, {"ignoreNullFields": "false"}), r'"timestamp":"(NaN|-?Infinity)"', '"timestamp":$1')
     return readings.select(
         F.encode(key, "UTF-8").alias("key"),
-        F.encode(F.to_json(body, {"ignoreNullFields": "false"}), "UTF-8").alias("value"),
+        F.encode(value, "UTF-8").alias("value"),
     )

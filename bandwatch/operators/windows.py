@@ -16,8 +16,19 @@ from bandwatch.functions.timeparts import utc_minute
 from bandwatch.settings import DEFAULT_WINDOWS, WindowSpec
 
 
+#: Times this close to the ends of the timestamp range have no whole window around them.
+_RANGE_EDGE_MICROS = 2**63 - 1 - 86_400_000_000
+
+
+def inside_range(readings: DataFrame, time_col: str) -> DataFrame:
+    """Without readings timed within a day of the first or last possible timestamp: no window can hold them."""
+    edge = [F.timestamp_micros(F.lit(sign * _RANGE_EDGE_MICROS)) for sign in (-1, 1)]
+    return readings.where(F.col(time_col).isNull() | F.col(time_col).between(*edge))
+
+
 def with_watermark(readings: DataFrame, spec: WindowSpec = DEFAULT_WINDOWS, time_col: str = "event_time") -> DataFrame:
     """Trail the greatest event time by the lateness delay; only streams are affected."""
+    readings = inside_range(readings, time_col)
     return readings.withWatermark(time_col, spec.delay) if readings.isStreaming else readings
 
 
@@ -28,6 +39,7 @@ def sliding_window(spec: WindowSpec = DEFAULT_WINDOWS, time_col: str = "event_ti
 
 def assign_windows(readings: DataFrame, spec: WindowSpec = DEFAULT_WINDOWS, time_col: str = "event_time") -> DataFrame:
     """One row per (reading, window holding it): two rows per timed reading with the defaults."""
+    readings = inside_range(readings, time_col)
     w = sliding_window(spec, time_col).alias("window")
     return readings.select("*", w).select(
         *[c for c in readings.columns], F.col("window.start").alias("start"), F.col("window.end").alias("end")

@@ -171,13 +171,13 @@ def publish_alerts(records: DataFrame, rules_csv: str, alerts_folder: str) -> Da
     return spark.read.parquet(alerts_folder).select(*A.PUBLISHED_COLUMNS)
 
 
-def publish_landed_alerts(spark: SparkSession, landing_folder: str, rules_csv: str, alerts_folder: str) -> DataFrame:
+def publish_landed_alerts(spark: SparkSession, landing_folder: str, rules_csv: str, alerts_folder: str, glob: str = "*.jsonl") -> DataFrame:
     """The alert job fed by the landing folder read as JSON lines with the fixed schema, rules from the CSV file.
 
     Every line counts once per occurrence, whatever file it sits in, so repeated
     lines and files landed twice all count. Returns the alert columns published.
     """
-    readings = R.lines_to_readings(read_landing_folder(spark, landing_folder))
+    readings = R.lines_to_readings(read_landing_folder(spark, landing_folder, glob))
     rules = load_rules_csv(spark, rules_csv)
     alerts = A.threshold_alerts(readings, rules)
     A.with_alert_json(A.stamp_emission(alerts)).select(*A.PUBLISHED_COLUMNS).write.parquet(alerts_folder)

@@ -53,15 +53,16 @@ def alert_forecast(spark: SparkSession, tables_dir: str, train_fraction: float =
     """Predict from each window's means whether each rule fires in the next window.
 
     A logistic regression learns from the earlier windows; the later windows get
-    probability, predicted and actual (whether the next window did alert).
+    probability, predicted and actual (whether the next window did alert; null for the
+    newest windows, whose prediction is the warning).
     """
     readings = R.flatten_readings(T.read_records(spark, tables_dir))
     plausible = R.plausible_time(readings)
-    means = W.window_means(plausible)
+    means = materialize(W.window_means(plausible), "window_means")
     bands = bands_for_join(rule_bands(T.read_rules(spark, tables_dir)))
     examples = M.forecast_examples(means, bands).persist()
     cut = examples.agg(F.percentile_approx("s", train_fraction, 10_000)).first()[0]
-    train = examples.where(F.col("s") < F.lit(cut))
+    train = examples.where((F.col("s") < F.lit(cut)) & F.col("label").isNotNull())
     if cut is None or train.select("label").distinct().count() < 2:
         # Nothing to learn from: no earlier windows, or rules that always or never fired.
         return spark.createDataFrame([], FORECAST_SCHEMA)

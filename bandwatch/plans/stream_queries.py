@@ -59,7 +59,7 @@ def sensor_alerts_drain(spark: SparkSession, tables_dir: str) -> DataFrame:
         .foreachBatch(sinks.each_batch_to(f"{run}/alerts", also=printer))
         .option("checkpointLocation", f"{run}/checkpoint")
     )
-    runs.drain(writer, spark=spark, partitions=runs.WINDOW_STATE_PARTITIONS)
+    runs.drain(writer, spark=spark, partitions=runs.window_state_partitions(spark))
     return _read_back(spark, f"{run}/alerts", alerts)
 
 
@@ -80,7 +80,7 @@ def sensor_alerts_topic_stream(spark: SparkSession, tables_dir: str, interval: s
     alerts = A.alert_pipeline(_stream(spark, tables_dir), rules)
     run = new_run_dir(spark, "sensor_alerts_topic_stream")
     writer = sinks.to_folder(alerts.select("value"), f"{run}/topic", f"{run}/checkpoint")
-    runs.run_until_idle(runs.start_periodic(writer, interval, spark=spark, partitions=runs.WINDOW_STATE_PARTITIONS))
+    runs.run_until_idle(runs.start_periodic(writer, interval, spark=spark, partitions=runs.window_state_partitions(spark)))
     return published_alerts(spark, f"{run}/topic")
 
 
@@ -88,7 +88,7 @@ def closed_window_means(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Window means emitted by the stream once final; open windows stay in checkpointed state."""
     means = W.window_means(R.flatten_readings(_stream(spark, tables_dir)))
     run = new_run_dir(spark, "closed_window_means")
-    runs.drain(sinks.to_folder(means, f"{run}/means", f"{run}/checkpoint"), spark=spark, partitions=runs.WINDOW_STATE_PARTITIONS)
+    runs.drain(sinks.to_folder(means, f"{run}/means", f"{run}/checkpoint"), spark=spark, partitions=runs.window_state_partitions(spark))
     return _read_back(spark, f"{run}/means", means)
 
 
@@ -144,7 +144,7 @@ def time_guarded_alerts_stream(spark: SparkSession, tables_dir: str, max_ahead_s
     aside = R.implausible_time(readings, max_ahead_seconds)
     runs.drain(sinks.to_folder(aside, f"{run}/impossible_times", f"{run}/checkpoint_aside"))
     alerts = A.threshold_alerts(R.plausible_time(readings, max_ahead_seconds), rules)
-    runs.drain(sinks.to_folder(alerts, f"{run}/alerts", f"{run}/checkpoint"), spark=spark, partitions=runs.WINDOW_STATE_PARTITIONS)
+    runs.drain(sinks.to_folder(alerts, f"{run}/alerts", f"{run}/checkpoint"), spark=spark, partitions=runs.window_state_partitions(spark))
     return _read_back(spark, f"{run}/alerts", alerts)
 
 
@@ -177,7 +177,7 @@ def drain_alerts(records: DataFrame, rules: DataFrame, out: str, checkpoint: str
     writer = alerts.writeStream.outputMode("append").foreachBatch(sinks.each_batch_to(out)).option(
         "checkpointLocation", checkpoint
     )
-    return runs.drain(writer, spark=records.sparkSession, partitions=runs.WINDOW_STATE_PARTITIONS)
+    return runs.drain(writer, spark=records.sparkSession, partitions=runs.window_state_partitions(records.sparkSession))
 
 
 def read_alert_batches(spark: SparkSession, out: str) -> DataFrame:
@@ -193,7 +193,7 @@ def drain_window_means(records: DataFrame, out: str, checkpoint: str):
     windows is freed.
     """
     means = W.window_means_counted(R.flatten_readings(records))
-    return runs.drain(sinks.to_folder(means, out, checkpoint), spark=records.sparkSession, partitions=runs.WINDOW_STATE_PARTITIONS)
+    return runs.drain(sinks.to_folder(means, out, checkpoint), spark=records.sparkSession, partitions=runs.window_state_partitions(records.sparkSession))
 
 
 def replay_alerts(records: DataFrame, rules: DataFrame, out: str, checkpoint: str):
@@ -202,7 +202,7 @@ def replay_alerts(records: DataFrame, rules: DataFrame, out: str, checkpoint: st
     writer = alerts.writeStream.outputMode("append").foreachBatch(sinks.each_batch_to(out)).option(
         "checkpointLocation", checkpoint
     )
-    return runs.drain(writer, spark=records.sparkSession, partitions=runs.WINDOW_STATE_PARTITIONS)
+    return runs.drain(writer, spark=records.sparkSession, partitions=runs.window_state_partitions(records.sparkSession))
 
 
 def landed_alerts_stream(lines: DataFrame, rules: DataFrame, out: str, checkpoint: str):
@@ -214,7 +214,7 @@ def landed_alerts_stream(lines: DataFrame, rules: DataFrame, out: str, checkpoin
     before it, so with back-to-back batches the dropping trails by one file.
     """
     alerts = A.threshold_alerts(R.lines_to_readings(lines), rules)
-    return runs.drain(sinks.to_folder(alerts, out, checkpoint), spark=lines.sparkSession, partitions=runs.WINDOW_STATE_PARTITIONS)
+    return runs.drain(sinks.to_folder(alerts, out, checkpoint), spark=lines.sparkSession, partitions=runs.window_state_partitions(lines.sparkSession))
 
 
 def _each_batch(df: DataFrame, fn, checkpoint: str, partitions: int | None = None):
@@ -260,7 +260,7 @@ def alert_episodes_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     run = new_run_dir(spark, "alert_episodes_stream")
     means = W.window_means(R.flatten_readings(_stream(spark, tables_dir)))
     bands = bands_for_join(rule_bands(T.read_rules(spark, tables_dir)))
-    _each_batch(means, episodes(f"{run}/closed", f"{run}/open", bands), f"{run}/checkpoint", runs.WINDOW_STATE_PARTITIONS)
+    _each_batch(means, episodes(f"{run}/closed", f"{run}/open", bands), f"{run}/checkpoint", runs.window_state_partitions(spark))
     cols = ["code", "message", "first_start", "last_end", "windows", "peak"]
     closed = read_written(spark, f"{run}/closed", OPEN_EPISODE_SCHEMA).select(*cols, F.lit("closed").alias("status"))
     still_open = episode_state(spark, f"{run}/open").where(F.col("code").isNotNull()).select(*cols, F.lit("open").alias("status"))

@@ -35,14 +35,16 @@ def read_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
 def read_records_stream(spark: SparkSession, tables_dir: str, **options: str) -> DataFrame:
     """The records table as a file stream, read from its first file on.
 
-    A file stream watches a folder; the table's own file is picked out of the
-    folder by name. Extra options (for example ``maxFilesPerTrigger``) pass through.
+    A table that is a folder of part files is watched itself. For a table that is one
+    file, the folder around it is watched and the file picked out by name. Extra options
+    (for example ``maxFilesPerTrigger``) pass through.
     """
     schema = read_records(spark, tables_dir).schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{RECORDS_TABLE}.parquet")
-    for k, v in options.items():
-        reader = reader.option(k, v)
-    return reader.parquet(tables_dir)
+    table = table_path(tables_dir, RECORDS_TABLE)
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(table)
+    if path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(path).isDirectory():
+        return read_records_folder_stream(spark, table, schema, **options)
+    return read_records_folder_stream(spark, tables_dir, schema, pathGlobFilter=f"{RECORDS_TABLE}.parquet", **options)
 
 
 def read_records_folder_stream(spark: SparkSession, folder: str, schema, **options: str) -> DataFrame:

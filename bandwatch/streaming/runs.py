@@ -14,13 +14,18 @@ from contextlib import contextmanager
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-# State partitions for building-wide window aggregates. Every input task combines
-# its readings per window before the shuffle, so the single reducer receives a
-# few rows per window from each task, and only the two or three windows the
-# watermark has not closed are open at a time: the state is tiny at any data
-# volume, while every state partition costs a task and a state-store commit in
-# every micro-batch.
-WINDOW_STATE_PARTITIONS = 1
+# Session setting for the state partitions of building-wide window aggregates.
+WINDOW_STATE_SETTING = "spark.bandwatch.windowStatePartitions"
+
+
+def window_state_partitions(spark: SparkSession) -> int:
+    """State partitions for building-wide window aggregates, fixed by a query's first run.
+
+    By default as many as the session shuffles to, but no more than it has cores: a backlog
+    drain spreads its windows over all of them, and each costs every micro-batch a task.
+    """
+    default = min(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+    return int(spark.conf.get(WINDOW_STATE_SETTING, str(default)))
 
 
 @contextmanager
@@ -71,19 +76,19 @@ def _flushed(query: StreamingQuery) -> bool:
     return any(p["batchId"] > last_data and p["numInputRows"] == 0 for p in progress)
 
 
-def run_until_idle(query: StreamingQuery, timeout_seconds: float = 120.0, poll_seconds: float = 0.5) -> StreamingQuery:
+def run_until_idle(query: StreamingQuery, timeout_seconds: float | None = None, poll_seconds: float = 0.5) -> StreamingQuery:
     """Let a periodic query take all available input and flush its closed windows, then stop it.
 
     Raises the query's own error if it failed, and ``TimeoutError`` if it is
-    still busy after ``timeout_seconds``.
+    still busy after ``timeout_seconds``; by default it takes the time it needs.
     """
     try:
         query.processAllAvailable()
-        deadline = time.monotonic() + timeout_seconds
+        deadline = None if timeout_seconds is None else time.monotonic() + timeout_seconds
         while not _flushed(query):
             if query.exception() is not None:
                 raise query.exception()
-            if time.monotonic() > deadline:
+            if deadline is not None and time.monotonic() > deadline:
                 raise TimeoutError(f"query {query.name or query.id} did not become idle in {timeout_seconds} s")
             time.sleep(poll_seconds)
     finally:

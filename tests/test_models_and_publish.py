@@ -17,7 +17,10 @@ from bandwatch.sources import tables as T
 
 
 def test_forecast_beats_the_majority_guess_on_later_windows(spark, sf001):
-    scored = mq.alert_forecast(spark, sf001)
+    every = mq.alert_forecast(spark, sf001)
+    newest = every.agg(F.max("start")).first()[0]
+    assert every.where(F.col("start") == F.lit(newest)).where("predicted is not null and actual is null").count() > 0
+    scored = every.where("actual is not null")
     n = scored.count()
     correct = scored.where(F.col("predicted") == F.col("actual")).count()
     positives = scored.where("actual").count()

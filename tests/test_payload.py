@@ -81,3 +81,32 @@ def test_record_time_is_never_event_time(spark):
     decoded = {r.offset: r for r in decode_records(df).collect()}
     assert decoded[1].key_text == '"k1"' and decoded[2].key_text is None and decoded[3].value_text is None
     assert "�" in decoded[4].value_text
+
+
+ODD_PAYLOADS = {  # made up for the test
+    '{"sensor_id":"th-1","meta":{"sensor_id":5}}': ("th-1", None),
+    '{"sensor_id":7,"timestamp":1.5}': ("7", 1.5),
+    '{"sensor_id":"a","timestamp":1.5} trailing': (None, None),
+    '{"sensor_id":"a"}{"sensor_id":"b"}': (None, None),
+    '{"sensor_id":"a}{","timestamp":2.0}': ("a}{", 2.0),
+    '{"sensor_id":"a"}, {"sensor_id":"b"}': (None, None),
+    '{"sensor_id":"a","list":[{"x":1},{"x":2}],"timestamp":3.0}': ("a", 3.0),
+    "{'sensor_id':'a'}": (None, None),
+}
+
+
+def test_only_one_whole_object_counts(spark):
+    rows = spark.createDataFrame([(t,) for t in ODD_PAYLOADS], "t string")
+    got = {r.t: (r.p.sensor_id, r.p.timestamp) for r in rows.select("t", parse_payload("t").alias("p")).collect()}
+    assert got == ODD_PAYLOADS
+
+
+def test_times_at_and_beyond_the_range_never_stop_a_windowed_job(spark):
+    from bandwatch.operators.windows import assign_windows, window_means
+
+    seconds = [1e26, -1e26, 1e27, -1e27, 9223372036854.0, 1748822400.0]
+    rows = spark.createDataFrame([(s, 20, 40) for s in seconds], "s double, temperature int, humidity int")
+    rows = rows.select(event_time("s").alias("event_time"), "temperature", "humidity")
+    assert rows.where("event_time is null").count() == 4
+    assert window_means(rows).where("start is not null").count() == 2
+    assert assign_windows(rows).where("start is not null").count() == 2
