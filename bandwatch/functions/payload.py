@@ -139,4 +139,4 @@ DEVICE_SCHEMA = StructType(
 def parse_device_fields(text: Column | str) -> Column:
     """The optional battery (a JSON number, as a double) and fw (text) of a payload; null when absent or mistyped."""
     t = F.col(text) if isinstance(text, str) else text
-    return F.from_json(t, DEVICE_SCHEMA, {"mode": "PERMISSIVE"})
+    return F.from_json(one_object(t), DEVICE_SCHEMA, {"mode": "PERMISSIVE", "allowSingleQuotes": "false"})

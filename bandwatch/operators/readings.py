@@ -6,7 +6,7 @@ are read from the scan.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bandwatch.functions.payload import bytes_to_text, event_time, parse_payload
@@ -91,12 +91,13 @@ def implausible_time(readings: DataFrame, max_ahead_seconds: int = 3600) -> Data
     return readings.where(~_time_is_plausible(max_ahead_seconds))
 
 
-def encode_readings(readings: DataFrame) -> DataFrame:
+def encode_readings(readings: DataFrame, unique: Column | None = None) -> DataFrame:
     """Readings as topic records in the device wire format.
 
     value: UTF-8 JSON with exactly sensor_id, timestamp, temperature, humidity in
     that order, nulls written out; key: a fresh random UUID inside JSON double
-    quotes (38 bytes), as the devices' producers send.
+    quotes (38 bytes), as the devices' producers send. With ``unique``, a text that tells every reading from all
+    others, the UUID follows from it instead, so a reading published again keeps its key.
     """
     body = F.struct(
         F.col("sensor_id").alias("sensor_id"),
@@ -104,7 +105,8 @@ def encode_readings(readings: DataFrame) -> DataFrame:
         F.col("temperature").alias("temperature"),
         F.col("humidity").alias("humidity"),
     )
-    key = F.concat(F.lit('"'), F.uuid(), F.lit('"'))
+    uuid = F.uuid() if unique is None else F.regexp_replace(F.md5(unique), r"^(.{8})(.{4})(.{4})(.{4})", "$1-$2-$3-$4-")
+    key = F.concat(F.lit('"'), uuid, F.lit('"'))
     # devices send a non-finite time as a bare token; Spark writes it as text, which would read back as null
     value = F.regexp_replace(F.to_json(body, {"ignoreNullFields": "false"}), r'"timestamp":"(NaN|-?Infinity)"', '"timestamp":$1')
     return readings.select(

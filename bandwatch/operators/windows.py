@@ -138,8 +138,11 @@ def with_room(readings: DataFrame) -> DataFrame:
 
 
 def room_window_means(readings: DataFrame, spec: WindowSpec = DEFAULT_WINDOWS, time_col: str = "event_time") -> DataFrame:
-    """Means per site, room and sliding window over the sensors of that room: site, room, start, end, t_avg, h_avg, readings."""
-    src = with_room(readings).where(F.col("room").isNotNull()).select("site", "room", time_col, "temperature", "humidity")
+    """Means per site, room and sliding window over all readings that carry that place.
+
+    Columns: site, room, start, end, t_avg, h_avg, readings. Readings without a room take no part.
+    """
+    src = readings.where(F.col("room").isNotNull()).select("site", "room", time_col, "temperature", "humidity")
     src = with_watermark(src, spec, time_col)
     return (
         src.groupBy("site", "room", sliding_window(spec, time_col).alias("window"))

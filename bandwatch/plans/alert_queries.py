@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from bandwatch.functions.timeparts import utc_date
 from bandwatch.operators import alerts as A
 from bandwatch.operators import bands as B
+from bandwatch.operators import live_replay as L
 from bandwatch.operators import readings as R
 from bandwatch.operators import windows as W
 from bandwatch.session import new_run_dir
@@ -157,11 +158,25 @@ def room_window_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
     A building-wide mean blends rooms kept at very different conditions (a cold
     room and an office); per-room means show which room crossed a band.
     """
-    means = W.room_window_means(readings_from_records(spark, tables_dir))
+    means = W.room_window_means(W.with_room(readings_from_records(spark, tables_dir)))
     bands = B.rule_bands(T.read_rules(spark, tables_dir))
     return B.match_bands(means, bands, keep=["site", "room", "start", "end", "t_avg", "h_avg"])
 
 
+def _closed_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return L.live_window_means(R.plausible_time(readings_from_records(spark, tables_dir)))
+
+
+def alert_delivery_latency(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How long after its window's end the live stream published each alert, looking for records every 10 s."""
+    return L.delivery_latency(_closed_windows(spark, tables_dir), rule_bands(spark, tables_dir))
+
+
+def late_alert_corrections(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Alerts that the live stream missed or raised without ground because readings came too late."""
+    return L.alert_corrections(_closed_windows(spark, tables_dir), rule_bands(spark, tables_dir))
+
+
 def publish_alerts(records: DataFrame, rules_csv: str, alerts_folder: str) -> DataFrame:
     """The whole job as one batch over topic records: rules loaded from the CSV file by header, all text;
     each alert's JSON published, with its columns, to ``alerts_folder``; returns what was published."""

@@ -1,7 +1,7 @@
 """Reference SQL (DuckDB dialect) stating what several jobs return.
 
 Each constant reads the input tables registered as views under their own names
-(sensor_records, reading_files, alert_rules) and computes, by a different route,
+(sensor_records, reading_files, alert_rules, devices) and computes, by a different route,
 the same rows as the Spark job of the same name; tests compare the two. Times
 are plain UTC timestamps.
 """
@@ -562,3 +562,116 @@ FROM m JOIN ({RULE_BANDS_SQL}) b
   ON (CASE b.metric WHEN 'temperature' THEN m.t_avg ELSE m.h_avg END) BETWEEN b.lo AND b.hi
 WHERE m.t_avg IS NOT NULL AND m.h_avg IS NOT NULL
 """
+
+# Payloads of both sources with the time they were received and the optional battery voltage.
+_FLEET_READINGS = f"""
+SELECT *, {_EVENT_TIME} AS event_time FROM (
+    SELECT record_time, {_PARSED_FIELDS},
+           CASE WHEN json_type(j, '$.battery') IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN json_extract(j, '$.battery')::DOUBLE END AS battery
+    FROM (
+        SELECT record_time, CASE WHEN try(json_type(txt)) = 'OBJECT' THEN txt::JSON END AS j FROM (
+            SELECT timezone('UTC', "timestamp") AS record_time, try(decode(value)) AS txt FROM sensor_records
+            UNION ALL SELECT timezone('UTC', file_mtime), value FROM reading_files
+        )
+    )
+)
+"""
+
+DEVICE_REGISTRY_AUDIT_SQL = f"""
+WITH sent AS (
+    SELECT sensor_id, count(*) AS n FROM ({_FLEET_READINGS}) WHERE sensor_id IS NOT NULL GROUP BY sensor_id
+), names AS (
+    SELECT sensor_id FROM sent UNION SELECT sensor_id FROM devices
+), folded AS (
+    SELECT lower(regexp_replace(sensor_id, '^\\s+|\\s+$', '', 'g')) AS f FROM devices
+)
+SELECT sensor_id,
+       CASE WHEN d.sensor_id IS NOT NULL THEN CASE WHEN s.n > 0 THEN 'ok' ELSE 'silent' END
+            WHEN lower(regexp_replace(sensor_id, '^\\s+|\\s+$', '', 'g')) IN (SELECT f FROM folded) THEN 'misspelt'
+            ELSE 'unregistered' END AS status,
+       coalesce(s.n, 0) AS readings, d.site, d.room
+FROM names LEFT JOIN sent s USING (sensor_id) LEFT JOIN devices d USING (sensor_id)
+"""
+
+FLEET_ROOM_ALERTS_SQL = f"""
+WITH placed AS (
+    SELECT d.site, d.room, r.event_time, r.temperature, r.humidity
+    FROM ({_FLEET_READINGS}) r JOIN devices d USING (sensor_id) WHERE d.site IS NOT NULL AND d.room IS NOT NULL
+), m AS (
+    SELECT site, room, "start", "end", avg(temperature)::DOUBLE AS t_avg, avg(humidity)::DOUBLE AS h_avg
+    FROM ({_assigned("SELECT * FROM placed")}) GROUP BY 1, 2, 3, 4
+)
+SELECT m.site, m.room, m."start", m."end", m.t_avg, m.h_avg, b.code, b.message
+FROM m JOIN ({RULE_BANDS_SQL}) b ON (CASE b.metric WHEN 'temperature' THEN m.t_avg ELSE m.h_avg END) BETWEEN b.lo AND b.hi
+WHERE m.t_avg IS NOT NULL AND m.h_avg IS NOT NULL
+"""
+
+LOW_BATTERY_SENSORS_SQL = f"""
+WITH latest AS (
+    SELECT sensor_id, event_time, battery FROM ({_FLEET_READINGS})
+    WHERE sensor_id IS NOT NULL AND battery IS NOT NULL AND NOT isnan(battery) AND event_time <= record_time + INTERVAL 1 HOUR
+    QUALIFY row_number() OVER (PARTITION BY sensor_id ORDER BY event_time DESC, battery) = 1
+)
+SELECT sensor_id, site, room, event_time, battery, low_battery_volts
+FROM latest JOIN devices USING (sensor_id) WHERE battery < low_battery_volts
+"""
+
+SENSOR_CALIBRATION_DRIFT_SQL = f"""
+WITH hourly AS (
+    SELECT sensor_id, d.site, d.room, date_trunc('hour', event_time) AS hour, avg(temperature) AS own
+    FROM ({_FLEET_READINGS}) JOIN devices d USING (sensor_id)
+    WHERE d.site IS NOT NULL AND d.room IS NOT NULL AND temperature NOT IN (-127, 85) AND event_time <= record_time + INTERVAL 1 HOUR
+    GROUP BY ALL
+), compared AS (
+    SELECT a.sensor_id, a.site, a.room, a.hour, a.own, avg(b.own) AS others
+    FROM hourly a JOIN hourly b ON a.site = b.site AND a.room = b.room AND a.hour = b.hour AND a.sensor_id <> b.sensor_id
+    GROUP BY ALL
+)
+SELECT sensor_id, hour::DATE AS day, site, room, count(*) AS hours, avg(own) AS own_mean, avg(others) AS neighbour_mean
+FROM compared GROUP BY ALL
+"""
+
+# Windows as the live stream had them: triggers every 10 s, a watermark 10 s behind the latest event time that arrived.
+_LIVE_WINDOWS = f"""
+WITH r AS (
+    SELECT *, make_timestamp(-((-epoch_us(record_time)) // 10000000) * 10000000) AS cut
+    FROM ({READINGS_FLATTEN_SQL}) WHERE event_time <= record_time + INTERVAL 1 HOUR
+), a AS (
+    SELECT * EXCLUDE (cut), CASE WHEN cut < record_time THEN cut + INTERVAL 10 SECOND ELSE cut END AS arrived FROM r
+), marks AS (
+    SELECT arrived, max(max(event_time)) OVER (ORDER BY arrived) - INTERVAL 10 SECOND AS after,
+           max(max(event_time)) OVER (ORDER BY arrived ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) - INTERVAL 10 SECOND AS before
+    FROM a GROUP BY arrived
+), closings AS (
+    SELECT after, min(arrived) AS emitted_at FROM marks GROUP BY after
+), w AS (
+    SELECT "start", "end", avg(temperature)::DOUBLE AS t_avg, avg(humidity)::DOUBLE AS h_avg,
+           (avg(temperature) FILTER (before IS NULL OR "end" > before))::DOUBLE AS live_t_avg,
+           (avg(humidity) FILTER (before IS NULL OR "end" > before))::DOUBLE AS live_h_avg
+    FROM ({_assigned("SELECT a.*, marks.before FROM a JOIN marks USING (arrived)")}) GROUP BY 1, 2
+)
+SELECT w.*, c.emitted_at FROM w ASOF JOIN closings c ON w."end" <= c.after
+"""
+
+_LIVE_ALERTS = _alerts(f'SELECT "start", "end", live_t_avg AS t_avg, live_h_avg AS h_avg FROM ({_LIVE_WINDOWS})')
+
+ALERT_DELIVERY_LATENCY_SQL = f"""
+SELECT l.*, w.emitted_at, (epoch_us(w.emitted_at) - epoch_us(l."end")) / 1000000.0::DOUBLE AS latency_seconds
+FROM ({_LIVE_ALERTS}) l JOIN ({_LIVE_WINDOWS}) w ON l."start" = w."start"
+"""
+
+LATE_ALERT_CORRECTIONS_SQL = f"""
+WITH live AS (SELECT DISTINCT "start", code, message FROM ({_LIVE_ALERTS})),
+complete AS (SELECT DISTINCT "start", code, message FROM ({_alerts(f'SELECT "start", "end", t_avg, h_avg FROM ({_LIVE_WINDOWS})')})),
+changed AS (
+    SELECT *, 'missed' AS correction FROM (SELECT * FROM complete EXCEPT SELECT * FROM live)
+    UNION ALL SELECT *, 'unfounded' FROM (SELECT * FROM live EXCEPT SELECT * FROM complete)
+)
+SELECT "start", "end", code, message, correction, live_t_avg, live_h_avg, t_avg, h_avg
+FROM changed JOIN ({_LIVE_WINDOWS}) USING ("start")
+"""
+
+LANDED_READINGS_TOPIC_SQL = f"""
+SELECT sensor_id, ts_seconds AS "timestamp", temperature, humidity FROM ({_LANDED_READINGS})
+WHERE sensor_id IS NOT NULL OR ts_seconds IS NOT NULL
+"""

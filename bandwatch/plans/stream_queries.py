@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, IntegerType, StructField, StructType, TimestampType
 
 from bandwatch.functions.alert_json import parse_alert_value
+from bandwatch.functions.payload import bytes_to_text, parse_payload
 from bandwatch.functions.timeparts import utc_date
 from bandwatch.operators import alerts as A
 from bandwatch.operators import readings as R
@@ -27,6 +28,7 @@ from bandwatch.session import new_run_dir, read_written
 from bandwatch.sources import tables as T
 from bandwatch.sources.rules_csv import preview_rules
 from bandwatch.operators.bands import bands_for_join, rule_bands
+from bandwatch.settings import READINGS_TOPIC
 from bandwatch.streaming import runs, sinks
 from bandwatch.streaming.stateful import OPEN_EPISODE_SCHEMA, drop_retries, episode_state, episodes, quarantine_late
 
@@ -113,6 +115,32 @@ def records_land(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_landed(spark, f"{run}/records", records.schema)
 
 
+def publish_landed_lines(lines: DataFrame, folder: str, checkpoint: str, topic: str = READINGS_TOPIC) -> None:
+    """Publish landed JSON lines, a stream over Parquet files, to a folder of topic records.
+
+    A record's key follows from the file and row that its line was read from, so a line delivered again after a failure
+    keeps its key. Lines that give neither a sensor nor a time are left out.
+    """
+    place = F.concat_ws("#", "_metadata.file_path", F.col("_metadata.row_index").cast("string")).alias("place")
+    p = parse_payload(F.col("value"))
+    readings = lines.select(place, p.alias("p")).select("place", "p.sensor_id", F.col("p.timestamp").alias("ts_seconds"), "p.temperature", "p.humidity")
+    readings = readings.where(F.col("sensor_id").isNotNull() | F.col("ts_seconds").isNotNull())
+    runs.drain(sinks.to_folder(R.encode_readings(readings, F.col("place")).select(F.lit(topic).alias("topic"), "key", "value"), folder, checkpoint))
+
+
+def landed_readings_topic_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Gateway lines published to the readings topic as they land, in the devices' wire format.
+
+    The job is stopped and started again on its checkpoint, which publishes nothing twice. Records are read back and
+    parsed as the alert job would.
+    """
+    run = new_run_dir(spark, "landed_readings_topic_stream")
+    for _ in range(2):
+        publish_landed_lines(T.read_records_stream(spark, tables_dir, T.LANDED_TABLE), f"{run}/topic", f"{run}/checkpoint")
+    records = read_written(spark, f"{run}/topic", "topic STRING, key BINARY, value BINARY")
+    return records.select("topic", "key", "value", parse_payload(bytes_to_text("value")).alias("p")).select("topic", "key", "value", "p.*")
+
+
 def per_sensor_alerts_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each sensor's own sliding means tested against the rules, emitted once the window is final."""
     readings = R.flatten_readings(_stream(spark, tables_dir))

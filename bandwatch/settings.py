@@ -14,6 +14,9 @@ METRIC_MEANS = {"temperature": "t_avg", "humidity": "h_avg"}
 # The seven columns of the rule file, in file order.
 RULE_COLUMNS = ["id", "humidity_min", "humidity_max", "temperature_min", "temperature_max", "code", "message"]
 
+# The topic that devices and gateways publish readings to.
+READINGS_TOPIC = "fac09_sensor_readings"
+
 # The seven columns of a topic record as Spark's Kafka source delivers it.
 RECORD_COLUMNS = ["key", "value", "topic", "partition", "offset", "timestamp", "timestampType"]
 

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 RECORDS_TABLE = "sensor_records"
 LANDED_TABLE = "reading_files"
 RULES_TABLE = "alert_rules"
+DEVICES_TABLE = "devices"
 
 
 def table_path(tables_dir: str, name: str) -> str:
@@ -32,19 +33,24 @@ def read_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, RULES_TABLE)
 
 
-def read_records_stream(spark: SparkSession, tables_dir: str, **options: str) -> DataFrame:
-    """The records table as a file stream, read from its first file on.
+def read_devices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The device registry: sensor_id (no name twice), site, room, low_battery_volts."""
+    return read_table(spark, tables_dir, DEVICES_TABLE)
+
+
+def read_records_stream(spark: SparkSession, tables_dir: str, table: str = RECORDS_TABLE, **options: str) -> DataFrame:
+    """The records table, or another one, as a file stream, read from its first file on.
 
     A table that is a folder of part files is watched itself. For a table that is one
     file, the folder around it is watched and the file picked out by name. Extra options
     (for example ``maxFilesPerTrigger``) pass through.
     """
-    schema = read_records(spark, tables_dir).schema
-    table = table_path(tables_dir, RECORDS_TABLE)
-    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(table)
+    schema = read_table(spark, tables_dir, table).schema
+    location = table_path(tables_dir, table)
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(location)
     if path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(path).isDirectory():
-        return read_records_folder_stream(spark, table, schema, **options)
-    return read_records_folder_stream(spark, tables_dir, schema, pathGlobFilter=f"{RECORDS_TABLE}.parquet", **options)
+        return read_records_folder_stream(spark, location, schema, **options)
+    return read_records_folder_stream(spark, tables_dir, schema, pathGlobFilter=f"{table}.parquet", **options)
 
 
 def read_records_folder_stream(spark: SparkSession, folder: str, schema, **options: str) -> DataFrame:

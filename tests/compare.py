@@ -13,7 +13,7 @@ import tempfile
 
 import duckdb
 
-INPUT_TABLES = ("sensor_records", "reading_files", "alert_rules")
+INPUT_TABLES = ("sensor_records", "reading_files", "alert_rules", "devices")
 
 
 def connect(tables_dir: str) -> duckdb.DuckDBPyConnection:

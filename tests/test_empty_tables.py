@@ -8,14 +8,14 @@ import os
 
 import pytest
 
-from bandwatch.plans import alert_queries, model_queries, record_queries, sensor_queries, stream_queries, upsert_queries
+from bandwatch.plans import alert_queries, device_queries, model_queries, record_queries, sensor_queries, stream_queries, upsert_queries
 from conftest import data_dir
 
-TABLES = ("sensor_records", "reading_files", "alert_rules")
+TABLES = ("sensor_records", "reading_files", "alert_rules", "devices")
 
 
 def _jobs():
-    for module in (alert_queries, record_queries, sensor_queries, stream_queries, upsert_queries, model_queries):
+    for module in (alert_queries, device_queries, record_queries, sensor_queries, stream_queries, upsert_queries, model_queries):
         for name, fn in inspect.getmembers(module, inspect.isfunction):
             params = list(inspect.signature(fn).parameters)
             if fn.__module__ == module.__name__ and not name.startswith("_") and params[:2] == ["spark", "tables_dir"]:

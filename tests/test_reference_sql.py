@@ -8,6 +8,7 @@ from __future__ import annotations
 import pytest
 
 from bandwatch.plans import alert_queries as aq
+from bandwatch.plans import device_queries as dq
 from bandwatch.plans import record_queries as rq
 from bandwatch.plans import reference_sql as ref
 from bandwatch.plans import sensor_queries as sq
@@ -78,6 +79,13 @@ CASES = [
     (stq.hourly_rollup_stream, ref.HOURLY_ROLLUP_STREAM_SQL, None),
     (stq.time_guarded_alerts_stream, ref.TIME_GUARDED_ALERTS_STREAM_SQL, None),
     (stq.sensor_latest_stream_upsert, ref.SENSOR_LATEST_UPSERT_SQL, None),
+    (stq.landed_readings_topic_stream, ref.LANDED_READINGS_TOPIC_SQL, ["sensor_id", "timestamp", "temperature", "humidity"]),
+    (dq.device_registry_audit, ref.DEVICE_REGISTRY_AUDIT_SQL, None),
+    (dq.fleet_room_alerts, ref.FLEET_ROOM_ALERTS_SQL, None),
+    (dq.low_battery_sensors, ref.LOW_BATTERY_SENSORS_SQL, None),
+    (dq.sensor_calibration_drift, ref.SENSOR_CALIBRATION_DRIFT_SQL, None),
+    (aq.alert_delivery_latency, ref.ALERT_DELIVERY_LATENCY_SQL, None),
+    (aq.late_alert_corrections, ref.LATE_ALERT_CORRECTIONS_SQL, None),
 ]
 
 

@@ -147,3 +147,9 @@ def test_late_capture_matches_what_back_to_back_batches_drop(spark, scratch):
     late = stq.drain_late_quarantine(stream(), os.path.join(scratch, "late"), os.path.join(scratch, "progress"), os.path.join(scratch, "cp_late"))
     got = {(int(r.event_time.timestamp() - T0), r.late_windows) for r in late.collect()}
     assert got == {(30, 2)}
+
+
+def test_published_lines_have_keys_of_their_own(spark, sf001):
+    rows = stq.landed_readings_topic_stream(spark, sf001)
+    keys = rows.selectExpr("count(*) as n", "count(distinct key) as keys", "min(length(key)) as low", "max(length(key)) as high").first()
+    assert keys["n"] == keys["keys"] > 0 and keys["low"] == keys["high"] == 38
