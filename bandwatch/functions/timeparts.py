@@ -49,6 +49,14 @@ def utc_date(ts: Column | str) -> Column:
     return F.date_from_unix_date(days)
 
 
+def layout_date(ts: Column | str) -> Column:
+    """The UTC date whose folder holds a row. Times that are missing or past the year 9999 share that year's last day.
+
+    Milliseconds sent as seconds spread one real week over thousands of far-future dates; each would be a folder.
+    """
+    return F.least(utc_date(ts), F.lit("9999-12-31").cast("date"))
+
+
 def seconds_between(later: Column | str, earlier: Column | str) -> Column:
     """``later - earlier`` in seconds as a double, exact to the microsecond."""
     return (F.unix_micros(_c(later)) - F.unix_micros(_c(earlier))).cast("double") / F.lit(float(MICROS_PER_SECOND))

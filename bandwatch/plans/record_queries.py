@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from bandwatch.functions.payload import bytes_to_text, event_time, parse_payload
-from bandwatch.functions.timeparts import utc_date
+from bandwatch.functions.timeparts import layout_date
 from bandwatch.operators import alerts as A
 from bandwatch.operators import duplicates as D
 from bandwatch.operators import quality as Qy
@@ -23,10 +23,12 @@ def _with_string_column(schema: StructType, name: str) -> StructType:
 def write_by_date(df: DataFrame, path: str, time_col: str, date_col: str = "event_date") -> DataFrame:
     """Write a table laid out in one folder per UTC date of ``time_col``; return it read back.
 
-    The date folder is read back as text and dropped, so far-future or missing dates
-    never need date parsing on the way back.
+    Rows are rebalanced by date first, so a date gets a few well-filled files, not one
+    from every task, and a date with many rows is still written by many tasks. The date
+    folder is read back as text and dropped.
     """
-    df.withColumn(date_col, utc_date(time_col)).write.partitionBy(date_col).parquet(path)
+    dated = df.withColumn(date_col, layout_date(time_col)).hint("rebalance", F.col(date_col))
+    dated.write.partitionBy(date_col).parquet(path)
     spark = df.sparkSession
     return spark.read.schema(_with_string_column(df.schema, date_col)).parquet(path).drop(date_col)
 

@@ -18,7 +18,7 @@ from pyspark.sql.types import DateType, IntegerType, StructField, StructType, Ti
 
 from bandwatch.functions.alert_json import parse_alert_value
 from bandwatch.functions.payload import bytes_to_text, parse_payload
-from bandwatch.functions.timeparts import utc_date
+from bandwatch.functions.timeparts import layout_date, utc_date
 from bandwatch.operators import alerts as A
 from bandwatch.operators import readings as R
 from bandwatch.operators import sensors as S
@@ -153,7 +153,7 @@ def per_sensor_alerts_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
 def hourly_rollup_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per-sensor hourly summaries, each hour emitted once when final, written laid out by date."""
     rollup = S.hourly_rollup(R.flatten_readings(_stream(spark, tables_dir)))
-    dated = rollup.withColumn("date", utc_date("hour"))
+    dated = rollup.withColumn("date", layout_date("hour"))
     run = new_run_dir(spark, "hourly_rollup_stream")
     runs.drain(sinks.to_folder(dated, f"{run}/rollup", f"{run}/checkpoint", partition_by=["date"]))
     return _read_back(spark, f"{run}/rollup", rollup)

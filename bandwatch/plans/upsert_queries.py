@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, DoubleType, IntegerType, LongType, StringType, StructField, StructType, TimestampType
 
-from bandwatch.functions.timeparts import utc_date
+from bandwatch.functions.timeparts import layout_date
 from bandwatch.operators import alerts as A
 from bandwatch.operators import readings as R
 from bandwatch.operators import upserts as U
@@ -70,7 +70,7 @@ def sensor_latest_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
 def readings_rows(readings: DataFrame) -> DataFrame:
     """Readings of the readings table: known sensor and event time, with the event date they are laid out by."""
     return readings.where(F.col("sensor_id").isNotNull() & F.col("event_time").isNotNull()).select(
-        *SENSOR_LATEST_SCHEMA.fieldNames(), utc_date("event_time").alias("event_date")
+        *SENSOR_LATEST_SCHEMA.fieldNames(), layout_date("event_time").alias("event_date")
     )
 
 

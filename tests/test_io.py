@@ -7,6 +7,8 @@ import os
 
 from pyspark.sql import functions as F
 
+from bandwatch.functions.payload import event_time
+from bandwatch.plans.record_queries import write_by_date
 from bandwatch.plans import alert_queries as aq
 from bandwatch.plans import stream_queries as stq
 from bandwatch.sources import kafka
@@ -62,3 +64,11 @@ def test_landing_resumes_with_new_records(spark, sf001, scratch):
     assert landed.count() == records.count()
     assert landed.select("topic", "partition", "offset").distinct().count() == records.count()
     assert landed.drop("event_date").exceptAll(records).count() == 0
+
+
+def test_broken_clocks_add_one_date_folder(spark, scratch):
+    times = [1748822400.0, 1748908800.0, 1748822400000.0, 1748908800000.0, 1749000000000.0, None]
+    rows = spark.createDataFrame([(i, t) for i, t in enumerate(times)], "n int, seconds double").select("n", event_time("seconds").alias("event_time"))
+    written = write_by_date(rows, f"{scratch}/by_date", "event_time")
+    assert written.exceptAll(rows).count() == 0 and written.count() == len(times)
+    assert len([f for f in os.listdir(f"{scratch}/by_date") if f.startswith("event_date=")]) == 3
