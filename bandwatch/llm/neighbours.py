@@ -117,8 +117,8 @@ def nearest_neighbours(rows: DataFrame, queries: DataFrame, k: int = 10, beam: i
 
     ``score`` is the Euclidean distance in double precision; ties go to the smaller key, and a query never finds its own
     key. Vectors that are null, empty, zero or hold a null or non-finite component take no part, and only vectors of
-    equal length are compared. Equal vectors are one node of the graph, whatever their number. Queries meet the shards
-    block by block, so neither side is ever held whole.
+    equal length are compared. Equal vectors are one node of the graph, whatever their number. Every block of queries
+    meets every shard as a row of its own, so neither side is ever held whole and the searches spread over all tasks.
     """
     vectors = usable_vectors(rows, key, vector)
     shards = max(1, -(-vectors.count() // shard_rows))
@@ -130,14 +130,15 @@ def nearest_neighbours(rows: DataFrame, queries: DataFrame, k: int = 10, beam: i
         order = np.argsort(which.ravel(), kind="stable")
         starts = np.searchsorted(which.ravel()[order], np.arange(len(distinct) + 1))
         index = (Graph(distinct), distinct, group["id"].to_numpy()[order], starts)
-        return pd.DataFrame({"dims": group["dims"].iloc[:1], "index": [pickle.dumps(index)]})
+        return pd.DataFrame({"dims": group["dims"].iloc[:1], "shard": group["shard"].iloc[:1], "index": [pickle.dumps(index)]})
 
-    graphs = materialize(sharded.groupBy("dims", "shard").applyInPandas(build, "dims int, index binary"), "graphs")
+    graphs = materialize(sharded.groupBy("dims", "shard").applyInPandas(build, "dims int, shard long, index binary"), "graphs")
     asked = usable_vectors(queries, key, vector)
     blocks = max(1, -(-asked.count() // query_rows))
     block = F.pmod(F.xxhash64(F.lit("query"), "id"), F.lit(blocks)).cast("int")
     asked = asked.groupBy(F.size("vector").alias("dims"), block.alias("block")).agg(F.collect_list(F.struct("id", "vector")).alias("queries"))
     graphs = graphs.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
+    asked = asked.withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(shards - 1)).cast("array<long>")))
 
     def search(batches):
         for batch in batches:
@@ -156,6 +157,6 @@ def nearest_neighbours(rows: DataFrame, queries: DataFrame, k: int = 10, beam: i
                         found += [(int(asked_ids[i]), v, float(s)) for s, v in sorted(hits)[:k]]
                     yield pd.DataFrame(found, columns=["query_id", "id", "score"]).astype({"query_id": "int64", "id": "int64", "score": float})
 
-    found = graphs.join(asked, ["dims", "block"]).select("index", "queries").mapInPandas(search, "query_id long, id long, score double")
+    found = graphs.join(asked, ["dims", "shard", "block"]).select("index", "queries").mapInPandas(search, "query_id long, id long, score double")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy("score", "id"))
     return found.select("query_id", rank.alias("rank"), F.col("id").alias(key), "score").filter(F.col("rank") <= k)
