@@ -19,6 +19,7 @@ from pyspark.sql.types import DateType, IntegerType, StructField, StructType, Ti
 from bandwatch.functions.alert_json import parse_alert_value
 from bandwatch.functions.payload import bytes_to_text, parse_payload
 from bandwatch.functions.timeparts import layout_date, utc_date
+from bandwatch.jobs import print_backlog
 from bandwatch.operators import alerts as A
 from bandwatch.operators import readings as R
 from bandwatch.operators import sensors as S
@@ -52,16 +53,7 @@ def sensor_alerts_drain(spark: SparkSession, tables_dir: str) -> DataFrame:
     preview_rules(rules)
     alerts = A.alert_pipeline(_stream(spark, tables_dir), rules)
     run = new_run_dir(spark, "sensor_alerts_drain")
-
-    def printer(batch: DataFrame, _batch_id: int) -> None:
-        sinks.print_lines(batch, "value")
-
-    writer = (
-        alerts.writeStream.outputMode("append")
-        .foreachBatch(sinks.each_batch_to(f"{run}/alerts", also=printer))
-        .option("checkpointLocation", f"{run}/checkpoint")
-    )
-    runs.drain(writer, spark=spark, partitions=runs.window_state_partitions(spark))
+    print_backlog(spark, alerts, run)
     return _read_back(spark, f"{run}/alerts", alerts)
 
 
@@ -71,6 +63,13 @@ def published_alerts(spark: SparkSession, topic_folder: str) -> DataFrame:
     return records.select(parse_alert_value("value").alias("a"), "value").select("a.*", "value")
 
 
+def delivered_alerts(spark: SparkSession, state: str, alerts_folder: str) -> DataFrame:
+    """Every alert that the alert service delivered, by sink: what it printed, and what the topic folder holds."""
+    topic = published_alerts(spark, alerts_folder)
+    printed = read_written(spark, f"{state}/console/alerts", topic.schema).select(*topic.columns)
+    return printed.select(F.lit("console").alias("sink"), "*").unionByName(topic.select(F.lit("topic").alias("sink"), "*"))
+
+
 def sensor_alerts_topic_stream(spark: SparkSession, tables_dir: str, interval: str = "10 seconds") -> DataFrame:
     """The long-running job: checks for new records every ``interval`` and publishes final alerts as unkeyed records.
 

@@ -39,18 +39,22 @@ def read_devices(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def read_records_stream(spark: SparkSession, tables_dir: str, table: str = RECORDS_TABLE, **options: str) -> DataFrame:
-    """The records table, or another one, as a file stream, read from its first file on.
+    """The records table, or another one, as a file stream, read from its first file on."""
+    return read_path_stream(spark, table_path(tables_dir, table), **options)
 
-    A table that is a folder of part files is watched itself. For a table that is one
-    file, the folder around it is watched and the file picked out by name. Extra options
-    (for example ``maxFilesPerTrigger``) pass through.
+
+def read_path_stream(spark: SparkSession, location: str, **options: str) -> DataFrame:
+    """The Parquet rows at ``location`` as a file stream, read from the first file on.
+
+    A folder of part files is watched itself. For a single file, the folder around it is
+    watched and the file picked out by name. Extra options (for example
+    ``maxFilesPerTrigger``) pass through.
     """
-    schema = read_table(spark, tables_dir, table).schema
-    location = table_path(tables_dir, table)
+    schema = spark.read.parquet(location).schema
     path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(location)
     if path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(path).isDirectory():
         return read_records_folder_stream(spark, location, schema, **options)
-    return read_records_folder_stream(spark, tables_dir, schema, pathGlobFilter=f"{table}.parquet", **options)
+    return read_records_folder_stream(spark, path.getParent().toString(), schema, pathGlobFilter=path.getName(), **options)
 
 
 def read_records_folder_stream(spark: SparkSession, folder: str, schema, **options: str) -> DataFrame:
