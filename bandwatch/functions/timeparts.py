@@ -60,7 +60,3 @@ def layout_date(ts: Column | str) -> Column:
 def seconds_between(later: Column | str, earlier: Column | str) -> Column:
     """``later - earlier`` in seconds as a double, exact to the microsecond."""
     return (F.unix_micros(_c(later)) - F.unix_micros(_c(earlier))).cast("double") / F.lit(float(MICROS_PER_SECOND))
-
-
-def plus_seconds(ts: Column | str, seconds: int) -> Column:
-    return F.timestamp_micros(F.unix_micros(_c(ts)) + F.lit(seconds * MICROS_PER_SECOND))

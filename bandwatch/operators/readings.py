@@ -71,11 +71,6 @@ def lines_to_readings(lines: DataFrame) -> DataFrame:
     )
 
 
-def metric_readings(readings: DataFrame) -> DataFrame:
-    """The columns window aggregates need; lets the scan prune everything else."""
-    return readings.select("sensor_id", "event_time", "temperature", "humidity")
-
-
 def _time_is_plausible(max_ahead_seconds: int):
     ahead = F.unix_micros("event_time") - F.unix_micros("record_time")
     return F.col("event_time").isNotNull() & (ahead <= F.lit(max_ahead_seconds * MICROS_PER_SECOND))

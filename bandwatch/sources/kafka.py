@@ -57,12 +57,6 @@ def read_topic_stream(spark: SparkSession, options: Mapping[str, str]) -> DataFr
     return spark.readStream.format("kafka").options(**options).load()
 
 
-def read_topic_batch(spark: SparkSession, options: Mapping[str, str]) -> DataFrame:
-    """The retained records of the topic as a table (batch read)."""
-    opts = {k: v for k, v in options.items() if k not in ("maxOffsetsPerTrigger",)}
-    return spark.read.format("kafka").options(**opts).load()
-
-
 def sink_options(topic: str, brokers: Sequence[str] | str, security: Mapping[str, str] | None = None) -> dict[str, str]:
     opts = client_options(brokers, security)
     opts["topic"] = topic
