@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from bandwatch.llm.language import fit_language, identify_language
 from bandwatch.llm.mixing import mix_sources, repeat_documents
-from bandwatch.llm.near_duplicates import near_duplicates
+from bandwatch.llm.near_duplicates import NearDuplicateSettings, near_duplicates
 from bandwatch.llm.packing import pack_documents, tokenizer_file
 from bandwatch.llm.toxicity import fit_toxicity, labelled_texts, score_toxicity
 from bandwatch.session import materialize
@@ -36,8 +36,8 @@ def drop_unknown_language(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest id of each group of near copies."""
-    return only(docs, materialize(near_duplicates(docs).filter("kept").select("doc_id"), "first_copies"))
+    """The document with the smallest id of each group of near copies: 80 % of the distinct five-word shingles in common."""
+    return only(docs, materialize(near_duplicates(docs, NearDuplicateSettings(percent=80)).filter("kept").select("doc_id"), "first_copies"))
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

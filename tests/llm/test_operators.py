@@ -11,6 +11,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from bandwatch.llm.components import connected_components
 from bandwatch.llm.language import fit_language, identify_language
 from bandwatch.llm.language_model import score_documents
@@ -115,6 +116,14 @@ def test_near_duplicates_match_brute_force(spark, nothing):
     assert near_duplicates(nothing).count() == 0
 
 
+def test_corpus_drops_copies_of_82_percent(spark):
+    words = [f"w{i}" for i in range(54)]
+    near = [*words[:27], "other", *words[28:]]  # 45 of 55 shingles in common
+    far = [*words[:15], "other", *words[16:40], "other", *words[41:]]  # 40 of 60
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate((words, near, far))], "doc_id long, text string")
+    assert {r.doc_id for r in corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()} == {0, 2}
+
+
 def test_mix_meets_targets_and_repeats_text(spark, documents, nothing):
     rows = mix_sources(documents).join(documents.select("doc_id", "source"), "doc_id").collect()
     sources = {}
