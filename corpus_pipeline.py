@@ -7,6 +7,7 @@ Parquet under the checkpoint folder and reads them again, so a lost executor nev
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from bandwatch.llm.language import fit_language, identify_language
 from bandwatch.llm.mixing import mix_sources, repeat_documents
@@ -29,10 +30,13 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_unknown_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents in one language that the model knows; texts without letters or torn between two languages go."""
+    """Documents in languages that the model knows; texts without letters go.
+
+    ``ambiguous`` is added: it marks texts that a second language fits almost as well, such as those written in both.
+    """
     model = fit_language(docs.select(docs["doc_id"].alias("key"), "text", "lang"))
-    found = identify_language(docs, model).filter("lang_pred != 'und' and not ambiguous")
-    return only(docs, materialize(found.select("doc_id"), "known_language"))
+    found = identify_language(docs.select(F.struct(*docs.columns).alias("row"), "text"), model, key="row")
+    return found.filter("lang_pred != 'und'").select("row.*", "ambiguous")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

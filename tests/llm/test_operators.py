@@ -84,6 +84,13 @@ def test_language_of_held_out_texts(spark, documents, nothing):
     assert identify_language(nothing, fit_language(nothing.withColumn("key", nothing["doc_id"]))).count() == 0
 
 
+def test_corpus_keeps_texts_in_two_languages(spark, documents):
+    mixed = [(1000 + k, " ".join(WORDS["en"] * k + WORDS["de"] * (60 - k)), None) for k in range(61)]
+    docs = documents.select("doc_id", "text", "lang").unionAll(spark.createDataFrame(mixed, "doc_id long, text string, lang string"))
+    got = {r.doc_id: r.ambiguous for r in corpus_pipeline.drop_unknown_language(spark, docs, "").collect()}
+    assert set(got) == {*range(150), 152, *range(1000, 1061)} and any(got.values())
+
+
 def test_components_of_a_long_chain(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(10, 60)] + [(5, 5), (3, 7), (7, 3), (None, 4)], "a long, b long")
     got = dict(connected_components(links).collect())
