@@ -1,9 +1,15 @@
 """Documents scored by a masked language model: how likely is each word, given the words on both sides?
 
 A small window network embeds the two words before and after a position and predicts the word between them: first its
-class, a group of words of like frequency, then the word within its class. Word counts and training cover all documents.
-Each task trains its own copy on masked positions of its texts, and the copies are averaged. A document's score is the
-sum of its words' log-probabilities, its pseudo-log-likelihood.
+class, a group of words of like frequency, then the word itself by yes-or-no turns down a tree over its class. Every turn
+is scored by the network. Word counts and training cover all documents.
+
+Frequent words have vectors and a leaf of their own, and their number grows with the corpus. Rarer words share leaves by
+hash; within its leaf a word has the share that its exact count gives it, so a word seen once is the least likely.
+
+Training takes the documents in rounds. In each round all tasks start from the same network and train it on their own
+texts, and their changes are averaged into the network that the next round starts from. A document's score is the sum of
+its words' log-probabilities, its pseudo-log-likelihood.
 """
 
 from __future__ import annotations
@@ -11,31 +17,49 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bandwatch.llm.batches import text_batches
-from bandwatch.llm.hashing import mix, word_hashes
+from bandwatch.llm.hashing import word_hashes
+from bandwatch.session import materialize
 
-WORDS, RARE, CLASSES, SIZE = 8192, 256, 64, 24
+#: A word seen this often has vectors of its own, and so have the ``LEAST_WORDS`` most frequent ones in any corpus.
+#: ``MOST_WORDS`` bounds the network's memory, at about 200 bytes a word.
+OFTEN, LEAST_WORDS, MOST_WORDS = 50, 8192, 1 << 19
+CLASSES, SIZE = 64, 24
 WINDOW = (-2, -1, 1, 2)
 #: Positions computed at once; bounds memory whatever a text's length.
-STEP = 32_768
-SHAPES = {"embed": (WORDS + RARE + 1, SIZE), "place": (len(WINDOW), SIZE), "bias": (SIZE,), "out": (SIZE, CLASSES), "out_bias": (CLASSES,)}
+STEP = 1024
+#: Rows of the network that are averaged together.
+BLOCK = 512
 
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """The most frequent words' hashes, sorted, with their ids. Other words share ``RARE`` buckets by hash."""
+    """The frequent words' hashes, sorted, with their ids. Other words share the last ``rare`` ids by hash.
+
+    ``turns`` from ``starts[id]`` to ``starts[id + 1]`` lead to an id within its class: at ``nodes`` it goes right (1) or
+    left (0). ``odds`` and ``class_odds`` are log-odds that hold without any context. ``log_size`` is the log of a shared
+    id's count, 0 for the others. ``below`` is the count from which words have an id of their own.
+    """
 
     hashes: np.ndarray
     ids: np.ndarray
+    rare: int
     classes: np.ndarray
-    log_share: np.ndarray
+    starts: np.ndarray
+    nodes: np.ndarray
+    turns: np.ndarray
+    odds: np.ndarray
+    class_odds: np.ndarray
+    log_size: np.ndarray
+    below: int
 
     def encode(self, hashes: np.ndarray) -> np.ndarray:
-        rare = (WORDS + hashes % np.uint64(RARE)).astype(np.int64)
+        rare = (len(self.hashes) + (hashes & np.uint64(self.rare - 1))).astype(np.int64)
         if not len(self.hashes):
             return rare
         at = np.minimum(np.searchsorted(self.hashes, hashes), len(self.hashes) - 1)
@@ -52,92 +76,195 @@ def word_counts(documents: DataFrame) -> DataFrame:
     return documents.select("text").mapInArrow(count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
-def build_vocabulary(documents: DataFrame) -> Vocabulary:
-    """Words by falling frequency, cut into classes that each hold about the same share of all text."""
-    counts = word_counts(documents).withColumn("bucket", F.pmod("word", F.lit(RARE)))
-    top = counts.orderBy(F.desc("n"), "word").limit(WORDS).toArrow()
-    total = counts.agg(F.sum("n")).first()[0] or 0
-    words, n = top["word"].to_numpy().astype(np.int64).view(np.uint64), top["n"].to_numpy().astype(float)
-    sizes = np.full(WORDS + RARE + 1, 0.5)
-    sizes[: len(n)] += n
-    sizes[WORDS : WORDS + RARE] += max(total - n.sum(), 0) / RARE
+def own_from(counts: DataFrame) -> int:
+    """The count from which words have an id of their own."""
+    levels = counts.groupBy(F.least("n", F.lit(1_000_000)).alias("n")).agg(F.count("*").alias("words")).toArrow()
+    n, words = levels["n"].to_numpy(), levels["words"].to_numpy()
+    order = np.argsort(-n)
+    n, through = n[order], np.cumsum(words[order])
+    fits = lambda most: int(n[through <= most].min(initial=1_000_001))
+    return max(min(OFTEN, fits(LEAST_WORDS)), fits(MOST_WORDS))
+
+
+def build_vocabulary(counts: DataFrame) -> Vocabulary:
+    """Words by falling frequency, cut into classes, and each class into a tree whose turns halve its share of all text."""
+    below = own_from(counts)
+    top = counts.filter(F.col("n") >= below).toArrow()
+    words, n = top["word"].to_numpy().view(np.uint64), top["n"].to_numpy().astype(float)
+    order = np.lexsort([words, -n])
+    words, n = words[order], n[order]
+    rare = 1 << max(8, (len(n) // 16).bit_length())
+    shared = counts.filter(F.col("n") < below).groupBy(F.col("word").bitwiseAND(rare - 1).alias("at")).agg(F.sum("n").alias("n")).toArrow()
+    rest = np.zeros(rare)
+    rest[shared["at"].to_numpy()] = shared["n"].to_numpy()
+    sizes = np.append(n, np.maximum(rest, 0.5))
     through = np.cumsum(np.sqrt(sizes))
     classes = np.minimum((through / through[-1] * CLASSES).astype(int), CLASSES - 1)
-    log_share = np.log(sizes) - np.log(np.maximum(np.bincount(classes, sizes, CLASSES), 1e-9))[classes]
-    order = np.argsort(words)
-    return Vocabulary(words[order], order, classes, log_share)
-
-
-def fresh_network(seed: int = 11) -> dict[str, np.ndarray]:
-    rng = np.random.default_rng(seed)
-    net = {name: (rng.normal(0, 0.1, shape)).astype(np.float32) for name, shape in SHAPES.items()}
-    net["place"] = np.ones(SHAPES["place"], np.float32)
-    return net
-
-
-def contexts(ids: np.ndarray, starts: np.ndarray, positions: np.ndarray) -> np.ndarray:
-    """Ids around ``positions``, from the same text only; beyond its ends stands the edge mark."""
+    class_odds = np.log(np.maximum(np.bincount(classes, sizes, CLASSES), 1e-3) / sizes.sum())
+    by_hash = np.argsort(words)
+    log_size = np.append(np.zeros(len(n)), np.log(np.maximum(rest, 1)))
+    return Vocabulary(words[by_hash], by_hash, rare, classes, *class_trees(sizes, classes), class_odds, log_size, below)
+
+
+def class_trees(sizes: np.ndarray, classes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """``starts``, ``nodes``, ``turns`` and ``odds`` of a vocabulary. A node is named by the first id on its right."""
+    through = np.append(0, np.cumsum(sizes))
+    low, high = np.searchsorted(classes, classes, "left"), np.searchsorted(classes, classes, "right")
+    odds, found = np.zeros(len(sizes)), [(np.zeros(0, int), np.zeros(0, int), np.zeros(0, bool))]
+    while len(split := np.flatnonzero(high - low > 1)):
+        a, b = low[split], high[split]
+        node = np.clip(np.searchsorted(through, (through[a] + through[b]) / 2), a + 1, b - 1)
+        odds[node] = np.log((through[b] - through[node]) / (through[node] - through[a]))
+        right = split >= node
+        low[split], high[split] = np.where(right, node, a), np.where(right, b, node)
+        found.append((split, node, right))
+    ids, nodes, turns = (np.concatenate(x) for x in zip(*found, strict=True))
+    order = np.argsort(ids, kind="stable")
+    return np.searchsorted(ids[order], np.arange(len(sizes) + 1)), nodes[order].astype(np.int32), turns[order].astype(np.float32), odds
+
+
+class Network:
+    """All weights as rows of one table: a vector for every id and for a text's edge, the trees' nodes, the classes, the
+    places of the window and the hidden layer's bias. The last column is the bias of nodes and classes."""
+
+    def __init__(self, vocabulary: Vocabulary, rows: np.ndarray):
+        n = len(vocabulary.classes)
+        self.vocabulary, self.rows = vocabulary, rows
+        self.embed, self.node, self.out, self.place, self.bias = np.split(rows, np.cumsum([n + 1, n, CLASSES, len(WINDOW)]))
+        #: How many gradients each row has had, in all and in the current step.
+        self.used, self.count = np.zeros(len(rows), np.float32), np.zeros(len(rows), np.float32)
+
+    def hidden(self, vectors: np.ndarray) -> np.ndarray:
+        """The hidden layer for each row of context vectors, and a last column of ones."""
+        sums = np.einsum("nkj,kj->nj", vectors, self.place) + self.bias
+        hidden = np.tanh(sums, out=sums)
+        hidden[:, -1] = 1
+        return hidden
+
+    def class_scores(self, hidden: np.ndarray) -> np.ndarray:
+        """Log-probabilities of all classes."""
+        scores = hidden @ self.out.T
+        scores -= scores.max(1, keepdims=True)
+        scores -= np.log(np.exp(scores).sum(1, keepdims=True))
+        return scores
+
+    def way(self, target: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """All turns to the ``target`` ids: the position in ``target``, the node and the side of each."""
+        starts = self.vocabulary.starts
+        lengths = starts[target + 1] - starts[target]
+        before = np.cumsum(lengths) - lengths
+        turn = np.arange(lengths.sum()) + np.repeat(starts[target] - before, lengths)
+        return np.repeat(np.arange(len(target)), lengths), self.vocabulary.nodes[turn], self.vocabulary.turns[turn]
+
+    def log_probabilities(self, around: np.ndarray, target: np.ndarray) -> np.ndarray:
+        """Of each ``target`` id in its context."""
+        hidden = self.hidden(np.take(self.embed, around, 0))
+        at, node, turn = self.way(target)
+        scores = np.einsum("ij,ij->i", np.take(hidden, at, 0), np.take(self.node, node, 0)) * (1 - 2 * turn)
+        inside = np.bincount(at, np.logaddexp(0, scores), len(target))
+        return self.class_scores(hidden)[np.arange(len(target)), self.vocabulary.classes[target]] - inside
+
+    def train_step(self, around: np.ndarray, target: np.ndarray, rate: float) -> None:
+        """One gradient step on the ``target`` ids."""
+        vectors = np.take(self.embed, around, 0)
+        hidden = self.hidden(vectors)
+        error = np.exp(self.class_scores(hidden))
+        error[np.arange(len(target)), self.vocabulary.classes[target]] -= 1
+        back = error @ self.out
+        at, node, turn = self.way(target)
+        weights, inputs = np.take(self.node, node, 0), np.take(hidden, at, 0)
+        wrong = (1 / (1 + np.exp(-np.einsum("ij,ij->i", inputs, weights))) - turn)[:, None]
+        weights *= wrong
+        inputs *= wrong
+        add_rows(back, at, weights)
+        self.descend(node + len(self.embed), inputs, rate)
+        self.out -= rate / len(target) * (error.T @ hidden)
+        back *= 1 - hidden**2  # 0 in the column of ones
+        place = np.einsum("nkj,nj->kj", vectors, back)
+        self.descend(around.ravel(), (back[:, None, :] * self.place).reshape(-1, SIZE + 1), rate)
+        self.place -= rate / len(target) * place
+        self.bias -= rate / len(target) * back.sum(0)
+        self.used[-(CLASSES + len(WINDOW) + 1) :] += len(target)
+
+    def descend(self, ids: np.ndarray, change: np.ndarray, rate: float) -> None:
+        """Take gradients off the rows ``ids``. Many gradients of one row count as little more than their mean, which
+        keeps steps stable."""
+        self.count[ids] = 0
+        np.add.at(self.count, ids, np.float32(1))
+        np.add.at(self.used, ids, np.float32(1))
+        change *= (-rate / (self.count[ids] + 8))[:, None]
+        add_rows(self.rows, ids, change)
+
+
+def add_rows(table: np.ndarray, ids: np.ndarray, change: np.ndarray) -> None:
+    """Add each row of ``change`` to the row of ``table`` that ``ids`` names, also where ids repeat."""
+    width = table.shape[1]
+    np.add.at(table.reshape(-1), (ids[:, None] * width + np.arange(width)).ravel(), change.ravel())
+
+
+def fresh_network(vocabulary: Vocabulary, seed: int = 11) -> np.ndarray:
+    """Rows of a network that gives every word its share of all text, whatever the context."""
+    n = len(vocabulary.classes)
+    rows = np.zeros((2 * n + 1 + CLASSES + len(WINDOW) + 1, SIZE + 1), np.float32)
+    net = Network(vocabulary, rows)
+    net.embed[:, :SIZE] = np.random.default_rng(seed).normal(0, 0.3, (n + 1, SIZE))
+    net.place[:] = 1
+    net.node[:, SIZE], net.out[:, SIZE] = vocabulary.odds, vocabulary.class_odds
+    return rows
+
+
+def contexts(ids: np.ndarray, starts: np.ndarray, positions: np.ndarray, edge: int) -> np.ndarray:
+    """Ids around ``positions``, from the same text only; beyond its ends stands ``edge``."""
     text = np.searchsorted(starts, positions, "right") - 1
     around = positions[:, None] + np.array(WINDOW)
     inside = (around >= starts[text][:, None]) & (around < starts[text + 1][:, None])
-    return np.where(inside, ids[np.clip(around, 0, len(ids) - 1)], WORDS + RARE)
-
-
-def class_log_probabilities(net: dict[str, np.ndarray], around: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Hidden layer and log-probabilities of all classes for each row of context ids."""
-    hidden = np.tanh(sum(net["embed"][around[:, k]] * net["place"][k] for k in range(len(WINDOW))) + net["bias"])
-    scores = hidden @ net["out"] + net["out_bias"]
-    scores -= scores.max(1, keepdims=True)
-    scores -= np.log(np.exp(scores).sum(1, keepdims=True))
-    return hidden, scores
-
-
-def train_step(net: dict[str, np.ndarray], around: np.ndarray, target: np.ndarray, rate: float) -> None:
-    """One gradient step on the target classes."""
-    hidden, scores = class_log_probabilities(net, around)
-    error = np.exp(scores)
-    error[np.arange(len(target)), target] -= 1
-    back = (error @ net["out"].T) * (1 - hidden**2)
-    net["out"] -= rate / len(target) * (hidden.T @ error)
-    net["out_bias"] -= rate / len(target) * error.sum(0)
-    net["bias"] -= rate / len(target) * back.sum(0)
-    ids = around.ravel()
-    change = (back[:, None, :] * net["place"]).reshape(-1, SIZE)
-    place = np.stack([(back * net["embed"][around[:, k]]).sum(0) for k in range(len(WINDOW))])
-    order = np.argsort(ids, kind="stable")
-    first = np.flatnonzero(np.append(True, np.diff(ids[order]) > 0))
-    # frequent words get many gradients at once: their mean keeps steps stable
-    counts = np.diff(np.append(first, len(ids)))[:, None]
-    net["embed"][ids[order][first]] -= rate * np.add.reduceat(change[order], first, 0) / np.sqrt(counts * 16)
-    net["place"] -= rate / len(target) * place
+    return np.where(inside, ids[np.clip(around, 0, len(ids) - 1)], edge)
 
 
-def train(documents: DataFrame, vocabulary: Vocabulary, share: int = 8, rate: float = 0.5, batch: int = 512) -> dict[str, np.ndarray]:
-    """The average of the networks that all tasks train on every ``share``-th position, chosen by a hash, of their texts."""
-    shared = documents.sparkSession.sparkContext.broadcast(vocabulary)
+def train(documents: DataFrame, vocabulary: Vocabulary, rounds: int = 1, share: int = 8, rate: float = 1.0) -> np.ndarray:
+    """Rows of the network trained on one in ``share`` positions of ``documents`` (row, text), of which each round takes its part.
 
-    def learn(batches):
-        vocab, net, used = shared.value, fresh_network(), 0
-        for _, texts in text_batches(batches):
-            hashes, starts = word_hashes(texts)
-            ids = vocab.encode(hashes)
-            masked = np.flatnonzero(mix(hashes + np.arange(len(hashes), dtype=np.uint64)) % np.uint64(share) == 0)
-            around = contexts(ids, starts, masked)
-            for at in range(0, len(masked), batch):
-                train_step(net, around[at : at + batch], vocab.classes[ids[masked[at : at + batch]]], rate)
-            used += len(masked)
-        if used:
-            flat = np.concatenate([net[name].ravel() for name in SHAPES]).astype(float)
-            yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(flat), dtype=np.int32)), pa.array(flat * used), pa.array(np.full(len(flat), used))], ["at", "value", "used"])
-
-    trained = documents.select("text").mapInArrow(learn, "at int, value double, used long").groupBy("at").agg((F.sum("value") / F.sum("used")).alias("value"))
-    rows = trained.toArrow()
-    if not len(rows):
-        return fresh_network()
-    flat = np.zeros(len(rows), np.float32)
-    flat[rows["at"].to_numpy()] = rows["value"].to_numpy()
-    ends = np.cumsum([int(np.prod(shape)) for shape in SHAPES.values()])
-    return {name: part.reshape(shape) for (name, shape), part in zip(SHAPES.items(), np.split(flat, ends[:-1]), strict=True)}
+    A row's changes are averaged over the tasks that trained it, by how often they did.
+    """
+    rows = fresh_network(vocabulary)
+    for turn in range(rounds):
+        shared = documents.sparkSession.sparkContext.broadcast((vocabulary, rows))
+
+        def learn(batches, shared=shared):
+            vocab, start = shared.value
+            net = Network(vocab, start.copy())
+            for _, texts in text_batches(batches):
+                hashes, starts = word_hashes(texts)
+                ids = vocab.encode(hashes)
+                # neighbouring positions have like words: steps take positions from all over the texts
+                places = np.random.default_rng(len(ids)).permutation(len(ids))[: -(-len(ids) // share)]
+                batch = min(max(len(ids) // 64, 32), 1024)  # few texts take small steps, so that they take enough
+                for at in range(0, len(places), batch):
+                    masked = places[at : at + batch]
+                    net.train_step(contexts(ids, starts, masked, len(vocab.classes)), ids[masked], rate)
+            changed = np.flatnonzero(net.used)
+            cuts = np.flatnonzero(np.diff(changed // BLOCK)) + 1
+            for own in np.split(changed, cuts) if len(changed) else []:
+                change = (net.rows[own] - start[own]).astype(np.float16)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([int(own[0]) // BLOCK], pa.int32()), *(pa.array([x.tobytes()]) for x in ((own % BLOCK).astype(np.int16), net.used[own], change))],
+                    ["block", "at", "used", "change"])
+
+        def average(group: pd.DataFrame) -> pd.DataFrame:
+            total, used = np.zeros((BLOCK, SIZE + 1)), np.zeros((BLOCK, 1))
+            for at, n, change in zip(group["at"], group["used"], group["change"], strict=True):
+                at, n = np.frombuffer(at, np.int16), np.frombuffer(n, np.float32)[:, None]
+                total[at] += n * np.frombuffer(change, np.float16).reshape(-1, SIZE + 1)
+                used[at] += n
+            return pd.DataFrame({"block": group["block"].iloc[:1], "change": [(total / np.maximum(used, 1)).astype(np.float32).tobytes()]})
+
+        part = documents.filter(F.col("row") % rounds == turn).select("text")
+        changes = part.mapInArrow(learn, "block int, at binary, used binary, change binary").groupBy("block").applyInPandas(average, "block int, change binary").toArrow()
+        for block, change in zip(changes["block"].to_pylist(), changes["change"].to_pylist(), strict=True):
+            own = rows[block * BLOCK : (block + 1) * BLOCK]
+            own += np.frombuffer(change, np.float32).reshape(BLOCK, SIZE + 1)[: len(own)]
+        shared.unpersist()
+    return rows
 
 
 def score_documents(documents: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -146,24 +273,32 @@ def score_documents(documents: DataFrame, key: str = "doc_id", text: str = "text
     The model is trained on the same documents. A text without words, or null, has a log-likelihood of 0 and a null mean.
     Repeated rows score alike.
     """
-    rows = documents.select(F.col(key).alias("key"), F.col(text).alias("text"))
-    vocabulary = build_vocabulary(rows)
+    rows = documents.select(F.monotonically_increasing_id().alias("row"), F.col(key).alias("key"), F.col(text).alias("text"))
+    counts = materialize(word_counts(rows), "word_counts")
+    vocabulary = build_vocabulary(counts)
     shared = documents.sparkSession.sparkContext.broadcast((vocabulary, train(rows, vocabulary)))
 
     def score(batches):
-        vocab, net = shared.value
+        vocab, weights = shared.value
+        net = Network(vocab, weights)
         for batch, texts in text_batches(batches):
             hashes, starts = word_hashes(texts)
             ids = vocab.encode(hashes)
-            found = vocab.log_share[ids]
+            found = -vocab.log_size[ids]
             for at in range(0, len(ids), STEP):
                 places = np.arange(at, min(at + STEP, len(ids)))
-                classes = class_log_probabilities(net, contexts(ids, starts, places))[1]
-                found[places] += classes[np.arange(len(places)), vocab.classes[ids[places]]]
+                found[places] += net.log_probabilities(contexts(ids, starts, places, len(vocab.classes)), ids[places])
             sums = np.diff(np.append(0, np.cumsum(found))[starts])
-            n = np.diff(starts)
-            yield pa.RecordBatch.from_arrays([batch.column("key"), pa.array(n), pa.array(sums)], ["key", "n_words", "log_likelihood"])
+            rare = np.flatnonzero(ids >= len(vocab.hashes))
+            words = pa.ListArray.from_arrays(pa.array(np.searchsorted(rare, starts), pa.int32()), pa.array(hashes[rare].view(np.int64)))
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("row"), batch.column("key"), pa.array(np.diff(starts)), pa.array(sums), words], ["row", "key", "n_words", "sum", "rare"])
 
     kind = documents.schema[key].dataType.simpleString()
-    scored = rows.mapInArrow(score, f"key {kind}, n_words long, log_likelihood double")
-    return scored.select(F.col("key").alias(key), "n_words", "log_likelihood", F.when(F.col("n_words") > 0, F.col("log_likelihood") / F.col("n_words")).alias("mean_log_likelihood"))
+    scored = materialize(rows.mapInArrow(score, f"row long, key {kind}, n_words long, sum double, rare array<long>"), "scored")
+    # a word seen once adds log(1) to its leaf's share: only the others are looked up
+    known = counts.filter((F.col("n") > 1) & (F.col("n") < vocabulary.below))
+    shares = scored.select("row", F.explode("rare").alias("word")).join(known, "word").groupBy("row").agg(F.sum(F.log("n")).alias("share"))
+    total = F.col("sum") + F.coalesce("share", F.lit(0.0))
+    scored = scored.drop("rare").join(shares, "row", "left").select(F.col("key").alias(key), "n_words", total.alias("log_likelihood"))
+    return scored.withColumn("mean_log_likelihood", F.when(F.col("n_words") > 0, F.col("log_likelihood") / F.col("n_words")))

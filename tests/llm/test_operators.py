@@ -14,7 +14,7 @@ import pytest
 import corpus_pipeline
 from bandwatch.llm.components import connected_components
 from bandwatch.llm.language import fit_language, identify_language
-from bandwatch.llm.language_model import score_documents
+from bandwatch.llm.language_model import Network, build_vocabulary, fresh_network, score_documents
 from bandwatch.llm.mixing import mix_sources, repeat_documents
 from bandwatch.llm.near_duplicates import near_duplicates
 from bandwatch.llm.neighbours import nearest_neighbours
@@ -250,3 +250,25 @@ def test_language_model_prefers_word_order(spark, nothing):
     assert mean(range(50, 1500)) > mean(range(50)) + 0.2
     assert got[9000].log_likelihood == 0 and got[9001].mean_log_likelihood is None
     assert score_documents(nothing).count() == 0
+
+
+def test_context_tells_words_of_one_class_apart(spark):
+    vocabulary = build_vocabulary(spark.createDataFrame([(i, 100) for i in range(1000)], "word long, n long"))
+    net = Network(vocabulary, fresh_network(vocabulary))
+    around, target = np.array([[10] * 4, [11] * 4]), np.array([3, 4])
+    assert vocabulary.classes[3] == vocabulary.classes[4]
+    every = np.arange(len(vocabulary.classes))
+    for _ in range(100):
+        net.train_step(around, target, 1.0)
+    for context, word in zip(around, target, strict=True):
+        chances = np.exp(net.log_probabilities(np.tile(context, (len(every), 1)), every))
+        assert chances.sum() == pytest.approx(1, abs=1e-3) and chances.argmax() == word
+
+
+def test_words_seen_once_are_less_likely_than_other_rare_words(spark):
+    # made-up words: 8,192 seen three times, 2,000 twice and 2,000 once
+    words = [f"c{i}" for i in range(8192)] * 3 + [f"t{i}" for i in range(2000)]
+    rows = [(i, " ".join(words[i::400])) for i in range(400)]
+    rows += [(1000 + i, " ".join(f"o{i}x{k}" for k in range(20))) for i in range(100)] + [(2000 + i, " ".join(f"t{i * 20 + k}" for k in range(20))) for i in range(100)]
+    got = {r.doc_id: r.mean_log_likelihood for r in score_documents(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert np.mean([got[2000 + i] for i in range(100)]) > np.mean([got[1000 + i] for i in range(100)]) + 0.5
