@@ -2,7 +2,7 @@
 
 A small window network embeds the two words before and after a position and predicts the word between them: first its
 class, a group of words of like frequency, then the word itself by yes-or-no turns down a tree over its class. Every turn
-is scored by the network. Word counts and training cover all documents.
+is scored by the network. Word counts and training cover every position of all documents.
 
 Frequent words have vectors and a leaf of their own, and their number grows with the corpus. Rarer words share leaves by
 hash; within its leaf a word has the share that its exact count gives it, so a word seen once is the least likely.
@@ -221,8 +221,8 @@ def contexts(ids: np.ndarray, starts: np.ndarray, positions: np.ndarray, edge: i
     return np.where(inside, ids[np.clip(around, 0, len(ids) - 1)], edge)
 
 
-def train(documents: DataFrame, vocabulary: Vocabulary, rounds: int = 1, share: int = 8, rate: float = 1.0) -> np.ndarray:
-    """Rows of the network trained on one in ``share`` positions of ``documents`` (row, text), of which each round takes its part.
+def train(documents: DataFrame, vocabulary: Vocabulary, rounds: int = 4, rate: float = 1.0) -> np.ndarray:
+    """Rows of the network trained on every position of ``documents`` (row, text), of which each round takes its part.
 
     A row's changes are averaged over the tasks that trained it, by how often they did.
     """
@@ -237,9 +237,9 @@ def train(documents: DataFrame, vocabulary: Vocabulary, rounds: int = 1, share:
                 hashes, starts = word_hashes(texts)
                 ids = vocab.encode(hashes)
                 # neighbouring positions have like words: steps take positions from all over the texts
-                places = np.random.default_rng(len(ids)).permutation(len(ids))[: -(-len(ids) // share)]
+                places = np.random.default_rng(len(ids)).permutation(len(ids))
                 batch = min(max(len(ids) // 64, 32), 1024)  # few texts take small steps, so that they take enough
-                for at in range(0, len(places), batch):
+                for at in range(0, len(ids), batch):
                     masked = places[at : at + batch]
                     net.train_step(contexts(ids, starts, masked, len(vocab.classes)), ids[masked], rate)
             changed = np.flatnonzero(net.used)

@@ -245,7 +245,7 @@ def test_language_model_prefers_word_order(spark, nothing):
         if i < 50:
             rng.shuffle(words)
         rows.append((i, " ".join(words)))
-    got = {r.doc_id: r for r in score_documents(spark.createDataFrame([*rows, (9000, None), (9001, " ")], "doc_id long, text string").coalesce(1)).collect()}
+    got = {r.doc_id: r for r in score_documents(spark.createDataFrame([*rows, (9000, None), (9001, " ")], "doc_id long, text string").repartition(4)).collect()}
     mean = lambda ids: np.mean([got[i].mean_log_likelihood for i in ids])
     assert mean(range(50, 1500)) > mean(range(50)) + 0.2
     assert got[9000].log_likelihood == 0 and got[9001].mean_log_likelihood is None
