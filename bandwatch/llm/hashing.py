@@ -6,6 +6,7 @@ All hashes are 64-bit and depend on the text alone, so they agree between tasks,
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
+from functools import lru_cache
 
 import numpy as np
 
@@ -63,6 +64,46 @@ def word_hashes(texts: Sequence[str | None]) -> tuple[np.ndarray, np.ndarray]:
     return words, np.searchsorted(starts, text_starts)
 
 
+@lru_cache(maxsize=2)
+def _powers(length: int) -> tuple[np.ndarray, np.ndarray]:
+    """Powers of the base and of its inverse, from the zeroth on."""
+    up, down = np.full(length, _BASE), np.full(length, _BASE_INVERSE)
+    for row in (up, down):
+        row[0] = 1
+        np.multiply.accumulate(row, out=row)
+    return up, down
+
+
+def span_hashes(data: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """Hashes of the spans that tile ``data`` (bytes), each from one of ``starts`` to the next. Equal spans hash alike anywhere."""
+    up, down = _powers(1 << max(len(data), 1).bit_length())
+    sums = np.append(np.uint64(0), np.cumsum(_BYTE_CODES[data] * up[: len(data)], dtype=np.uint64))
+    return mix((sums[np.append(starts[1:], len(data))] - sums[starts]) * down[starts])
+
+
+def prefix_hashes(values: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """The hash of every prefix of the runs of ``values`` (n, columns) that begin at ``starts``; columns are hashed apart."""
+    up, down = (x[: len(values), None] for x in _powers(1 << max(len(values), 1).bit_length()))
+    sums = np.vstack([np.zeros((1, values.shape[1]), np.uint64), np.cumsum(values * down, axis=0, dtype=np.uint64)])
+    before = np.repeat(sums[starts], np.diff(np.append(starts, len(values))), 0)
+    return (sums[1:] - before) * up
+
+
+def continued(before: np.ndarray, after: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """The prefix hashes of runs that go on from runs hashed as ``before``; ``after`` are their own, over ``lengths`` values."""
+    power, square = np.ones((len(after), 1), np.uint64), _BASE
+    lengths = lengths.astype(np.uint64)[:, None]
+    while lengths.any():
+        power = np.where(lengths & np.uint64(1), power * square, power)
+        square, lengths = np.uint64(int(square) ** 2 % 2**64), lengths >> np.uint64(1)
+    return before * power + after
+
+
+def without_last(hashes: np.ndarray, last: np.ndarray) -> np.ndarray:
+    """Prefix hashes from which the ``last`` value is taken off."""
+    return (hashes - last) * _BASE_INVERSE
+
+
 def gram_buckets(texts: Sequence[str | None], width: int, bits: int) -> tuple[np.ndarray, np.ndarray]:
     """Buckets (0 to 2**bits - 1) of all overlapping runs of ``width`` bytes, and where each text's runs start.
 

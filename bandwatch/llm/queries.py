@@ -12,6 +12,7 @@ from bandwatch.llm.mixing import mix_sources
 from bandwatch.llm.near_duplicates import near_duplicates
 from bandwatch.llm.neighbours import nearest_neighbours
 from bandwatch.llm.packing import pack_documents, tokenizer_file
+from bandwatch.llm.token_counts import count_tokens
 from bandwatch.llm.url_filter import UrlRule, judge_urls
 from bandwatch.llm.vector_duplicates import vector_duplicates as find_vector_duplicates
 from bandwatch.llm.web_archive import read_archives, write_archives
@@ -58,6 +59,12 @@ def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
     return pack_documents(read_table(spark, tables_dir, "documents"), tokenizer_file("word_bpe_49k.json"))
 
 
+def token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's size in tokens, and whether it exceeds a context of 4096."""
+    counts = count_tokens(read_table(spark, tables_dir, "documents"), tokenizer_file("piece_bpe_32k.model"))
+    return counts.withColumn("over_limit", F.col("n_tokens") > 4096)
+
+
 #: Sites and sections that the web corpus always leaves out or always takes in.
 URL_RULES = (UrlRule("block", "net"), UrlRule("allow", "example.net", "/en/"), UrlRule("block", "example.com", "/de/"), UrlRule("allow", "org", "/fr/"))
 
