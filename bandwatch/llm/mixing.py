@@ -2,7 +2,8 @@
 
 Every source gets a share of the total in proportion to its weight, but no more than ``max_epochs`` times its own size;
 what a capped source leaves goes to the others by weight. Documents are then repeated whole, and a seeded part of them
-once more, until each source's words meet its target.
+once more, until each source's words meet its target. The few figures that decide this are kept per source, so what the
+mix takes of a document follows from its row alone.
 """
 
 from __future__ import annotations
@@ -13,8 +14,11 @@ from pyspark.sql import functions as F
 from bandwatch.session import materialize
 
 WORD = r"[^\x20\x09-\x0D]+"
-#: A source's documents fall into this many slices by a seeded hash; whole slices are repeated, and part of one.
-SLICES = 1024
+#: A source's documents are taken in the order of a seeded hash of ``LEVELS`` times ``BITS`` bits. The hash at which its
+#: target is reached is found level by level, from sums over 2**BITS slices at a time.
+BITS, LEVELS = 10, 3
+#: Figures of up to this many sources are broadcast to the documents.
+BROADCAST_SOURCES = 100_000
 
 
 def word_count(text: Column) -> Column:
@@ -50,52 +54,78 @@ def water_fill(sources: DataFrame, max_epochs: float) -> DataFrame:
     return filled.select(*sources.columns, F.least("cap", F.coalesce(share, "cap")).alias("target"))
 
 
+def source_cuts(documents: DataFrame, max_epochs: float = 3.0, seed: int = 0, key: str = "doc_id", text: str = "text", source: str = "source") -> DataFrame:
+    """One row per source of ``documents``: ``name``, ``source_size`` (words), ``target``, whole ``epochs``, and what goes beyond
+    them: documents hashed below ``cut`` once more, and the ``share`` of the words of those hashed to it."""
+    sized = materialize(documents.select(
+        F.col(source).alias("name"), word_count(F.col(text)).alias("size"), _place(seed, F.col(key)).alias("place")), "sizes")
+    by_source = sized.groupBy("name").agg(F.sum("size").alias("size"))
+    position = F.row_number().over(Window.orderBy(F.col("name").asc_nulls_last())) - 1
+    targets = water_fill(by_source.select(F.col("name").alias("source"), "size", cycling_weight(position).alias("weight")), max_epochs)
+    epochs = F.floor(F.when(F.col("size") > 0, F.col("target") / F.col("size")).otherwise(0.0))
+    cuts = targets.select(F.col("source").alias("name"), F.col("size").alias("source_size"), "target", epochs.alias("epochs"))
+    cuts = materialize(cuts.select("*", (F.col("target") - F.col("epochs") * F.col("source_size")).alias("rest"), F.lit(0).alias("cut")), "cuts")
+    for level in reversed(range(LEVELS)):
+        slices = sized.join(_small(cuts.select(F.col("name").alias("of"), F.col("cut").alias("inside"))), F.col("name").eqNullSafe(F.col("of")))
+        slices = slices.filter(F.shiftright("place", BITS * (level + 1)) == F.col("inside"))
+        slices = slices.groupBy("of", F.shiftright("place", BITS * level).alias("slice")).agg(F.sum("size").alias("part"))
+        through = F.sum("part").over(Window.partitionBy("of").orderBy("slice")).alias("through")
+        reached = cuts.join(slices.select("*", through), F.col("name").eqNullSafe(F.col("of")) & (F.col("through") > F.col("rest")), "left")
+        first = reached.groupBy(*cuts.columns).agg(F.min(F.struct("slice", "part", "through")).alias("edge"))
+        # rounding may leave a rest that no slice exceeds: then all documents are taken once more
+        beyond = F.shiftleft(F.col("cut") + 1, BITS)
+        left = F.coalesce(F.col("rest") - F.col("edge.through") + F.col("edge.part"), F.lit(0.0))
+        share = F.coalesce(left / F.col("edge.part"), F.lit(0.0))
+        cuts = materialize(first.select(
+            "name", "source_size", "target", "epochs", left.alias("rest"), F.coalesce("edge.slice", beyond).alias("cut"), share.alias("share")), "cuts")
+    return cuts.drop("rest")
+
+
+def _place(seed: int, key: Column) -> Column:
+    return F.pmod(F.xxhash64(F.lit("mix"), F.lit(seed), key), F.lit(1 << BITS * LEVELS)).cast("int")
+
+
+def _small(cuts: DataFrame) -> DataFrame:
+    """A table with a row per source, marked for broadcast if it is small."""
+    return F.broadcast(cuts) if cuts.count() <= BROADCAST_SOURCES else cuts
+
+
+def words_taken(documents: DataFrame, cuts: DataFrame, seed: int = 0, key: str = "doc_id", text: str = "text", source: str = "source") -> DataFrame:
+    """Each row of ``documents`` as a struct ``row``, with its ``size``, its source's ``source_size`` and ``target``, and the
+    words ``taken`` of it. ``seed`` is that of ``source_cuts``."""
+    rows = documents.select(F.struct(*documents.columns).alias("row"), F.col(source).alias("source"), word_count(F.col(text)).alias("size"), _place(seed, F.col(key)).alias("place"))
+    extra = F.when(F.col("place") < F.col("cut"), F.col("size")).when(F.col("place") == F.col("cut"), F.round(F.col("size") * F.col("share"))).otherwise(0)
+    taken = (F.col("size") * F.col("epochs") + extra).cast("long")
+    return rows.join(_small(cuts), F.col("source").eqNullSafe(F.col("name"))).select("row", "size", "source_size", "target", taken.alias("taken"))
+
+
 def mix_sources(documents: DataFrame, max_epochs: float = 3.0, seed: int = 0, key: str = "doc_id",
                 text: str = "text", source: str = "source") -> DataFrame:
     """One row per document: key, ``size`` (words), ``source_size``, ``target`` and ``taken``, the words the mix takes.
 
     Sources weigh 1, 2, 3, 1, ... in code-point order, null last. ``taken`` is the size times the source's whole epochs,
-    once more for documents whose seeded hash falls below the source's cut, and a part for the slice at the cut, so every
-    source meets its target to a word a document. Empty documents and sources take nothing. The hash depends on the key
-    alone, so reruns agree.
+    and once more for the documents that come first by a seeded hash. The document that would exceed the target is taken
+    in part, so every source meets its target. Empty documents and sources take nothing. The hash depends on the key
+    alone, so reruns agree; rows with the same key are taken alike.
     """
-    slice_no = F.pmod(F.xxhash64(F.lit("mix"), F.lit(seed), F.col(key)), F.lit(SLICES)).cast("int")
-    sized = materialize(documents.select(
-        F.col(key).alias("key"), F.col(source).alias("source"), word_count(F.col(text)).alias("size"), slice_no.alias("slice")), "sizes")
-    parts = sized.groupBy("source", "slice").agg(F.sum("size").alias("part"))
-    by_source = parts.groupBy("source").agg(F.sum("part").alias("size"))
-    position = F.row_number().over(Window.orderBy(F.col("source").asc_nulls_last())) - 1
-    targets = water_fill(by_source.select("source", "size", cycling_weight(position).alias("weight")), max_epochs)
-    targets = targets.select(
-        "source", F.col("size").alias("source_size"), "target",
-        F.floor(F.when(F.col("size") > 0, F.col("target") / F.col("size")).otherwise(0.0)).alias("epochs"))
-    # where the words beyond whole epochs end, counted slice by slice
-    along = Window.partitionBy("source").orderBy("slice")
-    rest = F.col("target") - F.col("epochs") * F.col("source_size")
-    reached = parts.join(targets.withColumnRenamed("source", "name"), F.col("source").eqNullSafe(F.col("name"))).select(
-        "source", "slice", "part", "source_size", "target", "epochs", rest.alias("rest"), F.sum("part").over(along).alias("through"))
-    share = F.greatest(F.lit(0.0), F.least(F.lit(1.0), (F.col("rest") - F.col("through") + F.col("part")) / F.col("part")))
-    cuts = reached.select("source", "source_size", "target", "epochs", "slice", F.when(F.col("part") > 0, share).otherwise(0.0).alias("share"))
-    cuts = cuts.groupBy("source", "source_size", "target", "epochs").agg(
-        F.coalesce(F.max(F.when(F.col("share") >= 1, F.col("slice"))), F.lit(-1)).alias("last_whole"),
-        F.max(F.when((F.col("share") > 0) & (F.col("share") < 1), F.struct("slice", "share"))).alias("edge"))
-    cuts = materialize(cuts.select("source", "source_size", "target", "epochs", "last_whole", "edge.slice", "edge.share")
-                       .withColumnsRenamed({"source": "name", "slice": "edge"}), "cuts")
-    joined = sized.join(cuts, F.col("source").eqNullSafe(F.col("name")))
-    # rounding each part by a hash, not always down, keeps sources of many short documents on target
-    dither = F.pmod(F.xxhash64(F.lit("part"), F.lit(seed), "key"), F.lit(1 << 20)) / float(1 << 20)
-    extra = F.when(F.col("slice") <= F.col("last_whole"), F.col("size")).when(
-        F.col("slice") == F.col("edge"), F.least(F.col("size"), F.floor(F.col("size") * F.col("share") + dither))).otherwise(0)
-    taken = (F.col("size") * F.col("epochs") + extra).cast("long")
-    return joined.select(F.col("key").alias(key), "size", "source_size", "target", taken.alias("taken"))
-
-
-def repeat_documents(documents: DataFrame, taken: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """``documents`` as the mix takes them: whole copies, and a last one cut after the words still due."""
-    due = taken.select(F.col(key).alias("taken_key"), F.col("size").alias("taken_size"), "taken")
-    rows = documents.join(due, F.col(key) == F.col("taken_key")).filter("taken > 0")
-    rows = rows.withColumn("copy", F.explode(F.sequence(F.lit(1).cast("long"), F.ceil(F.col("taken") / F.col("taken_size")))))
-    left = (F.col("taken") - (F.col("copy") - 1) * F.col("taken_size")).cast("int")
-    words = F.regexp_extract_all(F.col(text), F.lit(rf"[\x20\x09-\x0D]*{WORD}[\x20\x09-\x0D]*"), F.lit(0))
-    cut = F.when(left < F.col("taken_size"), F.array_join(F.slice(words, 1, left), "")).otherwise(F.col(text))
-    return rows.withColumn(text, cut).select(*documents.columns)
+    columns = {"key": key, "text": text, "source": source}
+    slim = documents.select(*dict.fromkeys(columns.values()))
+    taken = words_taken(slim, source_cuts(slim, max_epochs, seed, **columns), seed, **columns)
+    return taken.select(F.col("row")[key].alias(key), "size", "source_size", "target", "taken")
+
+
+def repeat_documents(documents: DataFrame, max_epochs: float = 3.0, seed: int = 0, key: str = "doc_id", text: str = "text", source: str = "source") -> DataFrame:
+    """``documents`` as the mix takes them: whole copies, each a row of its own.
+
+    One document per source, where it reaches its target, ends after the words still due. Texts are never shuffled, and
+    a row taken k times gives k rows, whatever its other columns hold.
+    """
+    columns = {"key": key, "text": text, "source": source}
+    rows = words_taken(documents, source_cuts(documents, max_epochs, seed, **columns), seed, **columns).filter("taken > 0")
+    copies = F.sequence(F.lit(1).cast("long"), F.ceil(F.col("taken") / F.col("size")))
+    rows = rows.select("row", "size", "taken", F.explode(copies).alias("copy"))
+    left = (F.col("taken") - (F.col("copy") - 1) * F.col("size")).cast("int")
+    whole = F.col("row")[text]
+    words = F.regexp_extract_all(whole, F.lit(rf"[\x20\x09-\x0D]*{WORD}[\x20\x09-\x0D]*"), F.lit(0))
+    cut = F.when(left < F.col("size"), F.array_join(F.slice(words, 1, left), "")).otherwise(whole)
+    return rows.select(*(cut.alias(c) if c == text else F.col("row")[c].alias(c) for c in documents.columns))

@@ -106,11 +106,8 @@ def significant(tokens: int, segments: list, decay: float, search: float) -> lis
 
 
 def evidence(tokens: int, segments: list, decay: float, search: float) -> float:
-    """Rareness summed over the five strongest significant passages; without any, that of the best passage.
-
-    A very long text has many weak passages by chance, so only the strongest speak for it.
-    """
-    found = sorted(x for _, _, x in significant(tokens, segments, decay, search))[-5:]
+    """Rareness summed over all significant passages; without any, that of the best passage."""
+    found = [x for _, _, x in significant(tokens, segments, decay, search)]
     best = max((total for _, _, total in segments), default=0.0)
     return sum(found) or decay * best - math.log(max(search * max(tokens, 1), 1e-300))
 

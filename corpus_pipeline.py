@@ -2,6 +2,9 @@
 
 Every stage takes the session, its documents and the folder of input tables. ``run`` writes each stage's rows as
 Parquet under the checkpoint folder and reads them again, so a lost executor never repeats earlier stages.
+
+Documents are judged row by row, repeated rows included, and all their columns stay. A null text counts as empty: it is
+not toxic, has no language and so ends at the second stage. Empty tables pass through every stage.
 """
 
 from __future__ import annotations
@@ -10,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bandwatch.llm.language import fit_language, identify_language
-from bandwatch.llm.mixing import mix_sources, repeat_documents
+from bandwatch.llm.mixing import repeat_documents
 from bandwatch.llm.near_duplicates import NearDuplicateSettings, near_duplicates
 from bandwatch.llm.packing import pack_documents, tokenizer_file
 from bandwatch.llm.toxicity import fit_toxicity, labelled_texts, score_toxicity
@@ -18,35 +21,41 @@ from bandwatch.session import materialize
 from bandwatch.sources.tables import read_table
 
 
-def only(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose id is in ``ids``."""
-    return docs.join(ids.select("doc_id"), "doc_id", "left_semi").select(*docs.columns)
+#: Up to this many ids (8 bytes each) of documents to drop are broadcast.
+BROADCAST_IDS = 2_000_000
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the toxicity model, learned from ``labels``, scores below one half."""
     model = fit_toxicity(labelled_texts(docs, read_table(spark, sf_dir, "labels")))
-    return only(docs, materialize(score_toxicity(docs, model).filter("score < 0.5").select("doc_id"), "clean"))
+    scored = score_toxicity(docs.select(F.struct(*docs.columns).alias("row"), "text"), model, key="row")
+    return scored.filter("score < 0.5").select("row.*")
 
 
 def drop_unknown_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents in languages that the model knows; texts without letters go.
 
-    ``ambiguous`` is added: it marks texts that a second language fits almost as well, such as those written in both.
+    ``ambiguous`` is added, or replaced: it marks texts that a second language fits almost as well, such as those written in both.
     """
     model = fit_language(docs.select(docs["doc_id"].alias("key"), "text", "lang"))
     found = identify_language(docs.select(F.struct(*docs.columns).alias("row"), "text"), model, key="row")
-    return found.filter("lang_pred != 'und'").select("row.*", "ambiguous")
+    return found.filter("lang_pred != 'und'").select(*(F.col("row")[c].alias(c) for c in docs.columns if c != "ambiguous"), "ambiguous")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest id of each group of near copies: 80 % of the distinct five-word shingles in common."""
-    return only(docs, materialize(near_duplicates(docs, NearDuplicateSettings(percent=80)).filter("kept").select("doc_id"), "first_copies"))
+    """The document with the smallest id of each group of near copies: 80 % of the distinct five-word shingles in common.
+
+    Rows with the same id are one document and stay or go together; rows without an id stay.
+    """
+    copies = materialize(near_duplicates(docs, NearDuplicateSettings(percent=80)).filter("not kept").select("doc_id"), "copies")
+    if copies.count() <= BROADCAST_IDS:
+        copies = F.broadcast(copies)
+    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents repeated and cut so that each source meets its target weight."""
-    return repeat_documents(docs, mix_sources(docs))
+    """Documents repeated so that each source meets its target weight."""
+    return repeat_documents(docs)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

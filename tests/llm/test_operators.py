@@ -140,7 +140,7 @@ def test_mix_meets_targets_and_repeats_text(spark, documents, nothing):
         total[0] += r.taken
     assert all(abs(taken - target) <= 5 and target <= 3 * size + 1e-6 for taken, target, size in sources.values())
     assert sum(t for _, t, _ in sources.values()) == pytest.approx(sum(r.size for r in rows))
-    repeated = repeat_documents(documents, mix_sources(documents))
+    repeated = repeat_documents(documents)
     assert repeated.columns == documents.columns
     assert sum(len(r.text.split()) for r in repeated.collect()) == sum(r.taken for r in rows)
     assert mix_sources(nothing).count() == 0
