@@ -224,9 +224,10 @@ def contexts(ids: np.ndarray, starts: np.ndarray, positions: np.ndarray, edge: i
 def train(documents: DataFrame, vocabulary: Vocabulary, rounds: int = 4, rate: float = 1.0) -> np.ndarray:
     """Rows of the network trained on every position of ``documents`` (row, text), of which each round takes its part.
 
-    A row's changes are averaged over the tasks that trained it, by how often they did.
+    A row's changes are averaged over the tasks that trained it, by how often they did. A round has no more tasks than the
+    session has cores, so the changed networks to merge don't grow in number with the corpus.
     """
-    rows = fresh_network(vocabulary)
+    rows, tasks = fresh_network(vocabulary), documents.sparkSession.sparkContext.defaultParallelism
     for turn in range(rounds):
         shared = documents.sparkSession.sparkContext.broadcast((vocabulary, rows))
 
@@ -258,7 +259,7 @@ def train(documents: DataFrame, vocabulary: Vocabulary, rounds: int = 4, rate: f
                 used[at] += n
             return pd.DataFrame({"block": group["block"].iloc[:1], "change": [(total / np.maximum(used, 1)).astype(np.float32).tobytes()]})
 
-        part = documents.filter(F.col("row") % rounds == turn).select("text")
+        part = documents.filter(F.col("row") % rounds == turn).select("text").coalesce(tasks)
         changes = part.mapInArrow(learn, "block int, at binary, used binary, change binary").groupBy("block").applyInPandas(average, "block int, change binary").toArrow()
         for block, change in zip(changes["block"].to_pylist(), changes["change"].to_pylist(), strict=True):
             own = rows[block * BLOCK : (block + 1) * BLOCK]
