@@ -16,10 +16,10 @@ import inspect
 import sys
 
 from bandwatch.jobs import Topics, start_alert_service
-from bandwatch.plans import alert_queries, model_queries, record_queries, sensor_queries, stream_queries, upsert_queries
+from bandwatch.plans import alert_queries, device_queries, model_queries, record_queries, sensor_queries, stream_queries, upsert_queries
 from bandwatch.streaming.runs import run_until_idle
 
-JOB_MODULES = (alert_queries, record_queries, sensor_queries, stream_queries, upsert_queries, model_queries)
+JOB_MODULES = (alert_queries, device_queries, record_queries, sensor_queries, stream_queries, upsert_queries, model_queries)
 
 
 def jobs() -> dict:

@@ -36,9 +36,12 @@ _SENSOR_ID_TOKEN = r'"sensor_id"\s*:\s*(-?[0-9][0-9.eE+-]*|true|false|\{|\[)'
 # tokens back out as JSON): a number, true, false, an object or an array.
 _NON_STRING_STARTS = ["-", "0", "1", "2", "3", "4", "5", "6", "7", "8", "9", "t", "f", "{", "["]
 
-# Bare non-finite numbers that strict JSON readers reject; replaced by a plain
-# number only where the object's keys, not its values, are wanted.
+# Bare non-finite numbers, which strict JSON readers reject. For them the text below stands in, which no device sends.
 _NON_FINITE_VALUE = r"(:\s*)[-+]?(NaN|Infinity)"
+_STAND_IN = "\u241anon-finite"
+
+# A single object without others inside it, as devices send it. Only other texts pay for a second, exact parse.
+_FLAT_OBJECT = r"^[ \t\r\n]*\{[^{}]*\}[ \t\r\n]*\z"
 
 
 def bytes_to_text(col: Column | str) -> Column:
@@ -47,15 +50,20 @@ def bytes_to_text(col: Column | str) -> Column:
     return F.make_valid_utf8(c.cast("string"))
 
 
-def one_object(text: Column) -> Column:
-    """The text if nothing follows its first JSON object, else null.
+def _as_list(text: Column) -> Column:
+    """The text in brackets, parsed strictly: text after the first object shows as a second item or as an error."""
+    finite = F.regexp_replace(text, _NON_FINITE_VALUE, f'$1"{_STAND_IN}"')
+    return F.try_parse_json(F.concat(F.lit("["), finite, F.lit("]")))
 
-    Only texts where one object may follow another pay for a full parse.
-    """
-    ends = F.rtrim(text, F.lit(" \t\r\n")).endswith("}")
-    listed = F.try_parse_json(F.concat(F.lit("["), F.regexp_replace(text, _NON_FINITE_VALUE, "$10"), F.lit("]")))
-    several = text.rlike(r"\}[\s,]*\{") & (listed.isNull() | F.try_variant_get(listed, "$[1]", "variant").isNotNull())
-    return F.when(ends & ~several, text)
+
+def _holds_one_object(listed: Column) -> Column:
+    first, second = (F.try_variant_get(listed, f"$[{i}]", "variant") for i in range(2))
+    return F.coalesce(F.schema_of_variant(first).startswith("OBJECT") & second.isNull(), F.lit(False))
+
+
+def one_object(text: Column) -> Column:
+    """The text if it can be nothing but one JSON object, else null."""
+    return F.when(text.rlike(_FLAT_OBJECT), text).when(_holds_one_object(_as_list(text)), text)
 
 
 def parse_payload(text: Column | str) -> Column:
@@ -63,26 +71,29 @@ def parse_payload(text: Column | str) -> Column:
 
     Bad fields become null and keep the others: a decimal or quoted number for an
     integer field, an integer beyond 32 bits, or quoted text for the timestamp.
-    Null, empty, cut-short or non-object text gives all four fields null.
-    Surrounding white space and a final carriage return are ignored.
+    Fields of nested objects never count. Null, empty, cut-short or non-object text
+    gives all four fields null. Surrounding white space and a final carriage return
+    are ignored.
     """
     t = F.col(text) if isinstance(text, str) else text
+    flat = t.rlike(_FLAT_OBJECT)
+    own = lambda field: F.try_variant_get(_as_list(t), f"$[0].{field}", "variant")
     parsed = F.from_json(one_object(t), READING_SCHEMA, {"mode": "PERMISSIVE", "allowSingleQuotes": "false"})
     ts = parsed.getField("timestamp")
     non_finite = F.isnan(ts) | (F.abs(ts) == F.lit(float("inf")))
-    # Only the rare non-finite values pay for the regular expression.
-    ts_checked = F.when(non_finite & t.rlike(_QUOTED_TIMESTAMP), F.lit(None).cast("double")).otherwise(ts)
+    # Only the rare non-finite values look at how they were written.
+    bare = F.when(flat, ~t.rlike(_QUOTED_TIMESTAMP)).otherwise(F.try_variant_get(own("timestamp"), "$", "string") == _STAND_IN)
+    ts_checked = F.when(~non_finite | bare, ts)
     # A sensor id is a JSON string as is, or a JSON number's text as written; literals, objects and
     # arrays give null. Only ids that may stem from a non-string token look at the raw text.
     sid = parsed.getField("sensor_id")
     token = F.regexp_extract(t, _SENSOR_ID_TOKEN, 1)
-    # the token may belong to a nested object; then the id itself is a string
-    own = F.try_variant_get(F.try_parse_json(F.regexp_replace(t, _NON_FINITE_VALUE, "$10")), "$.sensor_id", "variant")
-    is_text = F.coalesce(F.schema_of_variant(own) == "STRING", F.lit(False))
-    sid_checked = F.when(
-        F.substring(sid, 1, 1).isin(*_NON_STRING_STARTS) & (token != F.lit("")) & ~is_text,
-        F.when(token.rlike(r"^-?[0-9]"), token),
-    ).otherwise(sid)
+    flat_id = F.when(token == F.lit(""), sid).when(token.rlike(r"^-?[0-9]"), token)
+    # nested objects may have ids of their own: of all tokens, the one that has the outer id's value is it
+    value = F.try_variant_get(own("sensor_id"), "$", "double")
+    written = F.filter(F.regexp_extract_all(t, F.lit(_SENSOR_ID_TOKEN), F.lit(1)), lambda x: x.try_cast("double") == value)
+    nested_id = F.when(F.schema_of_variant(own("sensor_id")) == "STRING", sid).otherwise(F.get(written, F.lit(0)))
+    sid_checked = F.when(F.substring(sid, 1, 1).isin(*_NON_STRING_STARTS), F.when(flat, flat_id).otherwise(nested_id)).otherwise(sid)
     return F.struct(
         sid_checked.alias("sensor_id"),
         ts_checked.alias("timestamp"),
@@ -116,10 +127,7 @@ def object_keys(text: Column | str) -> Column:
     tolerated here too, so both agree on what counts as an object.
     """
     t = F.col(text) if isinstance(text, str) else text
-    t = one_object(t)
-    strict = F.json_object_keys(t)
-    lenient = F.json_object_keys(F.regexp_replace(t, _NON_FINITE_VALUE, "$10"))
-    return F.coalesce(strict, lenient)
+    return F.when(_holds_one_object(_as_list(t)), F.json_object_keys(F.regexp_replace(t, _NON_FINITE_VALUE, "$10")))
 
 
 def is_json_object(text: Column | str) -> Column:

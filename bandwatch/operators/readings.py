@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bandwatch.functions.payload import bytes_to_text, event_time, parse_payload
-from bandwatch.functions.timeparts import MICROS_PER_SECOND
+from bandwatch.functions.timeparts import MICROS_PER_SECOND, micros_apart
 
 READING_COLUMNS = ["partition", "offset", "sensor_id", "ts_seconds", "event_time", "temperature", "humidity", "record_time"]
 
@@ -72,7 +72,7 @@ def lines_to_readings(lines: DataFrame) -> DataFrame:
 
 
 def _time_is_plausible(max_ahead_seconds: int):
-    ahead = F.unix_micros("event_time") - F.unix_micros("record_time")
+    ahead = micros_apart(F.unix_micros("event_time"), F.unix_micros("record_time"))
     return F.col("event_time").isNotNull() & (ahead <= F.lit(max_ahead_seconds * MICROS_PER_SECOND))
 
 

@@ -14,7 +14,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from bandwatch.functions.timeparts import MICROS_PER_HOUR, MICROS_PER_SECOND, floor_div, utc_date, utc_hour
+from bandwatch.functions.timeparts import LAST_MICROS, MICROS_PER_HOUR, MICROS_PER_SECOND, floor_div, micros_apart, utc_date, utc_hour
+from bandwatch.operators.windows import with_watermark
+from bandwatch.settings import WindowSpec
 from bandwatch.session import materialize
 
 ORDER = ["event_time", "partition", "offset"]
@@ -48,7 +50,7 @@ def time_chunks(
         .select(key, "_base", bits.alias("_bits"))
     )
     j = with_base.join(F.broadcast(hot), [key, "_base"], "left")
-    within = us - F.col("_base") * F.lit(base_micros)
+    within = F.pmod(us, F.lit(base_micros))
     piece = floor_div(within * F.pow(F.lit(2), F.col("_bits")).cast("long"), base_micros)
     chunk = F.col("_base") * F.lit(1 << MAX_SLICE_BITS) + F.coalesce(piece, F.lit(0).cast("long"))
     return j.withColumn("_chunk", chunk).drop("_base", "_bits")
@@ -123,7 +125,7 @@ def rapid_changes(
         F.lag("temperature").over(w).alias("prev_temperature"),
         F.lag("event_time").over(w).alias("prev_time"),
     ).where(~F.col("_carried") & F.col("prev_time").isNotNull())
-    gap_us = F.unix_micros("event_time") - F.unix_micros("prev_time")
+    gap_us = micros_apart(F.unix_micros("event_time"), F.unix_micros("prev_time"))
     return prev.where(
         (gap_us <= F.lit(within_seconds * MICROS_PER_SECOND)) & (F.abs(F.col("temperature") - F.col("prev_temperature")) >= min_jump)
     ).select(
@@ -154,7 +156,7 @@ def activity_spans(
     ).select("sensor_id", F.unix_micros("event_time").alias("us"), "_chunk")
     w = Window.partitionBy("sensor_id", "_chunk").orderBy("us")
     local = src.select(
-        "*", F.when(F.col("us") - F.lag("us").over(w) <= max_join_micros, 0).otherwise(1).alias("_new")
+        "*", F.when(micros_apart(F.col("us"), F.lag("us").over(w)) <= max_join_micros, 0).otherwise(1).alias("_new")
     ).select("*", F.sum("_new").over(w.rowsBetween(Window.unboundedPreceding, 0)).alias("_run"))
     runs = local.groupBy("sensor_id", "_chunk", "_run").agg(
         F.min("us").alias("first_us"), F.max("us").alias("last_us"), F.count(F.lit(1)).alias("readings")
@@ -166,7 +168,7 @@ def activity_spans(
     w2 = Window.partitionBy("sensor_id").orderBy("first_us")
     stitched = (
         runs.where(F.col("_edge"))
-        .select("*", F.when(F.col("first_us") - F.lag("last_us").over(w2) <= max_join_micros, 0).otherwise(1).alias("_new"))
+        .select("*", F.when(micros_apart(F.col("first_us"), F.lag("last_us").over(w2)) <= max_join_micros, 0).otherwise(1).alias("_new"))
         .select("*", F.sum("_new").over(w2.rowsBetween(Window.unboundedPreceding, 0)).alias("_span"))
         .groupBy("sensor_id", "_span")
         .agg(F.min("first_us").alias("first_us"), F.max("last_us").alias("last_us"), F.sum("readings").alias("readings"))
@@ -182,7 +184,7 @@ def sessions(readings: DataFrame, gap_seconds: int = 300, max_chunk_rows: int =
     return spans.select(
         "sensor_id",
         F.timestamp_micros("first_us").alias("session_start"),
-        F.timestamp_micros(F.col("last_us") + F.lit(gap_seconds * MICROS_PER_SECOND)).alias("session_end"),
+        F.timestamp_micros(F.coalesce(F.try_add("last_us", F.lit(gap_seconds * MICROS_PER_SECOND)), F.lit(LAST_MICROS))).alias("session_end"),
         "readings",
     )
 
@@ -199,7 +201,7 @@ def silent_gaps(
     rows = carry_preceding(chunked_once(times, chunk_micros, max_chunk_rows), "sensor_id", ["event_time"], 1)
     w = Window.partitionBy("sensor_id", "_chunk").orderBy("event_time")
     pairs = rows.select("*", F.lag("event_time").over(w).alias("gap_start")).where(~F.col("_carried") & F.col("gap_start").isNotNull())
-    gap_us = F.unix_micros("event_time") - F.unix_micros("gap_start")
+    gap_us = micros_apart(F.unix_micros("event_time"), F.unix_micros("gap_start"))
     return pairs.where(gap_us > F.lit(min_gap_seconds * MICROS_PER_SECOND)).select(
         "sensor_id",
         "gap_start",
@@ -228,7 +230,8 @@ def hourly_rollup(readings: DataFrame, delay: str = "10 seconds") -> DataFrame:
     ]
     names = ["readings", "t_min", "t_max", "t_avg", "h_min", "h_max", "h_avg"]
     if readings.isStreaming:
-        src = readings.select("sensor_id", "event_time", "temperature", "humidity").withWatermark("event_time", delay)
+        hours = WindowSpec("1 hour", "1 hour", delay, 3600, 3600)
+        src = with_watermark(readings.select("sensor_id", "event_time", "temperature", "humidity"), hours)
         grouped = src.groupBy("sensor_id", F.window("event_time", "1 hour").alias("w"))
         return (
             grouped.agg(*aggs, F.count("sensor_id").alias("_known"))

@@ -1,10 +1,10 @@
 """Event-time windows over readings.
 
-Sliding windows come from Spark's ``window`` expression, which expands each
-reading into the windows that hold it before a partial aggregation; only sums and
-counts per window cross the shuffle, so a building-wide aggregate stays cheap no
-matter how many readings or how skewed the sensors are. The same code runs on a
-stream when the input carries a watermark.
+A batch adds every reading once, to the pane between two window starts that holds
+it; windows are then put together from their few panes. Only sums and counts per
+pane cross the shuffle, so a building-wide aggregate stays cheap no matter how many
+readings or how skewed the sensors are. On a stream, where the watermark must close
+windows one by one, Spark's ``window`` expression does the same work.
 """
 
 from __future__ import annotations
@@ -12,23 +12,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bandwatch.functions.timeparts import utc_minute
+from bandwatch.functions.timeparts import FIRST_MICROS, LAST_MICROS, MICROS_PER_SECOND, floor_div, utc_minute
 from bandwatch.settings import DEFAULT_WINDOWS, WindowSpec
 
 
-#: Times this close to the ends of the timestamp range have no whole window around them.
-_RANGE_EDGE_MICROS = 2**63 - 1 - 86_400_000_000
-
-
-def inside_range(readings: DataFrame, time_col: str) -> DataFrame:
-    """Without readings timed within a day of the first or last possible timestamp: no window can hold them."""
-    edge = [F.timestamp_micros(F.lit(sign * _RANGE_EDGE_MICROS)) for sign in (-1, 1)]
-    return readings.where(F.col(time_col).isNull() | F.col(time_col).between(*edge))
+def inside_range(readings: DataFrame, spec: WindowSpec, time_col: str) -> DataFrame:
+    """Readings so near the first or last possible timestamp that a window around them can't be told get a null time."""
+    edge = (spec.size_seconds + spec.slide_seconds) * MICROS_PER_SECOND
+    fits = F.unix_micros(time_col).between(FIRST_MICROS + edge, LAST_MICROS - edge)
+    return readings.withColumn(time_col, F.when(fits, F.col(time_col)))
 
 
 def with_watermark(readings: DataFrame, spec: WindowSpec = DEFAULT_WINDOWS, time_col: str = "event_time") -> DataFrame:
     """Trail the greatest event time by the lateness delay; only streams are affected."""
-    readings = inside_range(readings, time_col)
+    readings = inside_range(readings, spec, time_col)
     return readings.withWatermark(time_col, spec.delay) if readings.isStreaming else readings
 
 
@@ -39,7 +36,7 @@ def sliding_window(spec: WindowSpec = DEFAULT_WINDOWS, time_col: str = "event_ti
 
 def assign_windows(readings: DataFrame, spec: WindowSpec = DEFAULT_WINDOWS, time_col: str = "event_time") -> DataFrame:
     """One row per (reading, window holding it): two rows per timed reading with the defaults."""
-    readings = inside_range(readings, time_col)
+    readings = inside_range(readings, spec, time_col)
     w = sliding_window(spec, time_col).alias("window")
     return readings.select("*", w).select(
         *[c for c in readings.columns], F.col("window.start").alias("start"), F.col("window.end").alias("end")
@@ -50,6 +47,38 @@ def _mean_aggs():
     return [F.avg("temperature").alias("t_avg"), F.avg("humidity").alias("h_avg")]
 
 
+def pane_sums(readings: DataFrame, keys: list[str], spec: WindowSpec, time_col: str) -> DataFrame:
+    """Sums and counts of both metrics per key and pane: keys, ``pane`` (a number from the epoch on), t_sum, t_count, h_sum, h_count, n.
+
+    Readings without a time are dropped after the aggregate, by its count. A test of the time itself would be pushed
+    below the aggregate, into the step that parses payloads, and have every payload parsed twice.
+    """
+    pane = floor_div(F.unix_micros(time_col), spec.slide_seconds * MICROS_PER_SECOND).alias("pane")
+    sums = [f(c).alias(f"{c[0]}_{name}") for c in ("temperature", "humidity") for name, f in (("sum", F.sum), ("count", F.count))]
+    return readings.select(*keys, pane, "temperature", "humidity").groupBy(*keys, "pane").agg(*sums, F.count("pane").alias("n")).where("n > 0")
+
+
+def grouped_window_means(readings: DataFrame, keys: list[str], spec: WindowSpec = DEFAULT_WINDOWS, time_col: str = "event_time") -> DataFrame:
+    """Unrounded means per key and sliding window: keys, start, end, t_avg, h_avg and ``n``, the readings in the window.
+
+    The window size must be a multiple of the slide.
+    """
+    src = with_watermark(readings.select(*keys, time_col, "temperature", "humidity"), spec, time_col)
+    if readings.isStreaming:
+        means = src.groupBy(*keys, sliding_window(spec, time_col).alias("window")).agg(*_mean_aggs(), F.count(F.lit(1)).alias("n"))
+        return means.select(*keys, F.col("window.start").alias("start"), F.col("window.end").alias("end"), "t_avg", "h_avg", "n")
+    panes = pane_sums(src, keys, spec, time_col)
+    held = spec.size_seconds // spec.slide_seconds
+    sums = ["t_sum", "t_count", "h_sum", "h_count", "n"]
+    first = F.explode(F.sequence(F.col("pane") - (held - 1), "pane")).alias("first")
+    windows = panes.select(*keys, first, *sums).groupBy(*keys, "first").agg(*(F.sum(c).alias(c) for c in sums))
+    start = F.col("first") * (spec.slide_seconds * MICROS_PER_SECOND)
+    mean = lambda m: F.when(F.col(f"{m}_count") > 0, F.col(f"{m}_sum") / F.col(f"{m}_count"))
+    return windows.select(
+        *keys, F.timestamp_micros(start).alias("start"), F.timestamp_micros(start + spec.size_seconds * MICROS_PER_SECOND).alias("end"),
+        mean("t").alias("t_avg"), mean("h").alias("h_avg"), "n")
+
+
 def window_means(readings: DataFrame, spec: WindowSpec = DEFAULT_WINDOWS, time_col: str = "event_time") -> DataFrame:
     """Unrounded building-wide means per sliding window: start, end, t_avg, h_avg.
 
@@ -57,22 +86,12 @@ def window_means(readings: DataFrame, spec: WindowSpec = DEFAULT_WINDOWS, time_c
     more. A mean is null when its window has no value for that metric. Empty
     windows give no row.
     """
-    src = with_watermark(readings.select(time_col, "temperature", "humidity"), spec, time_col)
-    return (
-        src.groupBy(sliding_window(spec, time_col).alias("window"))
-        .agg(*_mean_aggs())
-        .select(F.col("window.start").alias("start"), F.col("window.end").alias("end"), "t_avg", "h_avg")
-    )
+    return grouped_window_means(readings, [], spec, time_col).drop("n")
 
 
 def window_means_counted(readings: DataFrame, spec: WindowSpec = DEFAULT_WINDOWS, time_col: str = "event_time") -> DataFrame:
     """Window means with ``n``, the number of readings each window admitted."""
-    src = with_watermark(readings.select(time_col, "temperature", "humidity"), spec, time_col)
-    return (
-        src.groupBy(sliding_window(spec, time_col).alias("window"))
-        .agg(*_mean_aggs(), F.count(F.lit(1)).alias("n"))
-        .select(F.col("window.start").alias("start"), F.col("window.end").alias("end"), "t_avg", "h_avg", "n")
-    )
+    return grouped_window_means(readings, [], spec, time_col)
 
 
 def sensor_window_means(readings: DataFrame, spec: WindowSpec = DEFAULT_WINDOWS, time_col: str = "event_time") -> DataFrame:
@@ -85,6 +104,8 @@ def sensor_window_means(readings: DataFrame, spec: WindowSpec = DEFAULT_WINDOWS,
     sensor ids, zero only for the group without one), because a test of the key
     itself would be pushed below the aggregate and the watermark again.
     """
+    if not readings.isStreaming:
+        return grouped_window_means(readings, ["sensor_id"], spec, time_col).where("sensor_id is not null").withColumnRenamed("n", "readings")
     src = with_watermark(readings.select("sensor_id", time_col, "temperature", "humidity"), spec, time_col)
     return (
         src.groupBy("sensor_id", sliding_window(spec, time_col).alias("window"))
@@ -113,7 +134,7 @@ def minute_means(readings: DataFrame, time_col: str = "event_time") -> DataFrame
 def window_coverage(readings: DataFrame, spec: WindowSpec = DEFAULT_WINDOWS, time_col: str = "event_time") -> DataFrame:
     """How many readings, distinct sensors and metric values stand behind each window's means."""
     return (
-        readings.groupBy(sliding_window(spec, time_col).alias("window"))
+        inside_range(readings, spec, time_col).groupBy(sliding_window(spec, time_col).alias("window"))
         .agg(
             F.count(F.lit(1)).alias("readings"),
             F.countDistinct("sensor_id").alias("sensors"),
@@ -142,10 +163,5 @@ def room_window_means(readings: DataFrame, spec: WindowSpec = DEFAULT_WINDOWS, t
 
     Columns: site, room, start, end, t_avg, h_avg, readings. Readings without a room take no part.
     """
-    src = readings.where(F.col("room").isNotNull()).select("site", "room", time_col, "temperature", "humidity")
-    src = with_watermark(src, spec, time_col)
-    return (
-        src.groupBy("site", "room", sliding_window(spec, time_col).alias("window"))
-        .agg(*_mean_aggs(), F.count(F.lit(1)).alias("readings"))
-        .select("site", "room", F.col("window.start").alias("start"), F.col("window.end").alias("end"), "t_avg", "h_avg", "readings")
-    )
+    placed = readings.where(F.col("room").isNotNull())
+    return grouped_window_means(placed, ["site", "room"], spec, time_col).withColumnRenamed("n", "readings")

@@ -46,6 +46,8 @@ def sensor_profile_clusters(spark: SparkSession, tables_dir: str, k: int = 4) ->
     n = profiles.count()
     if n == 0:
         return spark.createDataFrame([], CLUSTER_SCHEMA)
+    if n == 1:  # nothing to tell apart
+        return profiles.select("sensor_id", F.lit(0).alias("cluster"), "readings", "t_mean", "h_mean")
     return M.cluster_profiles(profiles, k=min(k, n))
 
 

@@ -76,21 +76,26 @@ def _flushed(query: StreamingQuery) -> bool:
     return any(p["batchId"] > last_data and p["numInputRows"] == 0 for p in progress)
 
 
-def run_until_idle(query: StreamingQuery, timeout_seconds: float | None = None, poll_seconds: float = 0.5) -> StreamingQuery:
-    """Let a periodic query take all available input and flush its closed windows, then stop it.
+def wait_until_idle(query: StreamingQuery, timeout_seconds: float | None = None, poll_seconds: float = 0.5) -> None:
+    """Wait until a periodic query has taken all available input and flushed its closed windows.
 
     Raises the query's own error if it failed, and ``TimeoutError`` if it is
     still busy after ``timeout_seconds``; by default it takes the time it needs.
     """
+    query.processAllAvailable()
+    deadline = None if timeout_seconds is None else time.monotonic() + timeout_seconds
+    while not _flushed(query):
+        if query.exception() is not None:
+            raise query.exception()
+        if deadline is not None and time.monotonic() > deadline:
+            raise TimeoutError(f"query {query.name or query.id} did not become idle in {timeout_seconds} s")
+        time.sleep(poll_seconds)
+
+
+def run_until_idle(query: StreamingQuery, timeout_seconds: float | None = None, poll_seconds: float = 0.5) -> StreamingQuery:
+    """Let a periodic query finish what there is to do (see ``wait_until_idle``), then stop it."""
     try:
-        query.processAllAvailable()
-        deadline = None if timeout_seconds is None else time.monotonic() + timeout_seconds
-        while not _flushed(query):
-            if query.exception() is not None:
-                raise query.exception()
-            if deadline is not None and time.monotonic() > deadline:
-                raise TimeoutError(f"query {query.name or query.id} did not become idle in {timeout_seconds} s")
-            time.sleep(poll_seconds)
+        wait_until_idle(query, timeout_seconds, poll_seconds)
     finally:
         query.stop()
     if query.exception() is not None:

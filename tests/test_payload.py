@@ -6,7 +6,7 @@ import math
 
 from pyspark.sql import functions as F
 
-from bandwatch.functions.payload import event_time, parse_payload
+from bandwatch.functions.payload import event_time, is_json_object, parse_payload
 from bandwatch.operators.readings import decode_records, flatten_readings
 
 # Each case: payload text, then the expected sensor_id, timestamp, temperature, humidity.
@@ -92,13 +92,28 @@ ODD_PAYLOADS = {  # made up for the test
     '{"sensor_id":"a"}, {"sensor_id":"b"}': (None, None),
     '{"sensor_id":"a","list":[{"x":1},{"x":2}],"timestamp":3.0}': ("a", 3.0),
     "{'sensor_id':'a'}": (None, None),
+    '{"meta":{"sensor_id":7},"sensor_id":5}': ("5", None),
+    '{"sensor_id":5,"meta":{"sensor_id":7}}': ("5", None),
+    '{"meta":{"sensor_id":7},"sensor_id":"7"}': ("7", None),
+    '{"meta":{"sensor_id":"x"},"sensor_id":true,"timestamp":1.0}': (None, 1.0),
+    '{"sensor_id":"a","timestamp":4.0}}': (None, None),
+    '{"sensor_id":"a","timestamp":4.0} x }': (None, None),
+    '{"timestamp":NaN,"meta":{"timestamp":"x"}}': (None, "nan"),
+    '{"meta":{"timestamp":"x"},"timestamp":-Infinity}': (None, "-inf"),
+    '{"meta":{"timestamp":1},"timestamp":"NaN"}': (None, None),
+    '{"timestamp":"NaN"}': (None, None),
+    '{"timestamp":NaN}': (None, "nan"),
+    ' \t{"sensor_id":"a","timestamp":5}\r': ("a", 5.0),
 }
 
 
 def test_only_one_whole_object_counts(spark):
     rows = spark.createDataFrame([(t,) for t in ODD_PAYLOADS], "t string")
-    got = {r.t: (r.p.sensor_id, r.p.timestamp) for r in rows.select("t", parse_payload("t").alias("p")).collect()}
-    assert got == ODD_PAYLOADS
+    finite = lambda x: x if x is None or abs(x) < float("inf") else str(x)
+    found = rows.select("t", parse_payload("t").alias("p"), is_json_object("t").alias("one")).collect()
+    assert {r.t: (r.p.sensor_id, finite(r.p.timestamp)) for r in found} == ODD_PAYLOADS
+    assert all(r.one for r in found if any(x is not None for x in r.p))
+    assert not any(r.one for r in found if r.t.startswith("{'") or r.t.endswith(("}}", "x }")) and "meta" not in r.t)
 
 
 def test_times_at_and_beyond_the_range_never_stop_a_windowed_job(spark):
