@@ -148,3 +148,12 @@ def parse_device_fields(text: Column | str) -> Column:
     """The optional battery (a JSON number, as a double) and fw (text) of a payload; null when absent or mistyped."""
     t = F.col(text) if isinstance(text, str) else text
     return F.from_json(one_object(t), DEVICE_SCHEMA, {"mode": "PERMISSIVE", "allowSingleQuotes": "false"})
+
+
+def text_field(text: Column | str, name: str) -> Column:
+    """A payload's top-level field ``name`` if it is a JSON string, else null."""
+    t = F.col(text) if isinstance(text, str) else text
+    found = F.try_variant_get(_as_list(t), f"$[0].{name}", "variant")
+    is_text = _holds_one_object(_as_list(t)) & (F.schema_of_variant(found) == "STRING")
+    # most payloads lack optional fields: a look at the text saves them the parse
+    return F.when(F.contains(t, F.lit(f'"{name}"')) & is_text, F.try_variant_get(found, "$", "string"))

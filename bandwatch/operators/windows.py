@@ -9,7 +9,7 @@ windows one by one, Spark's ``window`` expression does the same work.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bandwatch.functions.timeparts import FIRST_MICROS, LAST_MICROS, MICROS_PER_SECOND, floor_div, utc_minute
@@ -58,25 +58,36 @@ def pane_sums(readings: DataFrame, keys: list[str], spec: WindowSpec, time_col:
     return readings.select(*keys, pane, "temperature", "humidity").groupBy(*keys, "pane").agg(*sums, F.count("pane").alias("n")).where("n > 0")
 
 
-def grouped_window_means(readings: DataFrame, keys: list[str], spec: WindowSpec = DEFAULT_WINDOWS, time_col: str = "event_time") -> DataFrame:
-    """Unrounded means per key and sliding window: keys, start, end, t_avg, h_avg and ``n``, the readings in the window.
+SUMS = ["t_sum", "t_count", "h_sum", "h_count", "n"]
+
+
+def window_sums(readings: DataFrame, keys: list[str], spec: WindowSpec = DEFAULT_WINDOWS, time_col: str = "event_time") -> DataFrame:
+    """Per key and sliding window of a table: keys, start, end, sum and count of both metrics and ``n``, the readings in the window.
 
     The window size must be a multiple of the slide.
     """
-    src = with_watermark(readings.select(*keys, time_col, "temperature", "humidity"), spec, time_col)
-    if readings.isStreaming:
-        means = src.groupBy(*keys, sliding_window(spec, time_col).alias("window")).agg(*_mean_aggs(), F.count(F.lit(1)).alias("n"))
-        return means.select(*keys, F.col("window.start").alias("start"), F.col("window.end").alias("end"), "t_avg", "h_avg", "n")
-    panes = pane_sums(src, keys, spec, time_col)
+    panes = pane_sums(inside_range(readings, spec, time_col), keys, spec, time_col)
     held = spec.size_seconds // spec.slide_seconds
-    sums = ["t_sum", "t_count", "h_sum", "h_count", "n"]
     first = F.explode(F.sequence(F.col("pane") - (held - 1), "pane")).alias("first")
-    windows = panes.select(*keys, first, *sums).groupBy(*keys, "first").agg(*(F.sum(c).alias(c) for c in sums))
+    windows = panes.select(*keys, first, *SUMS).groupBy(*keys, "first").agg(*(F.sum(c).alias(c) for c in SUMS))
     start = F.col("first") * (spec.slide_seconds * MICROS_PER_SECOND)
-    mean = lambda m: F.when(F.col(f"{m}_count") > 0, F.col(f"{m}_sum") / F.col(f"{m}_count"))
     return windows.select(
-        *keys, F.timestamp_micros(start).alias("start"), F.timestamp_micros(start + spec.size_seconds * MICROS_PER_SECOND).alias("end"),
-        mean("t").alias("t_avg"), mean("h").alias("h_avg"), "n")
+        *keys, F.timestamp_micros(start).alias("start"), F.timestamp_micros(start + spec.size_seconds * MICROS_PER_SECOND).alias("end"), *SUMS)
+
+
+def mean_of(sums: Column, count: Column) -> Column:
+    """The mean of ``count`` values, null without any."""
+    return F.when(count > 0, sums / count)
+
+
+def grouped_window_means(readings: DataFrame, keys: list[str], spec: WindowSpec = DEFAULT_WINDOWS, time_col: str = "event_time") -> DataFrame:
+    """Unrounded means per key and sliding window: keys, start, end, t_avg, h_avg and ``n``, the readings in the window."""
+    if readings.isStreaming:
+        src = with_watermark(readings.select(*keys, time_col, "temperature", "humidity"), spec, time_col)
+        means = src.groupBy(*keys, sliding_window(spec, time_col).alias("window")).agg(*_mean_aggs(), F.count(F.lit(1)).alias("n"))
+        return means.select(*keys, F.col("window.start").alias("start"), F.col("window.end").alias("end"), "t_avg", "h_avg", "n")
+    means = [mean_of(F.col(f"{m}_sum"), F.col(f"{m}_count")).alias(f"{m}_avg") for m in "th"]
+    return window_sums(readings, keys, spec, time_col).select(*keys, "start", "end", *means, "n")
 
 
 def window_means(readings: DataFrame, spec: WindowSpec = DEFAULT_WINDOWS, time_col: str = "event_time") -> DataFrame:

@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bandwatch.functions.payload import bytes_to_text, event_time, parse_device_fields, parse_payload
+from bandwatch.functions.payload import bytes_to_text, event_time, parse_device_fields, parse_payload, text_field
 from bandwatch.operators import bands as B
 from bandwatch.operators import devices as D
 from bandwatch.operators import readings as R
+from bandwatch.operators import reliability as L
 from bandwatch.operators import windows as W
 from bandwatch.sources import tables as T
 
@@ -48,3 +49,20 @@ def low_battery_sensors(spark: SparkSession, tables_dir: str) -> DataFrame:
 def sensor_calibration_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each device's daily mean temperature beside its room neighbours', to find miscalibrated ones."""
     return D.calibration_drift(R.plausible_time(_fleet_readings(spark, tables_dir)), T.read_devices(spark, tables_dir))
+
+
+def single_sensor_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Building-wide alerts that would not have been raised without one of the sensors."""
+    return L.hinging_alerts(R.flatten_readings(T.read_records(spark, tables_dir)), B.rule_bands(T.read_rules(spark, tables_dir)))
+
+
+def room_blind_periods(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Periods in which no rule could fire for a registered room, since its temperature or humidity was missing."""
+    return L.blind_periods(R.plausible_time(_fleet_readings(spark, tables_dir)), T.read_devices(spark, tables_dir))
+
+
+def firmware_fault_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Shares of faulty readings by the firmware that the device ran at the time."""
+    parsed = _fleet_texts(spark, tables_dir).select("record_time", parse_payload("text").alias("p"), text_field("text", "fw").alias("fw"))
+    readings = parsed.select("record_time", "p.sensor_id", event_time("p.timestamp").alias("event_time"), "p.temperature", "p.humidity", "fw")
+    return L.firmware_faults(R.plausible_time(readings))

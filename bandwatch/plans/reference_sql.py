@@ -675,3 +675,68 @@ LANDED_READINGS_TOPIC_SQL = f"""
 SELECT sensor_id, ts_seconds AS "timestamp", temperature, humidity FROM ({_LANDED_READINGS})
 WHERE sensor_id IS NOT NULL OR ts_seconds IS NOT NULL
 """
+
+SINGLE_SENSOR_ALERTS_SQL = f"""
+WITH r AS (SELECT * FROM ({_assigned(READINGS_FLATTEN_SQL)})),
+alerts AS (SELECT DISTINCT "start", "end", code, message FROM ({THRESHOLD_ALERTS_SQL})),
+total AS (SELECT "start", sum(temperature) AS t, count(temperature) AS tn, sum(humidity) AS h, count(humidity) AS hn FROM r GROUP BY 1),
+own AS (
+    SELECT "start", sensor_id, count(*) AS readings, coalesce(sum(temperature), 0) AS t, count(temperature) AS tn,
+           coalesce(sum(humidity), 0) AS h, count(humidity) AS hn
+    FROM r WHERE sensor_id IS NOT NULL GROUP BY 1, 2
+), without AS (
+    SELECT o."start", o.sensor_id, o.readings, total.t / total.tn AS t_avg, total.h / total.hn AS h_avg,
+           CASE WHEN total.tn > o.tn THEN (total.t - o.t) / (total.tn - o.tn) END AS t_left,
+           CASE WHEN total.hn > o.hn THEN (total.h - o.h) / (total.hn - o.hn) END AS h_left
+    FROM own o JOIN total USING ("start")
+)
+SELECT a."start", a."end", a.code, a.message, w.sensor_id, w.readings,
+       CASE WHEN a.code IN ('101', '102') THEN w.h_avg ELSE w.t_avg END AS metric_avg,
+       CASE WHEN a.code IN ('101', '102') THEN w.h_left ELSE w.t_left END AS metric_avg_without
+FROM alerts a JOIN without w USING ("start")
+WHERE w.t_left IS NULL OR w.h_left IS NULL OR NOT EXISTS (
+    SELECT 1 FROM ({RULE_BANDS_SQL}) b WHERE b.code = a.code AND b.message = a.message
+    AND (CASE b.metric WHEN 'temperature' THEN w.t_left ELSE w.h_left END) BETWEEN b.lo AND b.hi)
+"""
+
+ROOM_BLIND_PERIODS_SQL = f"""
+WITH placed AS (
+    SELECT d.site, d.room, r.event_time, r.temperature, r.humidity FROM ({_FLEET_READINGS}) r JOIN devices d USING (sensor_id)
+    WHERE d.site IS NOT NULL AND d.room IS NOT NULL AND r.event_time <= r.record_time + INTERVAL 1 HOUR
+), seen AS (
+    SELECT site, room, "start", count(temperature) > 0 AND count(humidity) > 0 AS sighted FROM ({_assigned("SELECT * FROM placed")}) GROUP BY 1, 2, 3
+), every AS (
+    SELECT site, room, unnest(generate_series((SELECT min("start") FROM seen), (SELECT max("start") FROM seen), INTERVAL 30 SECOND)) AS "start"
+    FROM (SELECT DISTINCT site, room FROM devices WHERE site IS NOT NULL AND room IS NOT NULL)
+), blind AS (
+    SELECT e.*, s.sighted IS NULL AS empty, epoch_us(e."start") // 30000000 - row_number() OVER (PARTITION BY e.site, e.room ORDER BY e."start") AS run
+    FROM every e LEFT JOIN seen s USING (site, room, "start") WHERE s.sighted IS NULL OR NOT s.sighted
+)
+SELECT site, room, min("start") AS first_start, max("start") + INTERVAL 60 SECOND AS last_end, count(*) AS windows, count(*) FILTER (WHERE empty) AS empty_windows
+FROM blind GROUP BY site, room, run
+"""
+
+FIRMWARE_FAULT_RATES_SQL = f"""
+WITH r AS (
+    SELECT *, {_EVENT_TIME} AS event_time FROM (
+        SELECT record_time, {_PARSED_FIELDS}, CASE WHEN json_type(j, '$.fw') = 'VARCHAR' THEN json_extract_string(j, '$.fw') END AS fw
+        FROM (
+            SELECT record_time, CASE WHEN try(json_type(txt)) = 'OBJECT' THEN txt::JSON END AS j FROM (
+                SELECT timezone('UTC', "timestamp") AS record_time, try(decode(value)) AS txt FROM sensor_records
+                UNION ALL SELECT timezone('UTC', file_mtime), value FROM reading_files
+            )
+        )
+    )
+), kept AS (
+    SELECT * FROM r WHERE sensor_id IS NOT NULL AND event_time <= record_time + INTERVAL 1 HOUR
+), versions AS (
+    SELECT sensor_id, event_time, max(fw) AS firmware FROM kept WHERE fw IS NOT NULL GROUP BY 1, 2
+), told AS (
+    SELECT k.*, v.firmware, coalesce(temperature IN (-127, 85), false) AS error, coalesce(humidity < 0 OR humidity > 100, false) AS impossible,
+           temperature IS NULL OR humidity IS NULL AS missing
+    FROM kept k ASOF LEFT JOIN versions v ON k.sensor_id = v.sensor_id AND k.event_time >= v.event_time
+)
+SELECT firmware, count(DISTINCT sensor_id) AS sensors, count(*) AS readings, count_if(error) AS device_errors, count_if(impossible) AS impossible_humidity,
+       count_if(missing) AS missing_metrics, count_if(error OR impossible OR missing) AS faulty, count_if(error OR impossible OR missing) / count(*) AS fault_share
+FROM told GROUP BY firmware
+"""

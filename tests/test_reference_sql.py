@@ -39,6 +39,9 @@ CASES = [
     (aq.temperature_band_alerts, ref.TEMPERATURE_BAND_ALERTS_SQL, None),
     (aq.humidity_band_alerts, ref.HUMIDITY_BAND_ALERTS_SQL, None),
     (aq.band_threshold_sweep, ref.BAND_THRESHOLD_SWEEP_SQL, None),
+    (dq.single_sensor_alerts, ref.SINGLE_SENSOR_ALERTS_SQL, None),
+    (dq.room_blind_periods, ref.ROOM_BLIND_PERIODS_SQL, None),
+    (dq.firmware_fault_rates, ref.FIRMWARE_FAULT_RATES_SQL, None),
     (sq.hourly_sensor_rollup, ref.HOURLY_SENSOR_ROLLUP_SQL, None),
     (sq.alert_episodes, ref.ALERT_EPISODES_SQL, None),
     (sq.sensor_sessions, ref.SENSOR_SESSIONS_SQL, None),
