@@ -115,22 +115,44 @@ def match_bands(
     the window). Both ends are closed and nothing is rounded. Each window is
     unpivoted into one row per metric and joined to the bands on the metric with
     the range as a post-filter, so the plan is a broadcast hash join rather than a
-    nested loop. Columns: the ``keep`` columns of ``means`` (start, end, t_avg,
+    nested loop. More than ``max_broadcast_bands`` bands are matched by cells of a
+    grid instead. Columns: the ``keep`` columns of ``means`` (start, end, t_avg,
     h_avg by default), code, message.
     """
     keep = keep or ["start", "end", "t_avg", "h_avg"]
     needed = list(dict.fromkeys(keep + list(METRIC_MEANS.values())))
     complete = means.where(F.col("t_avg").isNotNull() & F.col("h_avg").isNotNull()).select(*needed)
     long = _metric_values(complete, needed)
-    b = bands_for_join(
-        bands.select(F.col("metric").alias("band_metric"), "lo", "hi", "code", "message"),
-        max_broadcast_bands,
-        cache=means.isStreaming,
-    )
+    b = bands.select(F.col("metric").alias("band_metric"), "lo", "hi", "code", "message")
+    if not means.isStreaming and b.count() > max_broadcast_bands:
+        return _match_by_cells(long, b).select(*keep, "code", "message")
+    b = bands_for_join(b, max_broadcast_bands, cache=True) if means.isStreaming else F.broadcast(b)
     cond = (long["metric"] == b["band_metric"]) & (long["value"] >= b["lo"]) & (long["value"] <= b["hi"])
     return long.join(b, on=cond, how="inner").select(*keep, "code", "message")
 
 
+# Metric means lie within these bounds, as metrics are 32-bit integers.
+_METRIC_RANGE = 2.0**31
+
+
+def _match_by_cells(values: DataFrame, bands: DataFrame) -> DataFrame:
+    """The range join for more bands than can be broadcast, as a join on equal cells.
+
+    A band is laid on the grid whose cells are just as wide as the band or wider, where it meets two cells at most. A value
+    lies in one cell of each grid in use, of which there are about thirty, so neither side is dealt out by metric alone.
+    """
+    lo, hi = F.greatest("lo", F.lit(-_METRIC_RANGE)), F.least("hi", F.lit(_METRIC_RANGE))
+    grid = F.greatest(F.lit(0), F.ceil(F.log2(hi - lo))).cast("int")
+    cell = lambda value, grid: F.floor(value / F.pow(F.lit(2.0), grid))
+    laid = bands.where(lo <= hi).select("*", F.when(hi - lo > 1, grid).otherwise(0).alias("grid"))
+    laid = laid.select("*", F.explode(F.sequence(cell(lo, F.col("grid")), cell(hi, F.col("grid")))).alias("cell"))
+    grids = [r.grid for r in laid.select("grid").distinct().collect()]
+    spread = values.select("*", F.explode(F.lit(grids).cast("array<int>")).alias("value_grid"))
+    spread = spread.withColumn("value_cell", cell(F.col("value"), F.col("value_grid")))
+    same = (F.col("metric") == F.col("band_metric")) & (F.col("value_grid") == F.col("grid")) & (F.col("value_cell") == F.col("cell"))
+    return spread.join(laid, same & F.col("value").between(F.col("lo"), F.col("hi")))
+
+
 def pair_with_rules(means: DataFrame, rules: DataFrame, max_broadcast_rules: int = DEFAULT_SETTINGS.max_broadcast_bands) -> DataFrame:
     """Every window with every rule row, untested, rule cells unchanged.
 

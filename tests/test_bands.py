@@ -75,3 +75,13 @@ def test_sweep_counts_match_brute_force(spark):
         vs = [t if metric == "temperature" else h for t, h in values]
         assert r.at_most == sum(v <= b for v in vs) and r.at_least == sum(v >= b for v in vs), (metric, b)
         assert abs(r.share_at_most - r.at_most / len(values)) < 1e-12
+
+
+def test_bands_too_many_to_broadcast_match_alike(spark):
+    edges = [(0.0, 0.0), (5.5, 5.5), (-3.0, 2.0), (-1e9, 1e12), (float("-inf"), 20.0), (7.0, 6.0), (15.9, 16.1), (-64.0, 64.0), (31.0, 33.0)]
+    bands = [(metric, lo, hi, f"{i}", "m") for i, (lo, hi) in enumerate(edges) for metric in ("temperature", "humidity")]
+    bands = spark.createDataFrame(bands, "metric string, lo double, hi double, code string, message string")
+    means = [(i, t, 1.0 if t is None else 100.0 - t) for i, t in enumerate([0.0, -0.0, 5.5, 16.0, 15.9, 2.0, 2.0000001, -64.0, 64.0, 33.0, 1e9, -1e9, None])]
+    means = spark.createDataFrame(means, "start int, t_avg double, h_avg double")
+    match = lambda most: sorted(map(tuple, match_bands(means, bands, keep=["start"], max_broadcast_bands=most).collect()))
+    assert match(0) == match(1000) and len(match(0)) > 40

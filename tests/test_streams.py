@@ -10,8 +10,12 @@ from pyspark.sql import functions as F
 
 from bandwatch.functions.alert_json import parse_alert_value
 from bandwatch.operators import alerts as A
+from bandwatch.operators import windows as W
+from bandwatch.operators.readings import flatten_readings
 from bandwatch.plans import stream_queries as stq
 from bandwatch.sources import tables as T
+from bandwatch.streaming import runs, silence, sinks
+from bandwatch.streaming.open_windows import open_windows
 
 T0 = 1_704_067_200  # 2024-01-01 00:00:00 UTC, a window boundary
 
@@ -153,3 +157,32 @@ def test_published_lines_have_keys_of_their_own(spark, sf001):
     rows = stq.landed_readings_topic_stream(spark, sf001)
     keys = rows.selectExpr("count(*) as n", "count(distinct key) as keys", "min(length(key)) as low", "max(length(key)) as high").first()
     assert keys["n"] == keys["keys"] > 0 and keys["low"] == keys["high"] == 38
+
+
+def test_silence_closes_the_last_windows_only_when_asked(spark, scratch):
+    schema = spark.createDataFrame([], RECORD_SCHEMA).schema
+    _deliver(spark, _records(spark, [(5, 10, 20), (100, 20, 40)]), scratch, "d1")
+    ticks = os.path.join(scratch, "ticks")
+    records = T.read_records_folder_stream(spark, os.path.join(scratch, "incoming"), schema, recursiveFileLookup="true")
+    means = W.window_means(silence.with_ticks(flatten_readings(records), ticks))
+    query = runs.start_periodic(sinks.to_folder(means, os.path.join(scratch, "means"), os.path.join(scratch, "cp")), "0 seconds")
+    starts = lambda: sorted(int(r.start.timestamp() - T0) for r in spark.read.parquet(os.path.join(scratch, "means")).where("t_avg is not null").collect())
+    runs.wait_until_idle(query)
+    assert starts() == [-30, 0]  # by default the windows around second 100 stay open
+    silence.close_open_windows(spark, query, ticks)
+    runs.wait_until_idle(query)
+    assert starts() == [-30, 0, 60, 90]
+    # second 95 is late for both its windows, second 130 counts in the one that is still open
+    _deliver(spark, _records(spark, [(95, 50, 50), (130, 30, 60)], first_offset=10), scratch, "d2")
+    runs.wait_until_idle(query)
+    silence.close_open_windows(spark, query, ticks)
+    runs.run_until_idle(query)
+    assert starts() == [-30, 0, 60, 90, 120]
+
+
+def test_open_windows_hold_the_sums_of_a_stopped_job(spark, scratch):
+    _deliver(spark, _records(spark, [(5, 10, 20), (100, 20, 40), (101, 25, None)]), scratch, "d1")
+    means = W.window_means(flatten_readings(_stream(spark, scratch)))
+    runs.drain(sinks.to_folder(means, os.path.join(scratch, "means"), os.path.join(scratch, "cp")))
+    held = [tuple(r)[2:] for r in open_windows(spark, os.path.join(scratch, "cp")).orderBy("start").collect()]
+    assert held == [(45, 2, 40, 1), (45, 2, 40, 1)]
