@@ -224,10 +224,10 @@ def contexts(ids: np.ndarray, starts: np.ndarray, positions: np.ndarray, edge: i
 def train(documents: DataFrame, vocabulary: Vocabulary, rounds: int = 4, rate: float = 1.0) -> np.ndarray:
     """Rows of the network trained on every position of ``documents`` (row, text), of which each round takes its part.
 
-    A row's changes are averaged over the tasks that trained it, by how often they did. A round has no more tasks than the
-    session has cores, so the changed networks to merge don't grow in number with the corpus.
+    A row's changes are averaged over the tasks that trained it, by how often they did. A round has three tasks a core at
+    most, so the changed networks to merge don't grow in number with the corpus.
     """
-    rows, tasks = fresh_network(vocabulary), documents.sparkSession.sparkContext.defaultParallelism
+    rows, tasks = fresh_network(vocabulary), 3 * documents.sparkSession.sparkContext.defaultParallelism
     for turn in range(rounds):
         shared = documents.sparkSession.sparkContext.broadcast((vocabulary, rows))
 
