@@ -10,11 +10,10 @@ in the checkpointed state.
 
 from __future__ import annotations
 
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, IntegerType, StructField, StructType, TimestampType
+from pyspark.sql.types import DateType, IntegerType, StructField, StructType
 
 from bandwatch.functions.alert_json import parse_alert_value
 from bandwatch.functions.payload import bytes_to_text, parse_payload
@@ -31,7 +30,7 @@ from bandwatch.sources.rules_csv import preview_rules
 from bandwatch.operators.bands import bands_for_join, rule_bands
 from bandwatch.settings import READINGS_TOPIC
 from bandwatch.streaming import runs, sinks
-from bandwatch.streaming.stateful import OPEN_EPISODE_SCHEMA, drop_retries, episode_state, episodes, quarantine_late
+from bandwatch.streaming.stateful import OPEN_EPISODE_SCHEMA, drop_retries, episode_state, episodes, quarantine_late, with_open_windows
 
 
 def _stream(spark: SparkSession, tables_dir: str, **options: str) -> DataFrame:
@@ -244,8 +243,8 @@ def landed_alerts_stream(lines: DataFrame, rules: DataFrame, out: str, checkpoin
     return runs.drain(sinks.to_folder(alerts, out, checkpoint), spark=lines.sparkSession, partitions=runs.window_state_partitions(lines.sparkSession))
 
 
-def _each_batch(df: DataFrame, fn, checkpoint: str, partitions: int | None = None):
-    writer = df.writeStream.outputMode("append").foreachBatch(fn).option("checkpointLocation", checkpoint)
+def _each_batch(df: DataFrame, fn, checkpoint: str, partitions: int | None = None, mode: str = "append"):
+    writer = df.writeStream.outputMode(mode).foreachBatch(fn).option("checkpointLocation", checkpoint)
     return runs.drain(writer, spark=df.sparkSession, partitions=partitions)
 
 
@@ -262,20 +261,18 @@ def records_dedup_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_written(spark, f"{run}/records", records.schema).select(*records.columns)
 
 
-def drain_late_quarantine(records: DataFrame, out: str, progress: str, checkpoint: str) -> DataFrame:
+def drain_late_quarantine(records: DataFrame, out: str, checkpoint: str) -> DataFrame:
     """One run of the capture of late readings over what ``records`` holds now; returns the capture so far.
 
-    Runs beside the alert stream over the same source and trigger; its own
-    state is the newest event time seen, from which each batch derives the
-    watermark the alert stream drops its input by (see ``quarantine_late``). Each captured reading carries ``late_windows`` (1: it
-    still counts in its later window, 2: it counts nowhere) and that watermark.
+    Runs beside the alert stream over the same source and trigger, and counts the same windows, so Spark drops the same
+    readings in both. Each captured reading carries ``late_windows`` (1: it still counts in its later window, 2: it counts
+    nowhere).
     """
     readings = R.flatten_readings(records)
-    _each_batch(readings, quarantine_late(out, progress, uuid.uuid4().hex), checkpoint)
-    schema = StructType(
-        readings.schema.fields + [StructField("late_windows", IntegerType()), StructField("watermark", TimestampType())]
-    )
-    return read_written(readings.sparkSession, out, schema).select(*schema.fieldNames())
+    spark = readings.sparkSession
+    _each_batch(with_open_windows(readings), quarantine_late(out), checkpoint, runs.window_state_partitions(spark), mode="update")
+    schema = StructType(readings.schema.fields + [StructField("late_windows", IntegerType())])
+    return read_written(spark, out, schema).select(*schema.fieldNames())
 
 
 def alert_episodes_stream(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -148,7 +148,7 @@ def test_late_capture_matches_what_back_to_back_batches_drop(spark, scratch):
     assert means.get(120) == 1
     # 30 arrived two batches after 200: both its windows were closed and it counts nowhere.
     assert 0 not in means and -30 not in means
-    late = stq.drain_late_quarantine(stream(), os.path.join(scratch, "late"), os.path.join(scratch, "progress"), os.path.join(scratch, "cp_late"))
+    late = stq.drain_late_quarantine(stream(), os.path.join(scratch, "late"), os.path.join(scratch, "cp_late"))
     got = {(int(r.event_time.timestamp() - T0), r.late_windows) for r in late.collect()}
     assert got == {(30, 2)}
 
