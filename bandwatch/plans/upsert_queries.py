@@ -93,18 +93,22 @@ def readings_table_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_readings_table(spark, path).drop("event_date")
 
 
-def alert_history_table(path: str) -> VersionedTable:
-    return VersionedTable(path, ALERT_HISTORY_SCHEMA)
+def merge_alert_history(path: str, alerts: DataFrame) -> None:
+    """Add alerts not yet recorded, one row per (start, code, message); recorded alerts never change.
+
+    The table at ``path`` is laid out by the date of the window's start, and only the dates of ``alerts`` are looked up.
+    """
+    rows = alerts.select(*ALERT_HISTORY_SCHEMA.fieldNames()).withColumn("start_date", layout_date("start"))
+    U.insert_into_partitions(path, rows, ["start_date", "start", "code", "message"], "start_date")
 
 
-def merge_alert_history(table: VersionedTable, alerts: DataFrame, version: int | None = None) -> int:
-    """Add alerts not yet recorded, one row per (start, code, message); recorded alerts never change."""
-    return U.merge_insert_only(table, alerts, ["start", "code", "message"], version)
+def read_alert_history(spark: SparkSession, path: str) -> DataFrame:
+    schema = StructType(ALERT_HISTORY_SCHEMA.fields + [StructField("start_date", DateType())])
+    return spark.read.schema(schema).parquet(path).select(*ALERT_HISTORY_SCHEMA.fieldNames())
 
 
 def alert_history_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The alert history after merging the job's alerts into an empty table."""
-    table = alert_history_table(new_run_dir(spark, "alert_history"))
-    alerts = A.threshold_alerts(R.flatten_readings(T.read_records(spark, tables_dir)), T.read_rules(spark, tables_dir))
-    merge_alert_history(table, alerts)
-    return table.read(spark)
+    path = f"{new_run_dir(spark, 'alert_history')}/alerts"
+    merge_alert_history(path, A.threshold_alerts(R.flatten_readings(T.read_records(spark, tables_dir)), T.read_rules(spark, tables_dir)))
+    return read_alert_history(spark, path)

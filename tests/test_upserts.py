@@ -7,8 +7,10 @@ import os
 from pyspark.sql import functions as F
 
 from bandwatch.operators import readings as R
+from bandwatch.operators import upserts as U
 from bandwatch.plans import upsert_queries as uq
 from bandwatch.sources import tables as T
+from bandwatch.sources.versioned import VersionedTable
 
 
 def _rows(df):
@@ -47,15 +49,49 @@ def test_alert_history_merging_again_changes_nothing(spark, sf001, scratch):
     from bandwatch.operators import alerts as A
 
     alerts = A.threshold_alerts(R.flatten_readings(T.read_records(spark, sf001)), T.read_rules(spark, sf001))
-    table = uq.alert_history_table(os.path.join(scratch, "history"))
-    uq.merge_alert_history(table, alerts)
-    first = _rows(table.read(spark))
-    uq.merge_alert_history(table, alerts.where(F.col("code") == "104"))
-    uq.merge_alert_history(table, alerts)
-    assert _rows(table.read(spark)) == first
+    path = os.path.join(scratch, "history")
+    uq.merge_alert_history(path, alerts)
+    first, files = _rows(uq.read_alert_history(spark, path)), set(uq.read_alert_history(spark, path).inputFiles())
+    uq.merge_alert_history(path, alerts.where(F.col("code") == "104"))
+    uq.merge_alert_history(path, alerts)
+    assert _rows(uq.read_alert_history(spark, path)) == first
+    assert files <= set(uq.read_alert_history(spark, path).inputFiles()), "a merge rewrote recorded alerts"
     assert len(first) == alerts.select("start", "code", "message").distinct().count()
 
 
+def test_alert_history_in_slices_equals_one_merge(spark, sf001, scratch):
+    from bandwatch.operators import alerts as A
+
+    alerts = A.threshold_alerts(R.flatten_readings(T.read_records(spark, sf001)), T.read_rules(spark, sf001))
+    once, slices = os.path.join(scratch, "once"), os.path.join(scratch, "slices")
+    uq.merge_alert_history(once, alerts)
+    uq.merge_alert_history(slices, alerts.where(F.minute("start") < 20))
+    uq.merge_alert_history(slices, alerts.where(F.minute("start") >= 10))
+    assert _rows(uq.read_alert_history(spark, slices)) == _rows(uq.read_alert_history(spark, once))
+
+
+def test_merge_reads_only_touched_dates(spark, sf001, scratch):
+    readings = uq.readings_rows(R.flatten_readings(T.read_records(spark, sf001)))
+    path = os.path.join(scratch, "readings")
+    U.merge_into_partitions(path, readings, ["sensor_id", "event_time"], ["partition", "offset"], "event_date")
+    one_day = readings.where(F.unix_date("event_date") == readings.agg(F.max(F.unix_date("event_date"))).first()[0])
+    touched = U.touched_partitions(path, one_day, "event_date")
+    assert touched.select("event_date").distinct().count() == 1
+    plan = touched._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [" in plan and "unix_date(event_date" in plan.split("PartitionFilters: [")[1].split("]")[0]
+
+
+def test_a_writer_expires_only_its_own_old_versions(spark, scratch):
+    path = os.path.join(scratch, "versions")
+    rows = spark.range(1).select(F.col("id"))
+    earlier = VersionedTable(path, rows.schema)
+    earlier.write(rows, 1)
+    table = VersionedTable(path, rows.schema)
+    for version in (2, 3, 4, 5):
+        table.write(rows, version)
+    assert table.versions(spark) == [1, 4, 5]
+
+
 def test_replayed_batch_version_is_rewritten_not_added(spark, sf001, scratch):
     readings = R.flatten_readings(T.read_records(spark, sf001))
     table = uq.sensor_latest_table(os.path.join(scratch, "t"))
