@@ -117,7 +117,8 @@ def nearest_neighbours(rows: DataFrame, queries: DataFrame, k: int = 10, beam: i
 
     ``score`` is the Euclidean distance in double precision; ties go to the smaller key, and a query never finds its own
     key. Vectors that are null, empty, zero or hold a null or non-finite component take no part, and only vectors of
-    equal length are compared. Equal vectors are one node of the graph, whatever their number. Every block of queries
+    equal length are compared. Equal vectors are one node of the graph, whatever their number. Repeated rows count once;
+    rows with one key should hold one vector. Every block of queries
     meets every shard as a row of its own, so neither side is ever held whole and the searches spread over all tasks.
     """
     vectors = usable_vectors(rows, key, vector)
@@ -125,7 +126,7 @@ def nearest_neighbours(rows: DataFrame, queries: DataFrame, k: int = 10, beam: i
     sharded = vectors.select("id", "vector", F.size("vector").alias("dims"), F.pmod(F.xxhash64(F.lit("shard"), "id"), F.lit(shards)).alias("shard"))
 
     def build(group: pd.DataFrame) -> pd.DataFrame:
-        group = group.sort_values("id")
+        group = group.sort_values("id").drop_duplicates("id")
         distinct, which = np.unique(matrix(group["vector"]), axis=0, return_inverse=True)
         order = np.argsort(which.ravel(), kind="stable")
         starts = np.searchsorted(which.ravel()[order], np.arange(len(distinct) + 1))
@@ -144,6 +145,7 @@ def nearest_neighbours(rows: DataFrame, queries: DataFrame, k: int = 10, beam: i
         for batch in batches:
             for packed, own in zip(batch["index"], batch["queries"], strict=True):
                 graph, distinct, ids, starts = pickle.loads(packed)
+                own = list({q["id"]: q for q in own}.values())
                 asked_ids = np.array([q["id"] for q in own])
                 x = np.array([q["vector"] for q in own], float)
                 for part in np.array_split(np.arange(len(x)), max(1, len(x) // 256)):

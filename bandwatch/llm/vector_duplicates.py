@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from bandwatch.llm.components import connected_components
 from bandwatch.llm.sampling import bounded_sample
-from bandwatch.llm.vectors import matrix, usable_vectors
+from bandwatch.llm.vectors import matrix, usable
 from bandwatch.session import materialize
 
 #: Float rounding in the tiles; pairs this close to the threshold are decided in double precision.
@@ -66,11 +66,16 @@ def vector_duplicates(rows: DataFrame, threshold: float = 0.9, block_rows: int =
 
     Vectors with a cosine of at least ``threshold`` are linked; ``component_id`` is the smallest key reachable over
     links, and the vector with that key is ``kept``. Vectors that are null, empty, zero or hold a null or non-finite
-    component are linked with nothing, nor are vectors of different lengths linked.
+    component are linked with nothing, nor are vectors of different lengths linked. Repeated rows are vectors of their own:
+    each gives one row and counts as a link of the others. Rows with one key should hold one vector.
     """
-    vectors = materialize(usable_vectors(rows, key, vector).select("id", "vector", F.xxhash64("vector").alias("h1"), F.xxhash64(F.lit(1), "vector").alias("h2")), "vectors")
+    wide = F.when(usable(F.col(vector).cast("array<double>")), F.col(vector).cast("array<double>"))
+    hashes = [F.when(wide.isNotNull(), h).alias(f"h{n}") for n, h in enumerate((F.xxhash64(wide), F.xxhash64(F.lit(1), wide)), start=1)]
+    ids = materialize(rows.select(F.col(key).cast("long").alias("id"), *hashes, wide.alias("vector")), "vectors")
+    vectors, ids = ids.filter("vector is not null"), ids.select("id", "h1", "h2")
     same = materialize(vectors.groupBy("h1", "h2").agg(F.min("id").alias("first"), F.count("*").alias("copies")), "distinct_vectors")
-    distinct = vectors.join(same.select(F.col("first").alias("id"), "copies"), "id").select("id", "vector", "copies", F.size("vector").alias("dims"))
+    firsts = vectors.join(same.withColumnRenamed("first", "id"), ["id", "h1", "h2"]).dropDuplicates(["h1", "h2"])
+    distinct = firsts.select("id", "vector", "copies", F.size("vector").alias("dims"))
     sample = bounded_sample(distinct, "id", 5_000).select("vector", "dims").toPandas()
     axes = {int(d): principal_axes(matrix(g["vector"])) for d, g in sample.groupby("dims")}
 
@@ -106,8 +111,6 @@ def vector_duplicates(rows: DataFrame, threshold: float = 0.9, block_rows: int =
     classes = same.join(links, F.col("first") == F.col("a"), "left").join(components, F.col("first") == F.col("node"), "left")
     classes = materialize(classes.select("h1", "h2", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
                                          F.coalesce("component", "first").alias("component_id")), "vector_classes")
-    known = vectors.select("id", "h1", "h2").join(classes, ["h1", "h2"]).select("id", "n_links", "component_id")
-    ids = rows.select(F.col(key).cast("long").alias("id"))
-    out = ids.join(materialize(known, "known_vectors"), "id", "left")
+    out = ids.join(classes, ["h1", "h2"], "left")
     component = F.coalesce("component_id", "id")
     return out.select(F.col("id").alias(key), F.coalesce("n_links", F.lit(0).cast("long")).alias("n_links"), component.alias("component_id"), (F.col("id") == component).alias("kept"))

@@ -220,6 +220,14 @@ def test_vector_duplicates_match_brute_force(vectors):
     assert vector_duplicates(rows.limit(0)).count() == 0
 
 
+def test_repeated_embeddings(spark):
+    rows = spark.createDataFrame([(1, [1.0, 0.0]), (1, [1.0, 0.0]), (2, [1.0, 0.1]), (3, [0.0, 1.0]), (4, None), (4, None)], "vec_id long, embedding array<double>")
+    got = sorted((r.vec_id, r.n_links, r.component_id, r.kept) for r in vector_duplicates(rows).collect())
+    assert got == [(1, 2, 1, True), (1, 2, 1, True), (2, 2, 1, False), (3, 0, 3, True), (4, 0, 4, True), (4, 0, 4, True)]
+    near = nearest_neighbours(rows, rows, k=2).collect()
+    assert sorted((r.query_id, r["rank"], r.vec_id) for r in near) == [(1, 1, 2), (1, 2, 3), (2, 1, 1), (2, 2, 3), (3, 1, 2), (3, 2, 1)]
+
+
 def test_neighbours_recall(vectors):
     rows, x = vectors
     found = nearest_neighbours(rows, rows.filter("vec_id % 10 = 0"), shard_rows=100).collect()
