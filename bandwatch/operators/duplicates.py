@@ -29,39 +29,21 @@ def classify_repeats(records: DataFrame) -> DataFrame:
     position. resend: not a retry, and another record with a different or null key
     has the same value and a smaller position.
     """
-    # Payloads are read and hashed once; the several passes below read this narrow table.
+    # Payloads are read and hashed once; the passes below read this narrow table.
     r = materialize(
-        records.where(F.col("value").isNotNull()).select(
-            "partition", "offset", "key", "timestamp", F.sha2(F.col("value"), 256).alias("vh"), _position().alias("pos")
-        ),
+        records.where(F.col("value").isNotNull()).select("partition", "offset", "key", "timestamp", F.unhex(F.sha2("value", 256)).alias("vh")),
         "record_digests",
     )
-    # Earliest position of each (value, key); null keys form one group here and are handled apart below.
-    per_key = r.groupBy("vh", "key").agg(F.min("pos").alias("first_pos"))
-    # Per value: earliest position overall and the key found there.
-    per_value = per_key.groupBy("vh").agg(F.min("first_pos").alias("m1"), F.min_by("key", "first_pos").alias("k1"))
-    # Earliest position among records whose key is null or differs from k1.
-    other = (
-        per_key.join(per_value, "vh")
-        .where(F.col("key").isNull() | (F.col("key") != F.col("k1")))
-        .groupBy("vh")
-        .agg(F.min("first_pos").alias("m2"))
-    )
-    per_value = per_value.join(other, "vh", "left")
-    j = r.join(per_value, "vh").join(per_key.where(F.col("key").isNotNull()), ["vh", "key"], "left")
-    is_retry = F.col("key").isNotNull() & (F.col("first_pos") < F.col("pos"))
-    earlier_other_key = (
-        F.when(F.col("key").isNull(), F.col("m1") < F.col("pos"))
-        .when(F.col("k1").isNull() | (F.col("k1") != F.col("key")), F.col("m1") < F.col("pos"))
-        .otherwise(F.coalesce(F.col("m2") < F.col("pos"), F.lit(False)))
-    )
-    return j.select(
-        "partition",
-        "offset",
-        "timestamp",
-        F.coalesce(is_retry, F.lit(False)).alias("is_retry"),
-        (~F.coalesce(is_retry, F.lit(False)) & earlier_other_key).alias("is_resend"),
-    )
+    # Only values seen more than once can hold repeats; of all other records no more than the digest is compared.
+    per_value = r.groupBy("vh").agg(F.min(_position()).alias("first_pos"), F.count(F.lit(1)).alias("n")).where("n > 1").drop("n")
+    once = r.join(per_value, "vh", "left_anti").select("partition", "offset", "timestamp", F.lit(False).alias("is_retry"), F.lit(False).alias("is_resend"))
+    repeated = r.join(per_value, "vh")
+    per_key = repeated.where(F.col("key").isNotNull()).groupBy("vh", "key").agg(F.min(_position()).alias("first_of_key"))
+    is_retry = F.coalesce(F.col("first_of_key") < _position(), F.lit(False))
+    # The first record of its key: any earlier one has another key, or none.
+    is_resend = ~is_retry & (F.col("first_pos") < _position())
+    flagged = repeated.join(per_key, ["vh", "key"], "left")
+    return once.unionByName(flagged.select("partition", "offset", "timestamp", is_retry.alias("is_retry"), is_resend.alias("is_resend")))
 
 
 def duplicate_records_daily(records: DataFrame) -> DataFrame:
