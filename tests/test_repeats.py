@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 import random
 
 from bandwatch.operators.duplicates import classify_repeats
+from bandwatch.streaming.stateful import drop_retries
 
 SCHEMA = "key BINARY, value BINARY, topic STRING, partition INT, offset BIGINT, timestamp TIMESTAMP, timestampType INT"
 
@@ -27,6 +29,16 @@ def test_repeats_follow_their_definition(spark):
         assert got[tuple(at)] == (retry, bool(earlier) and not retry)
 
 
+def test_dropping_retries_keeps_no_whole_batch_in_memory(spark, scratch, monkeypatch):
+    kept = []
+    batch = spark.createDataFrame(_records(60), SCHEMA).coalesce(1)
+    cls = type(batch)
+    persist = cls.persist
+    monkeypatch.setattr(cls, "persist", lambda self, *a: kept.append(self.count()) or persist(self, *a))
+    drop_retries(os.path.join(scratch, "out"), os.path.join(scratch, "seen"))(batch, 0)
+    assert kept and max(kept) < 60
+
+
 def test_records_sent_once_are_not_joined_with_their_keys(spark):
     plan = classify_repeats(spark.createDataFrame(_records(60), SCHEMA))._jdf.queryExecution().sparkPlan().toString()
     assert plan.count("LeftAnti") == 1
