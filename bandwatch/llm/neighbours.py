@@ -1,8 +1,8 @@
 """Approximate nearest neighbours over robustly pruned directed graphs, one per shard of the vectors.
 
-A shard's graph starts random. Every vector is then searched for greedily, and of the vectors met on the way it keeps
-the edges that robust pruning leaves: a neighbour goes if a nearer one lies much closer to it. Queries walk each shard's
-graph with a beam, and the shards' answers are merged.
+A shard is small enough to compare each of its vectors with all others in a few matrix products. Of its nearest ones a
+vector keeps the edges that robust pruning leaves: a neighbour goes if a nearer one lies much closer to it. Queries walk
+each shard's graph with a beam, from the entry points nearest to them, and the shards' answers are merged.
 """
 
 from __future__ import annotations
@@ -21,18 +21,32 @@ from bandwatch.session import materialize
 class Graph:
     """``edges[i]`` are the out-neighbours of row i of ``x``; unused places repeat i itself."""
 
-    def __init__(self, x: np.ndarray, degree: int = 32, beam: int = 64, slack: float = 1.2, seed: int = 3) -> None:
+    def __init__(self, x: np.ndarray, degree: int = 32, near: int = 64, slack: float = 1.2, seed: int = 3) -> None:
         self.x = x.astype(np.float32)
         n = len(x)
         self.degree = min(degree, max(1, n - 1))
-        rng = np.random.default_rng(seed)
-        self.entry = int(((self.x - self.x.mean(0)) ** 2).sum(1).argmin())
-        self.edges = rng.integers(0, n, (n, self.degree))
-        for relaxed in (1.0, slack):
-            for rows in np.array_split(rng.permutation(n), max(1, n // 512)):
-                met = self.search(self.x[rows], beam)[0]
-                self.edges[rows] = self.prune(rows, np.hstack([met, self.edges[rows]]), relaxed)
-                self.link_back(rows, relaxed)
+        self.edges = np.empty((n, self.degree), np.int32)
+        norms = np.einsum("nd,nd->n", self.x, self.x)
+        near = min(near, n)
+        for rows in np.array_split(np.arange(n), max(1, n // 512)):
+            far = norms - 2 * (self.x[rows] @ self.x.T)
+            self.edges[rows] = self.prune(rows, np.argpartition(far, near - 1, 1)[:, :near], slack)
+        self.link_back(np.arange(n), slack)
+        self.entries = self.entry_points(np.random.default_rng(seed).permutation(n))
+
+    def entry_points(self, order: np.ndarray) -> np.ndarray:
+        """Rows, taken in the given order, from which every row can be reached: clusters far from all others have their own."""
+        reached = np.zeros(len(order), bool)
+        step = max(1, int(4 * len(order) ** 0.5))
+        entries = order[:0]
+        while len(left := order[~reached[order]]):
+            ends = left[:step] if not len(entries) else left[: max(1, len(left) // 16)]
+            entries = np.append(entries, ends)
+            while len(ends):
+                reached[ends] = True
+                ends = np.unique(self.edges[ends])
+                ends = ends[~reached[ends]]
+        return entries
 
     def distances(self, queries: np.ndarray, rows: np.ndarray) -> np.ndarray:
         """Squared distances of each query to its own list of rows."""
@@ -48,28 +62,40 @@ class Graph:
         b, n = len(queries), len(self.x)
         beam = min(beam, n)
         at = np.arange(b)[:, None]
-        seen = np.zeros((b, n), bool)
-        ids = np.full((b, beam), self.entry)
+        starts = self.x[self.entries]
+        far = np.einsum("nd,nd->n", starts, starts) - 2 * (queries @ starts.T)
+        first = min(8, len(starts), beam)
+        ids = np.zeros((b, beam), np.int64)
+        ids[:, :first] = self.entries[np.argpartition(far, first - 1, 1)[:, :first]]
         far = np.full((b, beam), np.inf, np.float32)
-        far[:, :1] = self.distances(queries, ids[:, :1])
-        seen[:, self.entry] = True
+        far[:, :first] = self.distances(queries, ids[:, :first])
+        seen = np.zeros((b, n), bool)
+        seen[at, ids[:, :first]] = True
         open_ = np.isfinite(far)
         while open_.any():
-            order = np.argsort(np.where(open_, far, np.inf), 1)[:, :width]
+            order = np.argpartition(np.where(open_, far, np.inf), min(width, beam - 1), 1)[:, :width]
             live = np.take_along_axis(open_, order, 1)
             np.put_along_axis(open_, order, False, 1)
-            new = np.where(live[:, :, None], self.edges[np.take_along_axis(ids, order, 1)], self.entry).reshape(b, -1)
-            fresh = ~seen[at, new]
-            new = np.sort(np.where(fresh, new, n), 1)
-            fresh = new < n
+            going = np.flatnonzero(live.any(1))
+            new = np.where(live[going][:, :, None], self.edges[ids[going[:, None], order[going]]], -1).reshape(len(going), -1)
+            new = np.sort(np.where(seen[going[:, None], new], -1, new), 1)
+            fresh = new >= 0
             fresh[:, 1:] &= new[:, 1:] != new[:, :-1]
-            new = np.where(fresh, new, self.entry)
-            seen[at, new] = True
-            gap = np.where(fresh, self.distances(queries, new), np.inf)
-            ids, far, open_ = np.hstack([ids, new]), np.hstack([far, gap]), np.hstack([open_, fresh])
-            keep = np.argsort(far, 1, kind="stable")[:, :beam]
+            # only rows not met before are measured
+            query, place = np.nonzero(fresh)
+            rows = new[query, place]
+            query = going[query]
+            seen[query, rows] = True
+            apart = self.x[rows] - queries[query]
+            gap = np.full((b, new.shape[1]), np.inf, np.float32)
+            gap[query, place] = np.einsum("kd,kd->k", apart, apart)
+            met = np.zeros(gap.shape, np.int64)
+            met[query, place] = rows
+            ids, far, open_ = np.hstack([ids, met]), np.hstack([far, gap]), np.hstack([open_, np.isfinite(gap)])
+            keep = np.argpartition(far, beam - 1, 1)[:, :beam]
             ids, far, open_ = (np.take_along_axis(a, keep, 1) for a in (ids, far, open_))
-        return ids, far
+        order = np.argsort(far, 1, kind="stable")
+        return np.take_along_axis(ids, order, 1), np.take_along_axis(far, order, 1)
 
     def prune(self, rows: np.ndarray, candidates: np.ndarray, relaxed: float) -> np.ndarray:
         """Up to ``degree`` diverse neighbours for each row, out of its candidates."""
@@ -111,7 +137,7 @@ class Graph:
             self.edges[own] = self.prune(own, np.hstack([self.edges[own], offered[part]]), relaxed)
 
 
-def nearest_neighbours(rows: DataFrame, queries: DataFrame, k: int = 10, beam: int = 192, shard_rows: int = 4096,
+def nearest_neighbours(rows: DataFrame, queries: DataFrame, k: int = 10, beam: int = 192, shard_rows: int = 16384,
                        query_rows: int = 2048, key: str = "vec_id", vector: str = "embedding") -> DataFrame:
     """The ``k`` nearest of ``rows`` found for each of ``queries`` (same columns): query_id, rank from 1, key, score.
 
@@ -130,7 +156,10 @@ def nearest_neighbours(rows: DataFrame, queries: DataFrame, k: int = 10, beam: i
         distinct, which = np.unique(matrix(group["vector"]), axis=0, return_inverse=True)
         order = np.argsort(which.ravel(), kind="stable")
         starts = np.searchsorted(which.ravel()[order], np.arange(len(distinct) + 1))
-        index = (Graph(distinct), distinct, group["id"].to_numpy()[order], starts)
+        graph = Graph(distinct)
+        # single-precision vectors are held once
+        exact = None if np.array_equal(graph.x, distinct) else distinct
+        index = (graph, exact, group["id"].to_numpy()[order], starts)
         return pd.DataFrame({"dims": group["dims"].iloc[:1], "shard": group["shard"].iloc[:1], "index": [pickle.dumps(index)]})
 
     graphs = materialize(sharded.groupBy("dims", "shard").applyInPandas(build, "dims int, shard long, index binary"), "graphs")
@@ -144,7 +173,8 @@ def nearest_neighbours(rows: DataFrame, queries: DataFrame, k: int = 10, beam: i
     def search(batches):
         for batch in batches:
             for packed, own in zip(batch["index"], batch["queries"], strict=True):
-                graph, distinct, ids, starts = pickle.loads(packed)
+                graph, exact, ids, starts = pickle.loads(packed)
+                distinct = graph.x if exact is None else exact
                 own = list({q["id"]: q for q in own}.values())
                 asked_ids = np.array([q["id"] for q in own])
                 x = np.array([q["vector"] for q in own], float)
@@ -153,9 +183,9 @@ def nearest_neighbours(rows: DataFrame, queries: DataFrame, k: int = 10, beam: i
                     found = []
                     for i, nodes in zip(part, np.where(np.isfinite(far), near, -1), strict=True):
                         nodes = nodes[nodes >= 0]
-                        exact = np.sqrt(((distinct[nodes] - x[i]) ** 2).sum(1))
-                        order = np.lexsort([nodes, exact])[: 2 * k + 2]
-                        hits = [(exact[o], v) for o in order for v in ids[starts[nodes[o]] : starts[nodes[o] + 1]][: k + 1].tolist() if v != asked_ids[i]]
+                        score = np.sqrt(((distinct[nodes] - x[i]) ** 2).sum(1))
+                        order = np.lexsort([nodes, score])[: 2 * k + 2]
+                        hits = [(score[o], v) for o in order for v in ids[starts[nodes[o]] : starts[nodes[o] + 1]][: k + 1].tolist() if v != asked_ids[i]]
                         found += [(int(asked_ids[i]), v, float(s)) for s, v in sorted(hits)[:k]]
                     yield pd.DataFrame(found, columns=["query_id", "id", "score"]).astype({"query_id": "int64", "id": "int64", "score": float})
 

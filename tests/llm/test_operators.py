@@ -17,7 +17,7 @@ from bandwatch.llm.language import fit_language, identify_language
 from bandwatch.llm.language_model import Network, build_vocabulary, fresh_network, score_documents
 from bandwatch.llm.mixing import mix_sources, repeat_documents
 from bandwatch.llm.near_duplicates import near_duplicates
-from bandwatch.llm.neighbours import nearest_neighbours
+from bandwatch.llm.neighbours import Graph, nearest_neighbours
 from bandwatch.llm.packing import pack_documents
 from bandwatch.llm.toxicity import fit_toxicity, maximal_segments, score_toxicity
 from bandwatch.llm.url_filter import UrlRule, judge_urls
@@ -243,6 +243,16 @@ def test_neighbours_recall(vectors):
     assert nearest_neighbours(rows.limit(0), rows.limit(0)).count() == 0
 
 
+def test_graph_reaches_clusters_far_from_all_others():
+    rng = np.random.default_rng(6)
+    x = np.repeat(rng.normal(size=(60, 16)) * 1000, 40, 0) + rng.normal(size=(2400, 16))
+    graph = Graph(x)
+    # a few rows lead to all others, and a narrow beam stays in the right cluster
+    assert len(graph.entries) < 400
+    near = graph.search(x.astype(np.float32), 16)[0][:, :10]
+    assert (near // 40 == np.arange(2400)[:, None] // 40).all() and (near[:, 0] == np.arange(2400)).all()
+
+
 def test_language_model_prefers_word_order(spark, nothing):
     rng = random.Random(8)
     chain = [f"w{i}" for i in range(40)]
