@@ -16,6 +16,7 @@ from bandwatch.plans import stream_queries as stq
 from bandwatch.sources import tables as T
 from bandwatch.streaming import runs, silence, sinks
 from bandwatch.streaming.open_windows import open_windows
+from bandwatch.streaming.stateful import late_readings
 
 T0 = 1_704_067_200  # 2024-01-01 00:00:00 UTC, a window boundary
 
@@ -153,6 +154,22 @@ def test_late_capture_matches_what_back_to_back_batches_drop(spark, scratch):
     assert got == {(30, 2)}
 
 
+def test_only_late_readings_are_shuffled_to_capture_them(spark, capsys):
+    # made-up readings 10 and 70 seconds after T0; the second lies in one closed window, and the third has no time
+    readings = spark.sql(f"SELECT id AS row, timestamp_seconds({T0} + 10 + 60 * id) AS event_time FROM range(2) UNION ALL SELECT 2, null")
+    still_open = spark.sql(f"SELECT timestamp_seconds({T0} + 30 * (id - 1)) AS start FROM range(3)")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        late = late_readings(readings, still_open)
+        late.explain()
+        assert "BroadcastHashJoin" in (plan := capsys.readouterr().out) and "SortMergeJoin" not in plan
+        for found in (late, late_readings(readings, still_open, max_broadcast_windows=0)):
+            assert [(int(r.event_time.timestamp() - T0), r.late_windows) for r in found.collect()] == [(70, 1)]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
 def test_published_lines_have_keys_of_their_own(spark, sf001):
     rows = stq.landed_readings_topic_stream(spark, sf001)
     keys = rows.selectExpr("count(*) as n", "count(distinct key) as keys", "min(length(key)) as low", "max(length(key)) as high").first()
