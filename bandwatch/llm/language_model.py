@@ -14,6 +14,7 @@ its words' log-probabilities, its pseudo-log-likelihood.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -41,8 +42,8 @@ BLOCK = 512
 class Vocabulary:
     """The frequent words' hashes, sorted, with their ids. Other words share the last ``rare`` ids by hash.
 
-    ``turns`` from ``starts[id]`` to ``starts[id + 1]`` lead to an id within its class: at ``nodes`` it goes right (1) or
-    left (0). ``odds`` and ``class_odds`` are log-odds that hold without any context. ``log_size`` is the log of a shared
+    The ``depths[id]`` ``nodes`` from ``starts[id]`` on lead to an id within its class: ids from the node's own number on
+    go right there, lower ones left. ``odds`` and ``class_odds`` are log-odds that hold without any context. ``log_size`` is the log of a shared
     id's count, 0 for the others. ``below`` is the count from which words have an id of their own.
     """
 
@@ -51,8 +52,8 @@ class Vocabulary:
     rare: int
     classes: np.ndarray
     starts: np.ndarray
+    depths: np.ndarray
     nodes: np.ndarray
-    turns: np.ndarray
     odds: np.ndarray
     class_odds: np.ndarray
     log_size: np.ndarray
@@ -107,20 +108,20 @@ def build_vocabulary(counts: DataFrame) -> Vocabulary:
 
 
 def class_trees(sizes: np.ndarray, classes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """``starts``, ``nodes``, ``turns`` and ``odds`` of a vocabulary. A node is named by the first id on its right."""
+    """``starts``, ``depths``, ``nodes`` and ``odds`` of a vocabulary. A node is named by the first id on its right."""
     through = np.append(0, np.cumsum(sizes))
     low, high = np.searchsorted(classes, classes, "left"), np.searchsorted(classes, classes, "right")
-    odds, found = np.zeros(len(sizes)), [(np.zeros(0, int), np.zeros(0, int), np.zeros(0, bool))]
+    odds, found = np.zeros(len(sizes)), [(np.zeros(0, int), np.zeros(0, int))]
     while len(split := np.flatnonzero(high - low > 1)):
         a, b = low[split], high[split]
         node = np.clip(np.searchsorted(through, (through[a] + through[b]) / 2), a + 1, b - 1)
         odds[node] = np.log((through[b] - through[node]) / (through[node] - through[a]))
         right = split >= node
         low[split], high[split] = np.where(right, node, a), np.where(right, b, node)
-        found.append((split, node, right))
-    ids, nodes, turns = (np.concatenate(x) for x in zip(*found, strict=True))
-    order = np.argsort(ids, kind="stable")
-    return np.searchsorted(ids[order], np.arange(len(sizes) + 1)), nodes[order].astype(np.int32), turns[order].astype(np.float32), odds
+        found.append((split, node))
+    ids, nodes = (np.concatenate(x) for x in zip(*found, strict=True))
+    depths = np.bincount(ids, minlength=len(sizes))
+    return np.cumsum(depths) - depths, depths, nodes[np.argsort(ids, kind="stable")], odds
 
 
 class Network:
@@ -134,54 +135,70 @@ class Network:
         #: How many gradients each row has had, in all and in the current step.
         self.used, self.count = np.zeros(len(rows), np.float32), np.zeros(len(rows), np.float32)
 
-    def hidden(self, vectors: np.ndarray) -> np.ndarray:
-        """The hidden layer for each row of context vectors, and a last column of ones."""
-        sums = np.einsum("nkj,kj->nj", vectors, self.place) + self.bias
+    def hidden(self, vectors: np.ndarray, places: np.ndarray) -> np.ndarray:
+        """The hidden layer for each row of context vectors, which stand side by side, and a last column of ones."""
+        sums = vectors @ places
+        sums += self.bias
         hidden = np.tanh(sums, out=sums)
         hidden[:, -1] = 1
         return hidden
 
+    def places(self) -> np.ndarray:
+        """The weights of the window's places as a matrix that context vectors, side by side, are multiplied with."""
+        return (self.place[:, :, None] * np.eye(SIZE + 1, dtype=np.float32)).reshape(-1, SIZE + 1)
+
     def class_scores(self, hidden: np.ndarray) -> np.ndarray:
-        """Log-probabilities of all classes."""
-        scores = hidden @ self.out.T
-        scores -= scores.max(1, keepdims=True)
-        scores -= np.log(np.exp(scores).sum(1, keepdims=True))
+        """Scores of all classes, a row for each class; the best class of a position has 0."""
+        scores = self.out @ hidden.T
+        scores -= scores.max(0)
         return scores
 
-    def way(self, target: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """All turns to the ``target`` ids: the position in ``target``, the node and the side of each."""
-        starts = self.vocabulary.starts
-        lengths = starts[target + 1] - starts[target]
-        before = np.cumsum(lengths) - lengths
-        turn = np.arange(lengths.sum()) + np.repeat(starts[target] - before, lengths)
-        return np.repeat(np.arange(len(target)), lengths), self.vocabulary.nodes[turn], self.vocabulary.turns[turn]
+    def levels(self, target: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For each level of the trees, the nodes on the way to the ``target`` ids and whether it goes right there.
+
+        Targets stand deepest first, so those that a level concerns come first. A node is on one level only.
+        """
+        starts = self.vocabulary.starts[target]
+        concerned = np.cumsum(np.bincount(self.vocabulary.depths[target])[:0:-1])[::-1]
+        for level, n in enumerate(concerned):
+            node = self.vocabulary.nodes[starts[:n] + level]
+            yield node, target[:n] >= node
 
     def log_probabilities(self, around: np.ndarray, target: np.ndarray) -> np.ndarray:
         """Of each ``target`` id in its context."""
-        hidden = self.hidden(np.take(self.embed, around, 0))
-        at, node, turn = self.way(target)
-        scores = np.einsum("ij,ij->i", np.take(hidden, at, 0), np.take(self.node, node, 0)) * (1 - 2 * turn)
-        inside = np.bincount(at, np.logaddexp(0, scores), len(target))
-        return self.class_scores(hidden)[np.arange(len(target)), self.vocabulary.classes[target]] - inside
+        order = np.argsort(-self.vocabulary.depths[target])
+        around, target = around[order], target[order]
+        hidden = self.hidden(np.take(self.embed, around, 0).reshape(len(target), -1), self.places())
+        scores = self.class_scores(hidden)
+        found = scores[self.vocabulary.classes[target], np.arange(len(target))] - np.log(np.exp(scores).sum(0))
+        for node, right in self.levels(target):
+            scores = np.einsum("ij,ij->i", hidden[: len(node)], np.take(self.node, node, 0))
+            np.negative(scores, out=scores, where=right)
+            found[: len(node)] -= np.maximum(scores, 0) + np.log1p(np.exp(-np.abs(scores)))
+        out = np.empty_like(found)
+        out[order] = found
+        return out
 
     def train_step(self, around: np.ndarray, target: np.ndarray, rate: float) -> None:
         """One gradient step on the ``target`` ids."""
-        vectors = np.take(self.embed, around, 0)
-        hidden = self.hidden(vectors)
+        order = np.argsort(-self.vocabulary.depths[target])
+        around, target = around[order], target[order]
+        vectors, places = np.take(self.embed, around, 0).reshape(len(target), -1), self.places()
+        hidden = self.hidden(vectors, places)
         error = np.exp(self.class_scores(hidden))
-        error[np.arange(len(target)), self.vocabulary.classes[target]] -= 1
-        back = error @ self.out
-        at, node, turn = self.way(target)
-        weights, inputs = np.take(self.node, node, 0), np.take(hidden, at, 0)
-        wrong = (1 / (1 + np.exp(-np.einsum("ij,ij->i", inputs, weights))) - turn)[:, None]
-        weights *= wrong
-        inputs *= wrong
-        add_rows(back, at, weights)
-        self.descend(node + len(self.embed), inputs, rate)
-        self.out -= rate / len(target) * (error.T @ hidden)
+        error /= error.sum(0)
+        error[self.vocabulary.classes[target], np.arange(len(target))] -= 1
+        back = error.T @ self.out
+        for node, right in self.levels(target):
+            weights, inputs = np.take(self.node, node, 0), hidden[: len(node)]
+            wrong = (1 / (1 + np.exp(-np.einsum("ij,ij->i", inputs, weights))) - right)[:, None]
+            weights *= wrong
+            back[: len(node)] += weights
+            self.descend(node + len(self.embed), inputs * wrong, rate)
+        self.out -= rate / len(target) * (error @ hidden)
         back *= 1 - hidden**2  # 0 in the column of ones
-        place = np.einsum("nkj,nj->kj", vectors, back)
-        self.descend(around.ravel(), (back[:, None, :] * self.place).reshape(-1, SIZE + 1), rate)
+        place = np.einsum("kjj->kj", (vectors.T @ back).reshape(len(WINDOW), SIZE + 1, SIZE + 1))
+        self.descend(around.ravel(), (back @ places.T).reshape(-1, SIZE + 1), rate)
         self.place -= rate / len(target) * place
         self.bias -= rate / len(target) * back.sum(0)
         self.used[-(CLASSES + len(WINDOW) + 1) :] += len(target)
@@ -213,12 +230,13 @@ def fresh_network(vocabulary: Vocabulary, seed: int = 11) -> np.ndarray:
     return rows
 
 
-def contexts(ids: np.ndarray, starts: np.ndarray, positions: np.ndarray, edge: int) -> np.ndarray:
-    """Ids around ``positions``, from the same text only; beyond its ends stands ``edge``."""
-    text = np.searchsorted(starts, positions, "right") - 1
-    around = positions[:, None] + np.array(WINDOW)
-    inside = (around >= starts[text][:, None]) & (around < starts[text + 1][:, None])
-    return np.where(inside, ids[np.clip(around, 0, len(ids) - 1)], edge)
+def with_edges(ids: np.ndarray, starts: np.ndarray, edge: int) -> tuple[np.ndarray, np.ndarray]:
+    """The ids of texts with ``edge`` around every text, as far as the window reaches, and the positions of all ids there."""
+    reach = max(WINDOW)
+    positions = np.arange(len(ids)) + reach * np.repeat(np.arange(1, len(starts)), np.diff(starts))
+    spaced = np.full(len(ids) + reach * len(starts), edge)
+    spaced[positions] = ids
+    return spaced, positions
 
 
 def train(documents: DataFrame, vocabulary: Vocabulary, rounds: int = 4, rate: float = 1.0) -> np.ndarray:
@@ -238,11 +256,12 @@ def train(documents: DataFrame, vocabulary: Vocabulary, rounds: int = 4, rate: f
                 hashes, starts = word_hashes(texts)
                 ids = vocab.encode(hashes)
                 # neighbouring positions have like words: steps take positions from all over the texts
-                places = np.random.default_rng(len(ids)).permutation(len(ids))
+                spaced, positions = with_edges(ids, starts, len(vocab.classes))
+                positions = np.random.default_rng(len(ids)).permutation(positions)
                 batch = min(max(len(ids) // 64, 32), 1024)  # few texts take small steps, so that they take enough
                 for at in range(0, len(ids), batch):
-                    masked = places[at : at + batch]
-                    net.train_step(contexts(ids, starts, masked, len(vocab.classes)), ids[masked], rate)
+                    masked = positions[at : at + batch]
+                    net.train_step(spaced[masked[:, None] + WINDOW], spaced[masked], rate)
             changed = np.flatnonzero(net.used)
             cuts = np.flatnonzero(np.diff(changed // BLOCK)) + 1
             for own in np.split(changed, cuts) if len(changed) else []:
@@ -286,9 +305,9 @@ def score_documents(documents: DataFrame, key: str = "doc_id", text: str = "text
             hashes, starts = word_hashes(texts)
             ids = vocab.encode(hashes)
             found = -vocab.log_size[ids]
+            spaced, positions = with_edges(ids, starts, len(vocab.classes))
             for at in range(0, len(ids), STEP):
-                places = np.arange(at, min(at + STEP, len(ids)))
-                found[places] += net.log_probabilities(contexts(ids, starts, places, len(vocab.classes)), ids[places])
+                found[at : at + STEP] += net.log_probabilities(spaced[positions[at : at + STEP, None] + WINDOW], ids[at : at + STEP])
             sums = np.diff(np.append(0, np.cumsum(found))[starts])
             rare = np.flatnonzero(ids >= len(vocab.hashes))
             words = pa.ListArray.from_arrays(pa.array(np.searchsorted(rare, starts), pa.int32()), pa.array(hashes[rare].view(np.int64)))

@@ -283,6 +283,20 @@ def test_context_tells_words_of_one_class_apart(spark):
         assert chances.sum() == pytest.approx(1, abs=1e-3) and chances.argmax() == word
 
 
+def test_word_scores_do_not_depend_on_their_order(spark):
+    vocabulary = build_vocabulary(spark.createDataFrame([(i, 1 + 5000 // (i + 1)) for i in range(2000)], "word long, n long"))
+    rng = np.random.default_rng(4)
+    around, target = rng.integers(0, 2000, (300, 4)), rng.integers(0, 2000, 300)
+    net = Network(vocabulary, fresh_network(vocabulary))
+    net.train_step(around, target, 1.0)
+    together = net.log_probabilities(around, target)
+    alone = [net.log_probabilities(around[i : i + 1], target[i : i + 1])[0] for i in range(300)]
+    assert together == pytest.approx(alone, abs=1e-4) and len(set(vocabulary.depths[target])) > 3
+    mixed = Network(vocabulary, fresh_network(vocabulary))
+    mixed.train_step(around[::-1], target[::-1], 1.0)
+    assert np.allclose(mixed.rows, net.rows, atol=1e-4)
+
+
 def test_words_seen_once_are_less_likely_than_other_rare_words(spark):
     # made-up words: 8,192 seen three times, 2,000 twice and 2,000 once
     words = [f"c{i}" for i in range(8192)] * 3 + [f"t{i}" for i in range(2000)]
